@@ -47,9 +47,13 @@ def season_rows(panel: DataFrame, peak: DataFrame, winning: DataFrame, era: Data
 
 
 def career_names(panel: DataFrame) -> DataFrame:
-    """Display name of each id: its own panel row of the latest season (greatest name on a tie)."""
+    """Display name of each id: its own named panel row of the latest season (greatest name on a tie).
+
+    A row without a name carries no spelling, so it never blanks out the name.
+    """
     latest = F.max(F.struct("season", "player_name"))
-    return panel.groupBy("player_id").agg(latest.getField("player_name").alias("player_name"))
+    named = panel.where(F.col("player_name").isNotNull())
+    return named.groupBy("player_id").agg(latest.getField("player_name").alias("player_name"))
 
 
 def prime_careers(rows: DataFrame, panel: DataFrame, settings: ScoringSettings = ScoringSettings()) -> DataFrame:

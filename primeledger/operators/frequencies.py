@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from primeledger.functions.names import name_key
 from primeledger.functions.seasons import is_old
+from primeledger.sources.shipping import ship_package
 
 _LOCAL = T.StructType([T.StructField("name_key", T.StringType()), T.StructField("local", T.LongType())])
 
@@ -49,6 +50,7 @@ def _locally_frequent(min_share: float):
 def frequent_name_keys(records: DataFrame, min_share: float = 0.0001) -> DataFrame:
     """(name_key, records_est, tf_est) for every key with at least ``min_share`` of all records."""
     total = records.select(F.count(F.lit(1))).scalar()
+    ship_package(records.sparkSession)
     keys = records.select("name_key")
     candidates = keys.mapInPandas(_locally_frequent(min_share), _LOCAL).select("name_key").distinct()
     counted = (keys.join(candidates, on="name_key", how="left_semi")

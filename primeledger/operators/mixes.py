@@ -61,10 +61,13 @@ def _pairs(query: Column) -> Column:
 def first_values(mixes: DataFrame) -> DataFrame:
     """mix_id with the decoded first value of each weight parameter (null when missing)."""
     with_pairs = mixes.select("mix_id", "query").withColumn("_p", _pairs(F.col("query")))
+    def named(param: str):
+        return lambda x: x["name"] == F.lit(param)
+
     cols = []
     for param, _, _ in MIX_PARAMS:
-        hit = F.filter("_p", lambda x, name=param: x["name"] == F.lit(name))
-        cols.append(F.element_at(hit, 1)["value"].alias(f"raw_{param}"))
+        hit = F.filter("_p", named(param))
+        cols.append(F.try_element_at(hit, F.lit(1))["value"].alias(f"raw_{param}"))
     return with_pairs.select("mix_id", *cols)
 
 
@@ -145,9 +148,10 @@ def leaderboard_by_mix(profiles: DataFrame, mixes: DataFrame, k: int = 100) -> D
             den = d if den is None else den + d
         return F.when(den > F.lit(0.0), num / den)
 
-    seed_scores = F.filter(F.transform(seed_array, seed_composite), lambda x: x.isNotNull())
-    kth = F.element_at(F.sort_array(seed_scores, asc=False), k)
-    dm = dm.withColumn("_bound", F.when(F.size(seed_scores) >= k, kth))
+    dm = dm.withColumn("_seeds", seed_array)
+    seed_scores = F.filter(F.transform("_seeds", seed_composite), lambda x: x.isNotNull())
+    kth = F.try_element_at(F.sort_array(seed_scores, asc=False), F.lit(k))
+    dm = dm.withColumn("_bound", F.when(F.size(seed_scores) >= k, kth)).drop("_seeds")
 
     # 2-3. candidates: best positively weighted score reaches the bound
     per_pattern = []

@@ -114,7 +114,7 @@ def name_search(profiles: DataFrame, term: str | None) -> DataFrame:
 def _named(rows: DataFrame, names) -> DataFrame:
     if isinstance(names, DataFrame):
         wanted = names.select(F.col(names.columns[0]).alias("player_name")).distinct()
-        return rows.join(wanted, on="player_name", how="left_semi")
+        return rows.join(wanted, on="player_name", how="left_semi").select(*rows.columns)
     return rows.where(F.col("player_name").isin(list(names)))
 
 

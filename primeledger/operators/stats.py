@@ -27,7 +27,8 @@ def zscore_within(df: DataFrame, value: str, by: list[str], out: str, bounded_gr
     if bounded_groups:
         stats = F.broadcast(stats)
     joined = df.join(stats, on=by, how="left")
-    return joined.withColumn(out, z_expr(x, F.col("_mean"), F.col("_sd"))).drop("_mean", "_sd")
+    z = joined.withColumn(out, z_expr(x, F.col("_mean"), F.col("_sd")))
+    return z.select(*df.columns, out)
 
 
 def population_stats(df: DataFrame, value: str) -> tuple[Column, Column]:

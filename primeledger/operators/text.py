@@ -20,6 +20,7 @@ from primeledger.functions.numbers import fixed2
 from primeledger.functions.text import MISSING_MARK, longevity_band, span_label, tier
 from primeledger.operators.ranking import composite
 from primeledger.settings import DEFAULT_WEIGHTS, TierSettings
+from primeledger.sources.shipping import ship_package
 
 # Printed in place of a missing score in descriptions and prompts.
 NOT_ENOUGH_DATA = "not enough data"
@@ -175,6 +176,7 @@ def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[
             yield pd.DataFrame({"player_id": pdf["player_id"], "generated_at": pd.to_datetime(stamps),
                                 "model": model, "text": texts, "error": errors})
 
+    ship_package(prompts.sparkSession)
     return prompts.select("player_id", "prompt").mapInPandas(run, GENERATED_SCHEMA)
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -26,12 +25,11 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Records of a served JSON document folder, in either layout."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    with_corrupt = T.StructType(schema.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
-    lines = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-             .option("columnNameOfCorruptRecord", _CORRUPT).json(path)
-             .withColumn("_file", F.input_file_name()))
-    bad_files = [r["_file"] for r in
-                 lines.where(F.col(_CORRUPT).isNotNull()).select("_file").distinct().collect()]
+    text = spark.read.text(path).select(F.trim("value").alias("v"), F.input_file_name().alias("_file"))
+    whole_line = ((F.col("v").startswith("{") & F.col("v").endswith("}")) |
+                  (F.col("v").startswith("[") & F.col("v").endswith("]")) | (F.col("v") == ""))
+    bad_files = [r["_file"] for r in text.where(~whole_line).select("_file").distinct().collect()]
+    lines = spark.read.schema(schema).json(path).withColumn("_file", F.input_file_name())
     good = lines.where(~F.col("_file").isin(bad_files)) if bad_files else lines
     good = good.select(*[f.name for f in schema.fields])
     if not bad_files:

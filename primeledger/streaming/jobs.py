@@ -185,7 +185,7 @@ def stream_description_generation(spark: SparkSession, root: str,
     prompts_root = store.path("streams", "prompts")
     texts_path = store.path("streams", "description_store")
     prompts = X.build_prompts(run.profiles).withColumn("prompt_sha", F.sha2("prompt", 256))
-    digest = prompts.select(F.sum(F.xxhash64("player_id", "prompt_sha")).cast("string")).first()[0] or "empty"
+    digest = prompts.select(F.bit_xor(F.xxhash64("player_id", "prompt_sha")).cast("string")).first()[0] or "empty"
     snapshot = f"{prompts_root}/snapshot={digest}"
     if not _exists(spark, snapshot):
         prompts.write.mode("overwrite").parquet(snapshot)
