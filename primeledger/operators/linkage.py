@@ -119,10 +119,13 @@ def apply_review(links: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def career_crosswalk(links: DataFrame, reviews: DataFrame) -> DataFrame:
-    """The reviewed crosswalk, all probabilities, most probable first."""
-    reviewed = apply_review(links, reviews)
-    return reviewed.select(*CROSSWALK_COLUMNS).orderBy(
-        F.desc("match_probability"), "old_player_id", "modern_player_id", "name_old", "name_modern")
+    """The reviewed crosswalk, all probabilities (unordered; see :func:`crosswalk_order`)."""
+    return apply_review(links, reviews).select(*CROSSWALK_COLUMNS)
+
+
+def crosswalk_order() -> list:
+    """Written order of the crosswalk: most probable first, then by ids and names."""
+    return [F.desc("match_probability"), "old_player_id", "modern_player_id", "name_old", "name_modern"]
 
 
 def confidence_bands(crosswalk: DataFrame, bands: ConfidenceBands = ConfidenceBands()) -> DataFrame:

@@ -159,21 +159,22 @@ def leaderboard_by_mix(profiles: DataFrame, mixes: DataFrame, k: int = 100) -> D
         cols = [F.col(SCORES[i]) for i in pos]
         best = cols[0] if len(cols) == 1 else F.greatest(*cols)
         per_pattern.append(F.struct(F.lit(_pattern_code(pos)).alias("p"), best.alias("m")))
-    exploded = (careers.select("player_id", F.explode(F.array(*per_pattern)).alias("e"))
+    exploded = (careers.select("player_id", *SCORES, F.explode(F.array(*per_pattern)).alias("e"))
                 .where(F.col("e.m").isNotNull())
-                .select("player_id", F.col("e.p").alias("_pattern"),
+                .select("player_id", *SCORES, F.col("e.p").alias("_pattern"),
                         F.floor(F.col("e.m") * F.lit(BUCKETS_PER_UNIT)).cast("long").alias("_bucket")))
-    lo = exploded.select(F.min("_bucket")).scalar()
-    hi = exploded.select(F.max("_bucket")).scalar()
+    span = exploded.select(F.struct(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi"))).scalar()
+    dm = dm.withColumn("_span", span)
+    lo, hi = F.col("_span.lo"), F.col("_span.hi")
     start = F.coalesce(F.floor((F.col("_bound") - F.lit(1e-9)) * F.lit(BUCKETS_PER_UNIT)).cast("long"), lo)
     first = F.greatest(start, lo)
     buckets = F.when(first <= hi, F.sequence(first, hi))
-    mix_buckets = dm.withColumn("_bucket", F.explode(buckets))
-    cand = (mix_buckets.join(exploded, on=["_pattern", "_bucket"], how="inner")
-            .select(*WEIGHT_COLS, "mixes", "_bound", "player_id"))
+    mix_buckets = dm.select(*WEIGHT_COLS, "mixes", "_pattern", "_bound", F.explode(buckets).alias("_bucket"))
 
-    # 4. exact composites and the per-mix top k
-    scored = cand.join(careers, on="player_id", how="inner").withColumn("composite", composite(weights))
+    # 4. exact composites of the candidates, filtered to the bound in the join's own stage,
+    #    then the per-mix top k
+    scored = (mix_buckets.join(exploded, on=["_pattern", "_bucket"], how="inner")
+              .withColumn("composite", composite(weights)))
     scored = scored.where(F.col("composite").isNotNull() &
                           (F.col("_bound").isNull() | (F.col("composite") >= F.col("_bound") - F.lit(1e-9))))
     w = Window.partitionBy(*WEIGHT_COLS).orderBy(*rank_order())

@@ -206,11 +206,11 @@ def career_crosswalk(spark: SparkSession, root: str) -> DataFrame:
     run = Run(spark, root)
     store = Storage(spark, root)
     path = store.path("crosswalk_csv")
-    write_csv(run.crosswalk, path)
+    write_csv(run.crosswalk.orderBy(*K.crosswalk_order()), path)
     from primeledger.sources.logs import read_seed
     from primeledger.sources.schemas import CROSSWALK
 
-    return read_seed(spark, path, CROSSWALK)
+    return read_seed(spark, path, CROSSWALK).orderBy(*K.crosswalk_order())
 
 
 def confidence_bands(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +324,7 @@ def rebuild_all(spark: SparkSession, root: str) -> DataFrame:
         job(spark, root)
     store = Storage(spark, root)
     run = LandedRun(spark, root, store)
-    write_csv(run.crosswalk, store.path("crosswalk_csv"))
+    write_csv(run.crosswalk.orderBy(*K.crosswalk_order()), store.path("crosswalk_csv"))
     replace_table(run.mart.orderBy(F.desc_nulls_last("peak_z")), store.path("mart"))
     write_json_records(run.profiles.orderBy(*C.profile_order()), store.path("exports", "careers_json"))
     write_json_records(run.mart.where(F.col("peak_z").isNotNull()), store.path("exports", "season_scores_json"))

@@ -4,18 +4,22 @@
 on first use and returns the same DataFrame afterwards.
 
 Relations that many later steps read (the panel, the enriched panel, the three
-season scores, the crosswalk and the prime careers) are materialised with a
-reliable ``checkpoint`` into the session's checkpoint folder when first used.
+season scores, the crosswalk and the prime careers) are written once as Parquet
+into a folder of this run under the shared output folder, and read back.
 Later plans then start from those files instead of re-deriving them: the
 enriched panel alone feeds three scores, which feed both the careers and the
 mart, and each whole-population statistic would otherwise repeat its whole
-input plan inside a subquery. A lost executor re-reads the checkpoint instead
-of replaying the landing logs. Pass ``materialize=False`` to keep everything
-lazy (one plan per query).
+input plan inside a subquery. A lost executor re-reads the written files
+instead of replaying the landing logs. Writing Parquet costs one job per
+relation and keeps the columnar layout, where a reliable RDD checkpoint of an
+uncached plan runs it twice. Pass ``materialize=False`` to keep everything lazy
+(one plan per query). The run's folder holds only intermediates and can be
+removed once the run's results are written.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +31,7 @@ from primeledger.operators import panel as P
 from primeledger.operators import scoring as S
 from primeledger.settings import RunSettings
 from primeledger.sources.logs import Inputs
-from primeledger.sources.writers import ensure_checkpoint_dir
+from primeledger.sources.writers import output_root
 
 
 class Run:
@@ -41,12 +45,15 @@ class Run:
         self.settings = settings
         self._crosswalk = crosswalk
         self.materialize = materialize
-        if materialize:
-            ensure_checkpoint_dir(spark)
+        self._work = f"{output_root(spark, root)}/work/{uuid.uuid4().hex}" if materialize else None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a relation that several later steps read."""
-        return df.checkpoint(eager=True) if self.materialize else df
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write a relation that several later steps read, and continue from the written files."""
+        if not self.materialize:
+            return df
+        path = f"{self._work}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # landing ---------------------------------------------------------------
     @cached_property
@@ -84,7 +91,7 @@ class Run:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._keep(P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides))
+        return self._keep(P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides), "panel")
 
     @cached_property
     def standings(self) -> DataFrame:
@@ -92,12 +99,12 @@ class Run:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._keep(P.enrich(self.panel, self.staged))
+        return self._keep(P.enrich(self.panel, self.staged), "enriched")
 
     # season scores ---------------------------------------------------------
     @cached_property
     def peak(self) -> DataFrame:
-        return self._keep(S.peak_scores(self.enriched, self.settings.scoring))
+        return self._keep(S.peak_scores(self.enriched, self.settings.scoring), "peak")
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -105,11 +112,11 @@ class Run:
 
     @cached_property
     def winning(self) -> DataFrame:
-        return self._keep(S.winning_scores(self.shares))
+        return self._keep(S.winning_scores(self.shares), "winning")
 
     @cached_property
     def era(self) -> DataFrame:
-        return self._keep(S.era_scores(self.enriched, self.settings.scoring))
+        return self._keep(S.era_scores(self.enriched, self.settings.scoring), "era")
 
     # linkage ---------------------------------------------------------------
     @cached_property
@@ -132,7 +139,7 @@ class Run:
     def crosswalk(self) -> DataFrame:
         if self._crosswalk is not None:
             return self._crosswalk
-        return self._keep(K.career_crosswalk(self.links, self.inputs.link_reviews))
+        return self._keep(K.career_crosswalk(self.links, self.inputs.link_reviews), "crosswalk")
 
     # careers ---------------------------------------------------------------
     @cached_property
@@ -145,7 +152,7 @@ class Run:
 
     @cached_property
     def careers(self) -> DataFrame:
-        return self._keep(C.prime_careers(self.season_rows, self.panel, self.settings.scoring))
+        return self._keep(C.prime_careers(self.season_rows, self.panel, self.settings.scoring), "careers")
 
     @cached_property
     def longevity(self) -> DataFrame:
