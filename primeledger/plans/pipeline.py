@@ -34,6 +34,11 @@ from primeledger.sources.logs import Inputs
 from primeledger.sources.writers import output_root
 
 
+# Player-season key: the panel and the season scores are bucketed on it, so the
+# joins that assemble season rows and the mart read matching buckets.
+SEASON_KEY = ("player_id", "season")
+
+
 class Run:
     """The relations of one run over the logs in ``root``."""
 
@@ -45,15 +50,28 @@ class Run:
         self.settings = settings
         self._crosswalk = crosswalk
         self.materialize = materialize
-        self._work = f"{output_root(spark, root)}/work/{uuid.uuid4().hex}" if materialize else None
+        self._token = uuid.uuid4().hex
+        self._work = f"{output_root(spark, root)}/work/{self._token}" if materialize else None
+
+    def _keep(self, df: DataFrame, name: str, bucket_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write a relation that several later steps read, and continue from the written files.
 
-    def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a relation that several later steps read, and continue from the written files."""
+        With ``bucket_by``, the files are bucketed (and sorted) on those columns into
+        as many buckets as the session's shuffle partitions, and registered as a
+        table of this run, so joins of relations bucketed the same way on those keys
+        read matching buckets without a shuffle.
+        """
         if not self.materialize:
             return df
         path = f"{self._work}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        if not bucket_by:
+            df.write.mode("overwrite").parquet(path)
+            return self.spark.read.schema(df.schema).parquet(path)
+        table = f"primeledger_{self._token}_{name}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        (df.write.mode("overwrite").bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+         .option("path", path).saveAsTable(table))
+        return self.spark.table(table)
 
     # landing ---------------------------------------------------------------
     @cached_property
@@ -91,7 +109,8 @@ class Run:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return self._keep(P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides), "panel")
+        return self._keep(P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides), "panel",
+                          SEASON_KEY)
 
     @cached_property
     def standings(self) -> DataFrame:
@@ -104,7 +123,7 @@ class Run:
     # season scores ---------------------------------------------------------
     @cached_property
     def peak(self) -> DataFrame:
-        return self._keep(S.peak_scores(self.enriched, self.settings.scoring), "peak")
+        return self._keep(S.peak_scores(self.enriched, self.settings.scoring), "peak", SEASON_KEY)
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -112,11 +131,11 @@ class Run:
 
     @cached_property
     def winning(self) -> DataFrame:
-        return self._keep(S.winning_scores(self.shares), "winning")
+        return self._keep(S.winning_scores(self.shares), "winning", SEASON_KEY)
 
     @cached_property
     def era(self) -> DataFrame:
-        return self._keep(S.era_scores(self.enriched, self.settings.scoring), "era")
+        return self._keep(S.era_scores(self.enriched, self.settings.scoring), "era", SEASON_KEY)
 
     # linkage ---------------------------------------------------------------
     @cached_property
