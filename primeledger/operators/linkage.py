@@ -214,7 +214,6 @@ def estimate_link_parameters(pairs: DataFrame, frequencies: DataFrame,
     m = {name: mm for name, _, mm, _ in settings.year_levels}
     u = {name: uu for name, _, _, uu in settings.year_levels}
     prior = settings.prior
-    total = sum(n for _, _, n in counts)
     iterations = 0
     for iterations in range(1, max_iterations + 1):
         wm = {lv: 0.0 for lv in levels}
@@ -241,5 +240,4 @@ def estimate_link_parameters(pairs: DataFrame, frequencies: DataFrame,
         if lv in per_level:
             per_level[lv] += n
     rows = [("year", lv, float(m[lv]), float(u[lv]), int(per_level[lv]), iterations, float(prior)) for lv in levels]
-    del total
     return spark.createDataFrame(rows, ESTIMATE_SCHEMA)

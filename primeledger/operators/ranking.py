@@ -128,6 +128,28 @@ def entity_history(mart: DataFrame, names) -> DataFrame:
     return _named(mart, names).orderBy("player_name", "season")
 
 
+def season_leaders(mart: DataFrame) -> DataFrame:
+    """Per season, the player-season with the best peak, winning and era score (ties: smallest id).
+
+    One partial aggregate per season: each task keeps only its own leaders
+    before the shuffle, so a season with very many rows costs no more.
+    """
+    out = []
+    for score in ("peak_z", "winning_z", "era_score"):
+        known = F.when(F.col(score).isNotNull(), F.struct("player_id", "player_name", score))
+        order = F.struct((-F.col(score)).alias("s"), F.col("player_id").alias("i"))
+        out.append(F.min_by(known, F.when(F.col(score).isNotNull(), order)).alias(score))
+    best = mart.groupBy("season").agg(*out)
+    return best.select(
+        "season",
+        F.col("peak_z.player_id").alias("peak_player_id"), F.col("peak_z.player_name").alias("peak_player_name"),
+        F.col("peak_z.peak_z").alias("peak_z"),
+        F.col("winning_z.player_id").alias("winning_player_id"),
+        F.col("winning_z.player_name").alias("winning_player_name"), F.col("winning_z.winning_z").alias("winning_z"),
+        F.col("era_score.player_id").alias("era_player_id"), F.col("era_score.player_name").alias("era_player_name"),
+        F.col("era_score.era_score").alias("era_score"))
+
+
 def top_longevity(mart: DataFrame, k: int = 10) -> DataFrame:
     """Top ``k`` distinct (name, longevity_z) pairs of the season table."""
     return (mart.where(F.col("longevity_z").isNotNull()).select("player_name", "longevity_z").distinct()

@@ -305,8 +305,19 @@ def export_season_scores_json(spark: SparkSession, root: str) -> DataFrame:
     return E.read_records(spark, path, SEASON_SCORES)
 
 
+def export_descriptions_json(spark: SparkSession, root: str) -> DataFrame:
+    """Write the current description of each career as (player_id, text) JSON records; return them."""
+    store = Storage(spark, root)
+    path = store.path("exports", "descriptions_json")
+    write_json_records(X.latest_descriptions(_store_input(Run(spark, root))).select("player_id", "text"), path)
+    return E.read_text_map(spark, path)
+
+
 def reread_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Read the served career document back as a table (written first if it is not there)."""
+    """Read the served career document back as a table (written first if it is not there).
+
+    The description document is read back alongside (``read_descriptions_export``).
+    """
     store = Storage(spark, root)
     path = store.path("exports", "careers_json")
     if not E._exists(spark, path):
@@ -314,6 +325,11 @@ def reread_exports(spark: SparkSession, root: str) -> DataFrame:
     return E.read_records(spark, path, CAREER_PROFILE)
 
 
+def read_descriptions_export(spark: SparkSession, root: str) -> DataFrame:
+    """The served description document as (player_id, text) rows; empty when it was never written."""
+    return E.read_text_map(spark, Storage(spark, root).path("exports", "descriptions_json"))
+
+
 def rebuild_all(spark: SparkSession, root: str) -> DataFrame:
     """The whole batch job: landed tables, crosswalk, mart, profiles and both exports.
 
@@ -328,6 +344,8 @@ def rebuild_all(spark: SparkSession, root: str) -> DataFrame:
     replace_table(run.mart.orderBy(F.desc_nulls_last("peak_z")), store.path("mart"))
     write_json_records(run.profiles.orderBy(*C.profile_order()), store.path("exports", "careers_json"))
     write_json_records(run.mart.where(F.col("peak_z").isNotNull()), store.path("exports", "season_scores_json"))
+    write_json_records(X.latest_descriptions(_store_input(run)).select("player_id", "text"),
+                       store.path("exports", "descriptions_json"))
     return E.read_records(spark, store.path("exports", "careers_json"), CAREER_PROFILE)
 
 
@@ -455,6 +473,11 @@ def entity_history(spark: SparkSession, root: str) -> DataFrame:
     return T.entity_history(run.mart, _reviewed_names(run))
 
 
+def season_leaders(spark: SparkSession, root: str) -> DataFrame:
+    """The best peak, winning and era season of every season, from the season table."""
+    return T.season_leaders(Run(spark, root).mart)
+
+
 def top_longevity(spark: SparkSession, root: str) -> DataFrame:
     """Top ten distinct names by longevity score."""
     return T.top_longevity(Run(spark, root).mart)

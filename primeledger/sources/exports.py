@@ -39,19 +39,25 @@ def read_records(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 
 def read_text_map(spark: SparkSession, path: str, key: str = "player_id", value: str = "text") -> DataFrame:
-    """An id -> text JSON object document (or records with those two fields) as rows."""
+    """An id -> text document as (key, value) rows: a JSON object of id -> text, or records of both fields.
+
+    A file whose every non-blank line is a record with the key field is read as
+    records; any other file is one JSON object mapping ids to texts.
+    """
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.StringType())])
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    raw = spark.read.text(path, wholetext=True)
-    as_map = F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType()))
-    as_records = F.from_json(F.col("value"), T.ArrayType(schema))
-    docs = raw.select(F.trim("value").alias("value"))
-    maps = (docs.where(F.col("value").startswith("{") & ~F.col("value").contains("\n{"))
-            .select(F.explode(as_map).alias(key, value)))
-    rows = (docs.where(~(F.col("value").startswith("{") & ~F.col("value").contains("\n{")))
-            .select(F.explode(F.split("value", "\n")).alias("value"))
-            .where(F.length(F.trim("value")) > 0)
-            .select(F.from_json("value", schema).alias("r")).select("r.*"))
-    del as_records
-    return maps.unionByName(rows)
+    docs = spark.read.text(path, wholetext=True).select(
+        F.input_file_name().alias("_file"), F.trim("value").alias("doc"))
+    lines = (docs.select("_file", F.explode(F.split("doc", "\n")).alias("line"))
+             .select("_file", F.trim("line").alias("line")).where(F.length("line") > 0)
+             .withColumn("r", F.from_json("line", schema)))
+    is_record = (F.col("line").startswith("{") & F.col("line").endswith("}") & F.col(f"r.{key}").isNotNull()
+                 & F.get_json_object("line", f"$.{key}").isNotNull())
+    kinds = lines.groupBy("_file").agg(F.min(is_record.cast("int")).alias("_records"))
+    record_rows = (lines.join(kinds.where(F.col("_records") == 1), on="_file", how="left_semi")
+                   .select(f"r.{key}", f"r.{value}"))
+    as_map = F.from_json(F.col("doc"), T.MapType(T.StringType(), T.StringType()))
+    map_rows = (docs.join(kinds.where(F.col("_records") == 1), on="_file", how="left_anti")
+                .select(F.explode(as_map).alias(key, value)))
+    return record_rows.unionByName(map_rows)
