@@ -136,30 +136,58 @@ _PARSED = T.StructType([T.StructField("mix_id", T.StringType())] +
 
 
 def stream_mix_leaderboards(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
-    """Per-mix top-k leaderboards kept current as shared mixes arrive."""
+    """Per-mix top-k leaderboards kept current as shared mixes arrive.
+
+    Each batch appends its parsed mixes under its batch id. A weight vector's
+    ranking depends only on the career profiles, so a batch ranks only the
+    vectors not yet ranked under the current profiles (named by a digest of
+    them) and stores those rankings under its batch id; the published
+    leaderboards are the stored rankings joined to the current count of mixes
+    per vector. A replayed batch ignores its own earlier output, so it rewrites
+    the same rows.
+    """
     ensure_checkpoint_dir(spark)
     store = Storage(spark, root)
     mixes_path = store.path("streams", "mixes")
-    boards_path = store.path("streams", "mix_leaderboards")
     profiles = Run(spark, root).profiles
+    digest = profiles.select(F.bit_xor(F.xxhash64(*profiles.columns)).cast("string")).first()[0] or "empty"
+    ranked_path = store.path("streams", "mix_rankings", f"profiles={digest}")
+    boards_path = store.path("streams", "mix_leaderboards")
+    vector = list(M.WEIGHT_COLS)
 
     def seen(spark_: SparkSession) -> DataFrame:
-        return spark_.read.schema(_PARSED).parquet(mixes_path).dropDuplicates(["mix_id"])
+        return spark_.read.schema(_PARSED).parquet(mixes_path).select(*_PARSED.fieldNames()).dropDuplicates(["mix_id"])
+
+    def publish(spark_: SparkSession) -> DataFrame:
+        counts = M.distinct_mixes(seen(spark_))
+        ranked = spark_.read.schema(_RANKED).parquet(ranked_path).select(*_RANKED.fieldNames())
+        return ranked.join(counts, on=vector, how="inner").select(*vector, "mixes", "rank", "player_id", "composite")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.parsed_mixes(batch)
-        parsed.write.mode("overwrite").parquet(f"{mixes_path}/batch_id={batch_id}")
-        boards = M.leaderboard_by_mix(profiles, M.distinct_mixes(seen(batch.sparkSession)), k)
-        boards.checkpoint().write.mode("overwrite").parquet(boards_path)
+        spark_ = batch.sparkSession
+        M.parsed_mixes(batch).write.mode("overwrite").parquet(f"{mixes_path}/batch_id={batch_id}")
+        wanted = M.distinct_mixes(seen(spark_)).select(*vector)
+        if _exists(spark_, ranked_path):
+            done = (spark_.read.parquet(ranked_path).where(F.col("batch_id") != batch_id)
+                    .select(*vector).distinct())
+            wanted = wanted.join(done, on=vector, how="left_anti")
+        fresh = M.leaderboard_by_mix(profiles, wanted.withColumn("mixes", F.lit(0).cast("long")), k)
+        fresh.select(*_RANKED.fieldNames()).write.mode("overwrite").parquet(f"{ranked_path}/batch_id={batch_id}")
+        publish(spark_).checkpoint().write.mode("overwrite").parquet(boards_path)
 
     q = (read_log_stream(spark, root, "shared_mixes").writeStream.foreachBatch(handle)
          .option("checkpointLocation", store.path("streams", "checkpoints", "shared_mixes"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    if not _exists(spark, boards_path):
+    if not _exists(spark, ranked_path):
         return M.leaderboard_by_mix(profiles, M.distinct_mixes(M.parsed_mixes(
             spark.createDataFrame([], SCHEMAS["shared_mixes"]))), k)
-    return spark.read.parquet(boards_path)
+    return publish(spark)
+
+
+_RANKED = T.StructType([T.StructField(c, T.DoubleType()) for c in M.WEIGHT_COLS] +
+                       [T.StructField("rank", T.IntegerType()), T.StructField("player_id", T.StringType()),
+                        T.StructField("composite", T.DoubleType())])
 
 
 _PROMPTS = T.StructType([T.StructField("player_id", T.StringType()), T.StructField("prompt", T.StringType()),

@@ -121,3 +121,27 @@ def test_stream_mix_leaderboards_equal_batch(spark, folder):
     streamed = stream_jobs.stream_mix_leaderboards(spark, root).toPandas()
     batch = jobs.leaderboard_by_mix(spark, root).toPandas()
     assert not diff_results(streamed[batch.columns.tolist()], batch)
+
+
+def test_stream_mix_leaderboards_across_batches_and_restart(spark):
+    import shutil
+
+    import pandas as pd
+
+    _fresh_output(spark)
+    source = data_dir("sf0.001")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in os.listdir(source):
+        if name != "shared_mixes.parquet":
+            shutil.copy(os.path.join(source, name), os.path.join(root, name))
+    mixes = pd.read_parquet(os.path.join(source, "shared_mixes.parquet"))
+    folder = os.path.join(root, "shared_mixes.parquet")
+    os.makedirs(folder)
+    parts = [mixes.iloc[i::3] for i in range(3)]
+    for i, part in enumerate(parts[:2]):
+        part.to_parquet(os.path.join(folder, f"part-{i}.parquet"), index=False)
+    stream_jobs.stream_mix_leaderboards(spark, root).count()
+    parts[2].to_parquet(os.path.join(folder, "part-2.parquet"), index=False)
+    streamed = stream_jobs.stream_mix_leaderboards(spark, root).toPandas()
+    batch = jobs.leaderboard_by_mix(spark, source).toPandas()
+    assert not diff_results(streamed[batch.columns.tolist()], batch)
