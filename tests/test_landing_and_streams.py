@@ -145,3 +145,27 @@ def test_stream_mix_leaderboards_across_batches_and_restart(spark):
     streamed = stream_jobs.stream_mix_leaderboards(spark, root).toPandas()
     batch = jobs.leaderboard_by_mix(spark, source).toPandas()
     assert not diff_results(streamed[batch.columns.tolist()], batch)
+
+
+def test_stream_landing_with_late_rows_across_batches(spark):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    _fresh_output(spark)
+    source = data_dir("odd")
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    log = pq.read_table(os.path.join(source, "modern_totals.parquet"))
+    folder = os.path.join(root, "modern_totals.parquet")
+    os.makedirs(folder)
+    # newest rows first, so older pulls arrive late in later batches
+    ordered = log.take(pc.sort_indices(log, sort_keys=[("pulled_at", "descending")]))
+    n = ordered.num_rows
+    chunks = [ordered.slice(i * n // 4, (i + 1) * n // 4 - i * n // 4) for i in range(4)]
+    for i, chunk in enumerate(chunks[:3]):
+        pq.write_table(chunk, os.path.join(folder, f"part-{i}.parquet"))
+    stream_jobs.stream_land_modern_totals(spark, root).count()
+    pq.write_table(chunks[3], os.path.join(folder, "part-3.parquet"))
+    streamed = stream_jobs.stream_land_modern_totals(spark, root).toPandas()
+    batch = L.land_modern_totals(spark.read.schema(MODERN_TOTALS).parquet(
+        os.path.join(source, "modern_totals.parquet"))).toPandas()
+    assert not diff_results(streamed, batch)
