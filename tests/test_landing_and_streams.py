@@ -169,3 +169,17 @@ def test_stream_landing_with_late_rows_across_batches(spark):
     batch = L.land_modern_totals(spark.read.schema(MODERN_TOTALS).parquet(
         os.path.join(source, "modern_totals.parquet"))).toPandas()
     assert not diff_results(streamed, batch)
+
+
+def test_stream_descriptions_rerun_adds_nothing(spark):
+    _fresh_output(spark)
+    root = data_dir("sf0.001")
+    first = stream_jobs.stream_description_generation(spark, root).toPandas()
+    store = jobs.Storage(spark, root).path("streams", "description_store")
+    written = spark.read.parquet(store).count()
+    second = stream_jobs.stream_description_generation(spark, root).toPandas()
+    assert spark.read.parquet(store).count() == written
+    assert not diff_results(second, first)
+    careers = {r["player_id"] for r in jobs.Run(spark, root).profiles.select("player_id").collect()}
+    assert careers <= set(first.player_id)
+    assert first.player_id.is_unique
