@@ -16,12 +16,13 @@ MART_COLUMNS = ("player_id", "player_name", "season", "peak_z", "winning_z", "er
 def identity_map(panel: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each panel id to its linked modern id, one row per link; an unlinked id maps to itself.
 
-    One hop only: a modern id is never re-mapped, and an old id with two links
-    gives two rows, as in the source job.
+    One hop only: a modern id is never re-mapped, and an old id linked to two
+    modern ids gives two rows, as in the source job. A pair linked through two
+    spellings counts once, so no season is credited twice to one career.
     """
     ids = panel.select("player_id").distinct()
     links = crosswalk.select(F.col("old_player_id").alias("player_id"),
-                             F.col("modern_player_id").cast("string").alias("_canon"))
+                             F.col("modern_player_id").cast("string").alias("_canon")).distinct()
     mapped = ids.join(links, on="player_id", how="left")
     return mapped.select("player_id", F.coalesce("_canon", "player_id").alias("canonical_player_id"))
 

@@ -196,3 +196,14 @@ def test_suggestions_and_samples(spark):
     b = [r["player_id"] for r in T.sample_careers(profiles.repartition(3), 5, seed=9).collect()]
     assert a == b and len(set(a)) == 5
     assert T.sample_careers(profiles, 500, seed=1).count() == profiles.count()
+
+
+def test_identity_map_counts_a_pair_linked_twice_once(spark):
+    from primeledger.operators import careers as C
+
+    panel = spark.createDataFrame([("s1",), ("s2",), ("7",)], "player_id string")
+    # made-up crosswalk: s1 linked to 7 under two spellings, s2 linked to two modern ids
+    crosswalk = spark.createDataFrame([("s1", 7, "Al Po"), ("s1", 7, "Al  Po"), ("s2", 7, "Bo"), ("s2", 8, "Bo")],
+                                      "old_player_id string, modern_player_id long, name_old string")
+    got = sorted(tuple(r) for r in C.identity_map(panel, crosswalk).collect())
+    assert got == [("7", "7"), ("s1", "7"), ("s2", "7"), ("s2", "8")]
