@@ -99,6 +99,14 @@ def mix_weight_anomalies(mixes: DataFrame) -> DataFrame:
     return found.select("mix_id", "a.weight_name", "a.issue", "a.raw_value")
 
 
+def mix_popularity(mixes: DataFrame) -> DataFrame:
+    """Per distinct weight vector: how many shared mixes parse to it, and when it was first and last shared."""
+    parsed = parsed_mixes(mixes).join(mixes.select("mix_id", "shared_at"), on="mix_id", how="inner")
+    return parsed.groupBy(*WEIGHT_COLS).agg(
+        F.count(F.lit(1)).alias("mixes"), F.min("shared_at").alias("first_shared_at"),
+        F.max("shared_at").alias("last_shared_at"))
+
+
 def distinct_mixes(parsed: DataFrame) -> DataFrame:
     """Distinct weight vectors with the number of shared mixes that parse to each."""
     return parsed.groupBy(*WEIGHT_COLS).agg(F.count(F.lit(1)).alias("mixes"))

@@ -423,6 +423,11 @@ def mix_weight_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return M.mix_weight_anomalies(Run(spark, root).inputs.shared_mixes)
 
 
+def mix_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """How often each distinct weight mix was shared, and when first and last."""
+    return M.mix_popularity(Run(spark, root).inputs.shared_mixes)
+
+
 def leaderboard_by_mix(spark: SparkSession, root: str) -> DataFrame:
     """Top 100 careers under every distinct shared mix."""
     run = Run(spark, root)

@@ -207,3 +207,18 @@ def test_identity_map_counts_a_pair_linked_twice_once(spark):
                                       "old_player_id string, modern_player_id long, name_old string")
     got = sorted(tuple(r) for r in C.identity_map(panel, crosswalk).collect())
     assert got == [("7", "7"), ("s1", "7"), ("s2", "7"), ("s2", "8")]
+
+
+def test_mix_popularity_matches_pandas(spark):
+    from primeledger.plans import jobs
+    from tests.support import data_dir, diff_results
+
+    root = data_dir("odd")
+    got = jobs.mix_popularity(spark, root).toPandas()
+    parsed = jobs.parsed_mixes(spark, root).toPandas()
+    shared = spark.read.parquet(f"{root}/shared_mixes.parquet").select("mix_id", "shared_at").toPandas()
+    merged = parsed.merge(shared, on="mix_id")
+    want = (merged.groupby(["w_peak", "w_win", "w_era", "w_long"], as_index=False)
+            .agg(mixes=("mix_id", "size"), first_shared_at=("shared_at", "min"), last_shared_at=("shared_at", "max")))
+    assert not diff_results(got, want[got.columns.tolist()])
+    assert got.mixes.sum() == len(shared)
