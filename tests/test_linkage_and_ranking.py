@@ -222,3 +222,16 @@ def test_mix_popularity_matches_pandas(spark):
             .agg(mixes=("mix_id", "size"), first_shared_at=("shared_at", "min"), last_shared_at=("shared_at", "max")))
     assert not diff_results(got, want[got.columns.tolist()])
     assert got.mixes.sum() == len(shared)
+
+
+def test_compare_careers_skips_equal_and_unknown_ids_and_keeps_repeats(spark):
+    profiles = _profiles(spark, n=20).withColumn("prime_span_start", F.lit("1990-91")).withColumn(
+        "prime_span_end", F.lit("1994-95"))
+    pairs = spark.createDataFrame([("c0001", "c0002"), ("c0001", "c0001"), ("c0003", "nobody"), ("c0001", "c0002")],
+                                  "id_a string, id_b string")
+    rows = T.compare_careers(profiles, pairs).collect()
+    assert [(r["id_a"], r["id_b"]) for r in rows] == [("c0001", "c0002"), ("c0001", "c0002")]
+    r = rows[0]
+    assert r["span_a"] == "1990-91 – 1994-95" and r["name_a"] == "Name 1" and r["name_b"] == "Name 2"
+    want = profiles.where("player_id = 'c0001'").select(T.composite().alias("c")).first()["c"]
+    assert (r["composite_a"] is None and want is None) or r["composite_a"] == pytest.approx(want)
