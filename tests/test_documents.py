@@ -70,3 +70,24 @@ def test_nan_is_written_as_null(spark):
     write_json_records(spark.createDataFrame([tuple(row.values())], CAREER_PROFILE), path)
     back = read_records(spark, path, CAREER_PROFILE).first()
     assert back["winning_z"] is None and back["peak_z"] == 1.25
+
+
+def test_descriptions_agree_with_tiers_and_display(spark):
+    from primeledger.operators import text as X
+    from primeledger.plans.pipeline import Run
+    from tests.support import data_dir
+
+    profiles = Run(spark, data_dir("odd")).profiles
+    texts = {r["player_id"]: r["text"] for r in X.describe_profiles(profiles).collect()}
+    tiers = {r["player_id"]: r for r in X.score_tiers(profiles).collect()}
+    shown = {r["player_id"]: r for r in X.display_profiles(profiles).collect()}
+    assert set(texts) == set(tiers) == set(shown)
+    for pid, text in texts.items():
+        words = text.replace("(", " ").replace(")", " ").replace("=", " ").split()
+        assert "nan" not in words and "null" not in words and "nu" not in words, text
+        t, d = tiers[pid], shown[pid]
+        assert f"{t['peak_tier']} peak dominance" in text
+        assert f"{t['winning_tier']} winning impact" in text
+        assert f"rates as {t['era_tier']}" in text
+        for value in (d["peak_text"], d["winning_text"], d["era_text"]):
+            assert (value if value != "—" else X.NOT_ENOUGH_DATA) in text
