@@ -183,3 +183,16 @@ def test_stream_descriptions_rerun_adds_nothing(spark):
     careers = {r["player_id"] for r in jobs.Run(spark, root).profiles.select("player_id").collect()}
     assert careers <= set(first.player_id)
     assert first.player_id.is_unique
+
+
+def test_restore_old_era_rerun_gives_the_same_tables(spark):
+    _fresh_output(spark)
+    root = data_dir("sf0.001")
+    first = jobs.restore_old_era(spark, root).toPandas()
+    store = jobs.Storage(spark, root)
+    tables = {n: store.read_landed(n).toPandas() for n in ("old_totals", "old_standings", "advanced")}
+    again = jobs.restore_old_era(spark, root).toPandas()
+    assert not diff_results(again, first)
+    for name, before in tables.items():
+        assert not diff_results(store.read_landed(name).toPandas(), before), name
+    assert set(first.season) == {s for s in tables["old_totals"].season}
