@@ -235,3 +235,17 @@ def test_compare_careers_skips_equal_and_unknown_ids_and_keeps_repeats(spark):
     assert r["span_a"] == "1990-91 – 1994-95" and r["name_a"] == "Name 1" and r["name_b"] == "Name 2"
     want = profiles.where("player_id = 'c0001'").select(T.composite().alias("c")).first()["c"]
     assert (r["composite_a"] is None and want is None) or r["composite_a"] == pytest.approx(want)
+
+
+def test_coverage_total_with_and_without_a_cutoff(spark):
+    from primeledger.plans import jobs
+    from tests.support import data_dir
+
+    root = data_dir("odd")
+    enriched = jobs.Run(spark, root).enriched
+    everything = jobs.coverage_total(spark, root, before=None).first()
+    old = jobs.coverage_total(spark, root, before="1996-97").first()
+    assert everything["total"] == enriched.count()
+    assert old["total"] == enriched.where("season < '1996-97'").count()
+    assert old["matched"] == enriched.where("season < '1996-97' AND bpm IS NOT NULL").count()
+    assert everything["match_rate"] == pytest.approx(everything["matched"] / everything["total"])
