@@ -249,3 +249,13 @@ def test_coverage_total_with_and_without_a_cutoff(spark):
     assert old["total"] == enriched.where("season < '1996-97'").count()
     assert old["matched"] == enriched.where("season < '1996-97' AND bpm IS NOT NULL").count()
     assert everything["match_rate"] == pytest.approx(everything["matched"] / everything["total"])
+
+
+def test_sampling_is_roughly_uniform_across_seeds(spark):
+    from collections import Counter
+
+    profiles = _profiles(spark, n=10).cache()
+    picks = Counter(T.sample_careers(profiles, 1, seed=s).first()["player_id"] for s in range(120))
+    assert set(picks) <= {r["player_id"] for r in profiles.collect()}
+    # 12 careers (10 drawn plus two ties) at 120 draws: expect about 10 each
+    assert len(picks) >= 10 and max(picks.values()) <= 30
