@@ -91,3 +91,27 @@ def test_descriptions_agree_with_tiers_and_display(spark):
         assert f"rates as {t['era_tier']}" in text
         for value in (d["peak_text"], d["winning_text"], d["era_text"]):
             assert (value if value != "—" else X.NOT_ENOUGH_DATA) in text
+
+
+def test_latest_descriptions_and_search_rules(spark):
+    from primeledger.operators import ranking as T
+    from primeledger.operators import text as X
+
+    # made-up store rows: repeats, a failure, blank text, and two texts at the same time
+    store = spark.createDataFrame([
+        ("a", "2026-01-01 00:00:00", "m", "  old text ", None),
+        ("a", "2026-02-01 00:00:00", "m", None, "timeout"),
+        ("a", "2026-03-01 00:00:00", "m", "   ", None),
+        ("b", "2026-01-05 00:00:00", "m", "zeta", None),
+        ("b", "2026-01-05 00:00:00", "m", " alpha  beta ", None),
+        ("b", "2026-01-05 00:00:00", "m", " alpha  beta ", None),
+        ("c", "2026-01-01 00:00:00", "m", None, "failed"),
+    ], "player_id string, generated_at string, model string, text string, error string").selectExpr(
+        "player_id", "cast(generated_at as timestamp) as generated_at", "model", "text", "error")
+    got = {r["player_id"]: r["text"] for r in X.latest_descriptions(store).collect()}
+    assert got == {"a": "old text", "b": "alpha  beta"}
+
+    profiles = spark.createDataFrame([("1", "Ana Kovač"), ("2", None), ("3", "ANAIS")], "player_id string, player_name string")
+    assert sorted(r[0] for r in T.name_search(profiles, " ana ").select("player_id").collect()) == ["1", "3"]
+    assert T.name_search(profiles, "").count() == 3
+    assert T.name_search(profiles, "kovac").count() == 0
