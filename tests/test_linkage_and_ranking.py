@@ -259,3 +259,13 @@ def test_sampling_is_roughly_uniform_across_seeds(spark):
     assert set(picks) <= {r["player_id"] for r in profiles.collect()}
     # 12 careers (10 drawn plus two ties) at 120 draws: expect about 10 each
     assert len(picks) >= 10 and max(picks.values()) <= 30
+
+
+def test_estimated_link_parameters_are_distributions(spark):
+    records = _records(spark, [(1, 1, 1), (2, 1, 1), (1, 1, 5), (1, 2, 3), (3, 2, 0), (1, 1, 2)], total=400)
+    out = K.estimate_link_parameters(K.candidate_pairs(records), K.name_frequencies(records)).collect()
+    assert [r["level"] for r in out] == ["close", "near", "far"]
+    assert sum(r["m_probability"] for r in out) == pytest.approx(1.0)
+    assert sum(r["u_probability"] for r in out) == pytest.approx(1.0)
+    assert 0.0 < out[0]["prior"] < 1.0
+    assert sum(r["pairs"] for r in out) == K.candidate_pairs(records).count()
