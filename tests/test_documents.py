@@ -115,3 +115,13 @@ def test_latest_descriptions_and_search_rules(spark):
     assert sorted(r[0] for r in T.name_search(profiles, " ana ").select("player_id").collect()) == ["1", "3"]
     assert T.name_search(profiles, "").count() == 3
     assert T.name_search(profiles, "kovac").count() == 0
+
+
+def test_prompts_fill_a_custom_template(spark):
+    from primeledger.operators import text as X
+
+    profiles = spark.createDataFrame([tuple(r.values()) for r in RECORDS], CAREER_PROFILE)
+    template = "{name} | {span_start}-{span_end} | {season_count} | {peak_z} {winning_z} {era_score} {longevity_z}"
+    got = {r["player_id"]: r["prompt"] for r in X.build_prompts(profiles, template).collect()}
+    assert got["101"] == "Ana Kovac | 1995-96-1996-97 | 2 | 1.25 not enough data 0.50 not enough data"
+    assert got["x02"] == "unknown name | 1990-91-1990-91 | 1 | 1.00 -0.25 not enough data 0.00"
