@@ -269,3 +269,13 @@ def test_estimated_link_parameters_are_distributions(spark):
     assert sum(r["u_probability"] for r in out) == pytest.approx(1.0)
     assert 0.0 < out[0]["prior"] < 1.0
     assert sum(r["pairs"] for r in out) == K.candidate_pairs(records).count()
+
+
+def test_confidence_band_bounds_and_review_order(spark):
+    crosswalk = spark.createDataFrame([("a", 1, 0.95), ("b", 2, 0.9499), ("c", 3, 0.80), ("d", 4, 0.7999),
+                                       ("e", 5, 0.42), ("f", 6, 0.42)],
+                                      "old_player_id string, modern_player_id long, match_probability double")
+    bands = K.confidence_bands(crosswalk).first()
+    assert (bands["total"], bands["high"], bands["medium"], bands["low"]) == (6, 1, 2, 3)
+    queue = [r["old_player_id"] for r in K.review_queue(crosswalk).collect()]
+    assert queue == ["e", "f", "d"]
