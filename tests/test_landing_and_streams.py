@@ -196,3 +196,26 @@ def test_restore_old_era_rerun_gives_the_same_tables(spark):
     for name, before in tables.items():
         assert not diff_results(store.read_landed(name).toPandas(), before), name
     assert set(first.season) == {s for s in tables["old_totals"].season}
+
+
+def test_primary_team_ties_and_rollup(spark):
+    from primeledger.sources.schemas import OLD_STINTS
+
+    # made-up stints: a tie on games, a stint with unknown games, and a one-stint season
+    rows = [
+        ("s1", "Al", "1990-91", "ZEBRAS", 30, 600, 100, 10, 20, 5, 1, 1, 2, 1, "2025-11-01 00:00:00"),
+        ("s1", "Al", "1990-91", "ANTS", 30, 500, 90, 5, None, 4, 1, 0, None, 1, "2025-11-01 00:00:01"),
+        ("s1", "Al", "1990-91", "BEES", None, None, 10, 1, 1, 1, 0, 0, 0, 1, "2025-11-01 00:00:02"),
+        ("s2", "Bo", "1990-91", "ANTS", 0, 0, 0, 0, 0, 0, 0, 0, 0, 1, "2025-11-01 00:00:03"),
+    ]
+    df = spark.createDataFrame(rows, OLD_STINTS.simpleString().replace("pulled_at:timestamp", "pulled_at:string"))
+    df = df.withColumn("pulled_at", F.to_timestamp("pulled_at"))
+    teams = {r["slug"]: (r["stints"], r["team"], r["team_games"], r["tied"]) for r in L.primary_teams(df).collect()}
+    assert teams == {"s1": (3, "ANTS", 30, True)}
+    totals = {r["slug"]: r for r in L.land_old_totals(df).collect()}
+    al, bo = totals["s1"], totals["s2"]
+    assert (al["team"], al["games_played"]) == ("ANTS", 60)
+    assert al["min_per_game"] == pytest.approx(1100 / 60)
+    assert al["reb_per_game"] == pytest.approx((10 + 20 + 1 + 1) / 60)
+    assert al["tov_per_game"] == pytest.approx((2 + 0) / 60)
+    assert bo["games_played"] == 0 and bo["pts_per_game"] is None
