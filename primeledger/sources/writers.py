@@ -8,6 +8,7 @@ machine-local temporary folder is used, so every executor sees the same files.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return ckpt
 
 
+def keep(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new folder in the shared checkpoint folder, and continue from the files.
+
+    This cuts the lineage as a checkpoint does, but computes the input only once.
+    """
+    path = f"{ensure_checkpoint_dir(df.sparkSession).rstrip('/')}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Replace the Parquet table at ``path`` whole and return its row count."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
