@@ -56,7 +56,8 @@ def _listed(spans: Column) -> Column:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     found = identifiers.find_identifiers(table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size("base") - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
               for kind in identifiers.KINDS]
     return found.select("doc_id", *counts, F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"))
