@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primeledger.llm import identifiers, leaks, merges, pages, quality, similarity, token_counts, urls
+from primeledger.llm import identifiers, leaks, merges, pages, quality, repeats, similarity, token_counts, urls
 
 #: Hosts with path prefixes, and what becomes of their pages.
 URL_RULES = (
@@ -39,6 +39,12 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "kept", "failed")
 
 
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when passages that earlier documents hold are removed."""
+    left = repeats.remove_repeats(table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and the number of documents it is similar to."""
     return similarity.near_duplicates(table(spark, folder, "documents"))

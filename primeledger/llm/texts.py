@@ -18,13 +18,13 @@ cloudpickle.register_pickle_by_value(primeledger.llm)
 SLICE_BYTES = 8_000_000
 
 
-def sliced(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows with at most SLICE_BYTES of text each, or one row."""
+def sliced(batches: Iterator[pa.RecordBatch], text: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows with at most ``most`` bytes of text each, or one row."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch[text]), 0).to_pylist()
         start = held = 0
         for i, n in enumerate(sizes):
-            if i > start and held + n > SLICE_BYTES:
+            if i > start and held + n > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
             held += n

@@ -44,6 +44,16 @@ def bloom_filter(keys: DataFrame, n_keys: int) -> np.ndarray:
     return out
 
 
+def possible_hits(key: Column, bits: np.ndarray) -> Column:
+    """Whether a key may be in the filter; false for a null key."""
+    @F.pandas_udf("boolean")
+    def may_hold(block: pd.Series, mask: pd.Series) -> pd.Series:
+        m = mask.to_numpy(np.int64)
+        return pd.Series(bits[block.to_numpy(np.int64)] & m == m)
+
+    return key.isNotNull() & may_hold(F.pmod(F.xxhash64(key), F.lit(len(bits))), _bits(key))
+
+
 def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:
     """Judge every row's ``url`` by the longest listed entry that fits it.
 
@@ -60,11 +70,6 @@ def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") ->
     lengths = [r["length"] for r in entries.select("length").distinct().orderBy("length").collect()]
     bits = bloom_filter(entries, entries.count())
 
-    @F.pandas_udf("boolean")
-    def may_hold(block: pd.Series, mask: pd.Series) -> pd.Series:
-        m = mask.to_numpy(np.int64)
-        return pd.Series(bits[block.to_numpy(np.int64)] & m == m)
-
     host, path = url_parts(F.col("url"))
     parsed = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path})
 
@@ -77,7 +82,7 @@ def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") ->
              .select("host", "path", F.explode(suffixes).alias("h"), starts.alias("starts"))
              .select("host", "path", "h", F.explode("starts").alias("p"))
              .withColumn("key", F.concat("h", F.lit("\n"), "p")))
-    hits = tried.where(may_hold(F.pmod(F.xxhash64("key"), F.lit(len(bits))), _bits(F.col("key"))))
+    hits = tried.where(possible_hits(F.col("key"), bits))
     best = (hits.join(entries, "key").groupBy("host", "path")
             .agg(F.max(F.struct((F.length("h") + F.length("p")).alias("n"), F.length("h").alias("m"),
                                 F.concat("h", "p").alias("rule"), F.col("listed_verdict").alias("verdict"))).alias("best"))
