@@ -83,11 +83,16 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     One row per input row; a null or empty text has an empty list.
     """
     def gather(vocab: Vocabulary, texts: list, results: dict) -> dict:
-        ids = {c: list(chain.from_iterable(parts)) for c, parts in results.items()}
-        lists = [list(chain.from_iterable(map(ids.__getitem__, chunks))) for chunks in texts]
-        offsets = np.cumsum([0, *map(len, lists)])
-        flat = np.fromiter(chain.from_iterable(lists), np.int32, int(offsets[-1]))
-        return {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))}
+        place = {c: i for i, c in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+        ids = [list(chain.from_iterable(results[c])) for c in place]
+        ends = np.cumsum([0, *map(len, ids)])
+        flat = np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1]))
+        of_chunks = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))
+        stops = np.cumsum([0, *map(len, texts)])
+        chunks = np.fromiter(map(place.__getitem__, chain.from_iterable(texts)), np.int32, int(stops[-1]))
+        taken = of_chunks.take(pa.array(chunks))
+        starts = np.append(0, np.cumsum(pc.list_value_length(taken).to_numpy()))[stops]
+        return {"ids": pa.ListArray.from_arrays(pa.array(starts, pa.int32()), taken.flatten())}
 
     return map_tokens(docs.select("doc_id", "text"), "text", "doc_id long, ids array<int>",
                       vocabulary or default_vocabulary(), merge_pairs, lambda i: [i], gather)
