@@ -49,14 +49,20 @@ def js_number(col: Column | str) -> Column:
     body = F.regexp_replace(s, r"^[+-]", "")
     negative = F.startswith(s, F.lit("-"))
     infinity = F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
-    digits = F.substring(s, 3, 1 << 20)
+    digits = F.regexp_replace(s, "^..0*", "")
+
+    def integer(base: int, most: int) -> Column:
+        """Digits of a number below 2 ** 64; longer ones count as 2 ** 64."""
+        return (F.when(digits == "", F.lit(0.0)).when(F.length(digits) > most, F.lit(2.0 ** 64))
+                .otherwise(F.conv(digits, base, 10).cast("double")))
+
     return (
         F.when(s.isNull(), F.lit(None).cast("double"))
         .when(s == "", F.lit(0.0))
         .when(s.rlike(JS_DECIMAL), F.when(body == "Infinity", infinity).otherwise(s.try_cast("double")))
-        .when(s.rlike(r"^0[xX][0-9a-fA-F]+$"), F.conv(digits, 16, 10).cast("double"))
-        .when(s.rlike(r"^0[oO][0-7]+$"), F.conv(digits, 8, 10).cast("double"))
-        .when(s.rlike(r"^0[bB][01]+$"), F.conv(digits, 2, 10).cast("double"))
+        .when(s.rlike(r"^0[xX][0-9a-fA-F]+$"), integer(16, 16))
+        .when(s.rlike(r"^0[oO][0-7]+$"), integer(8, 21))
+        .when(s.rlike(r"^0[bB][01]+$"), integer(2, 64))
         .otherwise(F.lit(float("nan")))
     )
 

@@ -1,27 +1,12 @@
-"""Name-key frequencies over all panel records without shuffling a count for every key.
-
-Only keys holding at least a share ``min_share`` of all records are wanted.
-Such a key must hold at least that share of the records of some partition
-(if it were below the share everywhere, it would be below it overall), so each
-partition reports only its locally frequent keys; that candidate list is at
-most ``1 / min_share`` keys per partition. Records are then counted exactly
-for the candidates only. Every key at or above the share is found and its
-count is exact; keys below it may or may not appear.
-"""
+"""Frequent name keys over all panel records."""
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from primeledger.functions.names import name_key
 from primeledger.functions.seasons import is_old
-from primeledger.sources.shipping import ship_package
-
-_LOCAL = T.StructType([T.StructField("name_key", T.StringType()), T.StructField("local", T.LongType())])
 
 
 def panel_records(panel: DataFrame) -> DataFrame:
@@ -31,29 +16,12 @@ def panel_records(panel: DataFrame) -> DataFrame:
             .withColumn("name_key", name_key("player_name")))
 
 
-def _locally_frequent(min_share: float):
-    def run(batches):
-        counts: Counter = Counter()
-        n = 0
-        for pdf in batches:
-            n += len(pdf)
-            counts.update(pdf["name_key"].tolist())
-        import pandas as pd
-
-        bound = min_share * n
-        keep = [(k, c) for k, c in counts.items() if c >= bound and n > 0]
-        if keep:
-            yield pd.DataFrame(keep, columns=["name_key", "local"])
-    return run
-
-
 def frequent_name_keys(records: DataFrame, min_share: float = 0.0001) -> DataFrame:
-    """(name_key, records_est, tf_est) for every key with at least ``min_share`` of all records."""
+    """(name_key, records_est, tf_est) for every key with at least ``min_share`` of all records.
+
+    Counts are exact and combined in each task before the shuffle.
+    """
     total = records.select(F.count(F.lit(1))).scalar()
-    ship_package(records.sparkSession)
-    keys = records.select("name_key")
-    candidates = keys.mapInPandas(_locally_frequent(min_share), _LOCAL).select("name_key").distinct()
-    counted = (keys.join(candidates, on="name_key", how="left_semi")
-               .groupBy("name_key").agg(F.count(F.lit(1)).alias("records_est")))
-    return (counted.where(F.col("records_est") >= F.lit(min_share) * total)
+    return (records.groupBy("name_key").agg(F.count(F.lit(1)).alias("records_est"))
+            .where(F.col("name_key").isNotNull() & (F.col("records_est") >= F.lit(min_share) * total))
             .select("name_key", "records_est", (F.col("records_est") / total.cast("double")).alias("tf_est")))

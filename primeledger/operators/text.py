@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from primeledger.functions.numbers import fixed2
+from primeledger.functions.numbers import fixed2, js_trim
 from primeledger.functions.text import MISSING_MARK, longevity_band, span_label, tier
 from primeledger.operators.ranking import composite
 from primeledger.settings import DEFAULT_WEIGHTS, TierSettings
@@ -26,19 +26,16 @@ from primeledger.sources.shipping import ship_package
 NOT_ENOUGH_DATA = "not enough data"
 
 DEFAULT_PROMPT_TEMPLATE = (
-    "Describe in two or three sentences what sets this player's career apart, using only the\n"
-    "numbers below. Explain what the combination says about the shape of the career rather than\n"
-    "restating each number, and mention no teams, games, awards or other outside facts.\n"
+    "Write a profile of one athlete, at most 60 words long, from this record alone.\n"
+    "Begin with the strongest of the four figures and say what it tells about the years below.\n"
+    "Each figure is a distance from the average career in standard deviations: 0 is ordinary, 2 is rare.\n"
     "\n"
-    "Scale: a z-score above 3 is exceptionally rare, above 1.5 is rare and elite, and about 1.0\n"
-    "is a meaningful but common bar.\n"
-    "\n"
-    "Player: {name}\n"
-    "Prime seasons: {span_start} to {span_end} ({season_count} prime seasons)\n"
-    "Peak dominance z-score: {peak_z}\n"
-    "Winning impact z-score: {winning_z}\n"
-    "Era-adjusted efficiency z-score: {era_score}\n"
-    "Longevity z-score: {longevity_z}\n"
+    "Name: {name}\n"
+    "Best years: {span_start} to {span_end}, {season_count} seasons\n"
+    "Scoring of single seasons: {peak_z}\n"
+    "Part in team wins: {winning_z}\n"
+    "Efficiency beside all eras: {era_score}\n"
+    "Number of best years: {longevity_z}\n"
 )
 
 GENERATED_SCHEMA = T.StructType([
@@ -80,31 +77,27 @@ def display_profiles(profiles: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:
     )
 
 
-# The longevity clause of a description, by longevity band.
+# How a description ends, by longevity band.
 LONGEVITY_CLAUSES = {
-    "long": "an unusually long run of sustained excellence that few peers matched",
-    "durable": "a durable stretch at an elite level",
-    "short": "a shorter but still elite window",
+    "long": "hardly anyone stayed on top for so many years",
+    "durable": "the level held for years",
+    "short": "the best years were soon over",
 }
 
 
 def describe_profiles(profiles: DataFrame, tiers: TierSettings = TierSettings()) -> DataFrame:
     """Two templated sentences per career from its tiers and numbers."""
-    band = longevity_band("longevity_z", tiers)
-    clause = (F.when(band == "long", F.lit(LONGEVITY_CLAUSES["long"]))
-              .when(band == "durable", F.lit(LONGEVITY_CLAUSES["durable"]))
-              .otherwise(F.lit(LONGEVITY_CLAUSES["short"])))
-    name = F.coalesce(F.col("player_name"), F.lit("This player"))
-    first = F.concat(
-        F.lit("Over a "), F.col("prime_season_count").cast("string"), F.lit("-season prime ("),
-        F.col("prime_span_start"), F.lit(" to "), F.col("prime_span_end"), F.lit("), "), name,
-        F.lit(" showed "), tier("peak_z", tiers), F.lit(" peak dominance (z="), score_text("peak_z"),
-        F.lit(") and "), tier("winning_z", tiers), F.lit(" winning impact (z="), score_text("winning_z"),
-        F.lit(")."))
-    second = F.concat(
-        F.lit("Against the whole history of the league the efficiency rates as "), tier("era_score", tiers),
-        F.lit(" (era z="), score_text("era_score"), F.lit("), over "), clause, F.lit("."))
-    return profiles.select("player_id", F.concat_ws(" ", first, second).alias("text"))
+    def rated(score: str) -> list[Column]:
+        return [tier(score, tiers), F.lit(" ("), score_text(score), F.lit(")")]
+
+    endings = F.create_map(*[F.lit(x) for pair in LONGEVITY_CLAUSES.items() for x in pair])
+    text = F.concat(
+        F.coalesce("player_name", F.lit("This player")), F.lit(" was at best from "), "prime_span_start",
+        F.lit(" to "), "prime_span_end", F.lit(", with "), F.col("prime_season_count").cast("string"),
+        F.lit(" prime seasons: "), *rated("peak_z"), F.lit(" in single seasons and "), *rated("winning_z"),
+        F.lit(" in helping the team win. Beside players of all eras, efficiency was "), *rated("era_score"),
+        F.lit("; "), endings[longevity_band("longevity_z", tiers)], F.lit("."))
+    return profiles.select("player_id", text.alias("text"))
 
 
 _PLACEHOLDER = re.compile(r"\{(name|span_start|span_end|season_count|peak_z|winning_z|era_score|longevity_z)\}")
@@ -140,14 +133,17 @@ def build_prompts(profiles: DataFrame, template: str = DEFAULT_PROMPT_TEMPLATE)
 
 
 def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[[str], str]],
-                   model: str = "generator") -> DataFrame:
+                   model: str = "generator", reply_tokens: int | None = None,
+                   prompts_per_task: int = 200) -> DataFrame:
     """Apply a generator to every prompt on the executors; output one attempt row per prompt.
 
     ``generator_factory`` is called once per partition (one client per task)
     and returns a function prompt -> reply. Replies are trimmed; an exception
     or an empty reply gives a row with null text and the error. Task retries
     may call the generator again, so generation is at-least-once; readers keep
-    one current text per id.
+    one current text per id. A task takes about ``prompts_per_task`` prompts, so a
+    stopped run keeps what its finished tasks wrote. ``reply_tokens``, if given, is
+    passed to the generator as its second argument, the longest reply.
     """
     def run(batches):
         import pandas as pd
@@ -164,7 +160,7 @@ def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[
                 text, error = None, factory_error
                 if gen is not None:
                     try:
-                        reply = gen(prompt)
+                        reply = gen(prompt) if reply_tokens is None else gen(prompt, reply_tokens)
                         text = reply.strip() if isinstance(reply, str) else None
                         if not text:
                             text, error = None, "empty reply"
@@ -172,17 +168,18 @@ def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[
                         error = f"{type(exc).__name__}: {exc}"
                 texts.append(text)
                 errors.append(error)
-                stamps.append(datetime.now(timezone.utc).replace(tzinfo=None))
+                stamps.append(datetime.now(timezone.utc))
             yield pd.DataFrame({"player_id": pdf["player_id"], "generated_at": pd.to_datetime(stamps),
                                 "model": model, "text": texts, "error": errors})
 
-    ship_package(prompts.sparkSession)
-    return prompts.select("player_id", "prompt").mapInPandas(run, GENERATED_SCHEMA)
+    ship_package()
+    tasks = 1 + prompts.count() // prompts_per_task
+    return prompts.select("player_id", "prompt").repartition(tasks).mapInPandas(run, GENERATED_SCHEMA)
 
 
 def successful(store: DataFrame) -> DataFrame:
     """Store rows with a text that is not blank after trimming."""
-    return store.where(F.col("text").isNotNull() & (F.length(F.trim("text")) > 0))
+    return store.where(F.col("text").isNotNull() & (F.length(js_trim(F.col("text"))) > 0))
 
 
 def pending_descriptions(prompts: DataFrame, store: DataFrame) -> DataFrame:
@@ -193,7 +190,7 @@ def pending_descriptions(prompts: DataFrame, store: DataFrame) -> DataFrame:
 
 def latest_descriptions(store: DataFrame) -> DataFrame:
     """One current text per id: the latest successful attempt, trimmed; equal times take the smallest text."""
-    ok = successful(store).select("player_id", "generated_at", F.trim("text").alias("text"))
+    ok = successful(store).select("player_id", "generated_at", js_trim(F.col("text")).alias("text"))
     order = F.struct((-F.unix_micros("generated_at")).alias("t"), F.col("text").alias("x"))
     best = ok.groupBy("player_id").agg(F.min_by(F.struct("text", "generated_at"), order).alias("b"))
     return best.select("player_id", "b.text", "b.generated_at")
@@ -233,8 +230,7 @@ def template_generator_factory() -> Callable[[str], str]:
     """
     def gen(prompt: str) -> str:
         fields = dict(re.findall(r"^([A-Z][A-Za-z -]+): (.*)$", prompt, flags=re.M))
-        name = fields.get("Player", "This player")
-        span = fields.get("Prime seasons", "")
-        peak = fields.get("Peak dominance z-score", NOT_ENOUGH_DATA)
-        return f"{name} had a prime from {span}, with peak dominance at z {peak}."
+        name, years = fields.get("Name", "This player"), fields.get("Best years", "")
+        peak = fields.get("Scoring of single seasons", NOT_ENOUGH_DATA)
+        return f"{name} played best from {years}, scoring {peak} in single seasons."
     return gen

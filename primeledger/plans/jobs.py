@@ -26,7 +26,6 @@ from primeledger.operators import scoring as S
 from primeledger.operators import text as X
 from primeledger.plans.pipeline import Run
 from primeledger.plans.storage import LANDED_SCHEMAS, Storage
-from primeledger.settings import MODERN_FIRST_SEASON
 from primeledger.sources import exports as E
 from primeledger.sources.schemas import CAREER_PROFILE, DESCRIPTION_STORE, SEASON_SCORES
 from primeledger.sources.writers import replace_partitions, replace_table, write_csv, write_json_records
@@ -283,7 +282,7 @@ def season_scores_mart(spark: SparkSession, root: str) -> DataFrame:
     """Write the season-scores mart, sorted by peak_z descending, and return it."""
     store = Storage(spark, root)
     path = store.path("mart")
-    mart = Run(spark, root).mart.orderBy(F.desc_nulls_last("peak_z"))
+    mart = Run(spark, root).mart.orderBy(F.desc_nulls_last("peak_z"), "player_id", "season")
     n = replace_table(mart, path)
     log.info("mart: %d rows", n)
     return spark.read.schema(SEASON_SCORES).parquet(path)
@@ -314,15 +313,12 @@ def export_descriptions_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reread_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Read the served career document back as a table (written first if it is not there).
+    """Write the served career document from the current logs, and read it back as a table.
 
-    The description document is read back alongside (``read_descriptions_export``).
+    ``read_descriptions_export`` does the reading for the description document.
     """
-    store = Storage(spark, root)
-    path = store.path("exports", "careers_json")
-    if not E._exists(spark, path):
-        export_careers_json(spark, root)
-    return E.read_records(spark, path, CAREER_PROFILE)
+    export_careers_json(spark, root)
+    return E.read_records(spark, Storage(spark, root).path("exports", "careers_json"), CAREER_PROFILE)
 
 
 def read_descriptions_export(spark: SparkSession, root: str) -> DataFrame:
@@ -341,7 +337,7 @@ def rebuild_all(spark: SparkSession, root: str) -> DataFrame:
     store = Storage(spark, root)
     run = LandedRun(spark, root, store)
     write_csv(run.crosswalk.orderBy(*K.crosswalk_order()), store.path("crosswalk_csv"))
-    replace_table(run.mart.orderBy(F.desc_nulls_last("peak_z")), store.path("mart"))
+    replace_table(run.mart.orderBy(F.desc_nulls_last("peak_z"), "player_id", "season"), store.path("mart"))
     write_json_records(run.profiles.orderBy(*C.profile_order()), store.path("exports", "careers_json"))
     write_json_records(run.mart.where(F.col("peak_z").isNotNull()), store.path("exports", "season_scores_json"))
     write_json_records(X.latest_descriptions(_store_input(run)).select("player_id", "text"),
@@ -384,7 +380,7 @@ def coverage_by_season(spark: SparkSession, root: str) -> DataFrame:
     return R.coverage_by_season(Run(spark, root).enriched)
 
 
-def coverage_total(spark: SparkSession, root: str, before: str | None = MODERN_FIRST_SEASON) -> DataFrame:
+def coverage_total(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
     """Overall advanced-metric coverage of the seasons before ``before`` (all seasons for None)."""
     return R.coverage_total(Run(spark, root).enriched, before)
 

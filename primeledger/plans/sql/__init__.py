@@ -17,16 +17,24 @@ _HERE = Path(__file__).parent
 _INCLUDE = re.compile(r"\{\{([a-z_]+)\}\}")
 _NAME_KEY = re.compile(r"\{\{@name_key:([a-z_.]+)\}\}")
 
-# DuckDB form of the cross-source name key of a name column.
-NAME_KEY_SQL = (
-    "regexp_replace(regexp_replace(lower(strip_accents(replace(replace(replace({c}, '.', ''), '''', ''), "
-    "'-', ''))), '\\s+(jr|sr|ii|iii|iv|v)$', ''), '\\s[a-z]\\s', ' ', 'g')"
+# The name key of a column in DuckDB, each step applied to the one before.
+NAME_KEY_STEPS = (
+    "translate({c}, '.''-', '')",  # punctuation goes
+    "lower(strip_accents({c}))",
+    "regexp_replace({c}, '\\s+(jr|sr|ii|iii|iv|v)$', '')",  # so do generational suffixes
+    "regexp_replace({c}, '\\s[a-z]\\s', ' ', 'g')",  # and middle initials
 )
 
 
+def name_key_sql(column: str) -> str:
+    for step in NAME_KEY_STEPS:
+        column = step.format(c=column)
+    return column
+
+
 def _raw(name: str) -> str:
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8").strip().rstrip(";")
-    return _NAME_KEY.sub(lambda m: NAME_KEY_SQL.format(c=m.group(1)), text)
+    return _NAME_KEY.sub(lambda m: name_key_sql(m.group(1)), text)
 
 
 def _deps(name: str, seen: list[str]) -> None:

@@ -23,8 +23,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a headed UTF-8 CSV as a typed table; an empty field is null."""
-    return spark.read.schema(schema).option("header", True).option("encoding", "UTF-8").csv(path)
+    """Read a headed UTF-8 CSV as a typed table; an empty field is null, a quoted empty one an empty text."""
+    empty = "\x00"  # the reader would make both null
+    return (spark.read.schema(schema).option("header", True).option("encoding", "UTF-8")
+            .option("emptyValue", empty).csv(path).replace(empty, ""))
 
 
 class Inputs:

@@ -1,38 +1,16 @@
-"""Make this package importable in the Python workers of every executor.
+"""Make this package's functions usable in the Python workers of every executor.
 
-Steps that run Python on the executors (``mapInPandas``) pickle functions of
-this package by reference, so the workers must be able to import it. The
-package is zipped once per session into the run's shared output folder and
-added with ``addPyFile``, the programmatic form of ``--py-files``.
+Steps that run Python on the executors pickle functions of this package. They are
+pickled by value, so the package need not be installed there, whatever the storage.
 """
 
 from __future__ import annotations
 
-import os
-import zipfile
+from pyspark import cloudpickle
 
-from pyspark.sql import SparkSession
 
-_SHIPPED_CONF = "spark.primeledger.shippedPackage"
+def ship_package() -> None:
+    """Pickle this package's functions by value from now on."""
+    import primeledger
 
-
-def ship_package(spark: SparkSession) -> None:
-    """Add a zip of the package to the session's Python path on executors (once per session)."""
-    if spark.conf.get(_SHIPPED_CONF, None):
-        return
-    from primeledger.sources.writers import checkpoint_dir
-
-    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    base = (checkpoint_dir(spark) or "").replace("file:", "")
-    if not base or not os.path.isdir(os.path.dirname(base.rstrip("/")) or "/"):
-        return
-    os.makedirs(base, exist_ok=True)
-    target = os.path.join(base, f"primeledger-{spark.sparkContext.applicationId}.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for f in files:
-                if f.endswith((".py", ".sql")):
-                    full = os.path.join(folder, f)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set(_SHIPPED_CONF, target)
+    cloudpickle.register_pickle_by_value(primeledger)

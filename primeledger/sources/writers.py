@@ -105,5 +105,9 @@ def write_json_records(df: DataFrame, path: str) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV, replacing the folder; part files in name order keep the row order."""
-    df.write.mode("overwrite").option("header", True).option("emptyValue", "").csv(path)
+    """Write a headed CSV, replacing the folder; part files in name order keep the row order.
+
+    White space stays as it is; an empty text is quoted, a null is not.
+    """
+    (df.write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))

@@ -179,6 +179,14 @@ def stream_mix_leaderboards(spark: SparkSession, root: str, k: int = 100) -> Dat
          .option("checkpointLocation", store.path("streams", "checkpoints", "shared_mixes"))
          .trigger(availableNow=True).start())
     q.awaitTermination()
+    if _exists(spark, mixes_path):  # the careers may have changed without a new mix
+        missing = M.distinct_mixes(seen(spark))
+        if _exists(spark, ranked_path):
+            ranked = spark.read.parquet(ranked_path).where("batch_id != -1").select(*vector).distinct()
+            missing = missing.join(ranked, on=vector, how="left_anti")
+        if not missing.isEmpty():
+            (M.leaderboard_by_mix(profiles, missing, k).select(*_RANKED.fieldNames())
+             .write.mode("overwrite").parquet(f"{ranked_path}/batch_id=-1"))
     if not _exists(spark, ranked_path):
         return M.leaderboard_by_mix(profiles, M.distinct_mixes(M.parsed_mixes(
             spark.createDataFrame([], SCHEMAS["shared_mixes"]))), k)

@@ -86,11 +86,10 @@ def test_descriptions_agree_with_tiers_and_display(spark):
         words = text.replace("(", " ").replace(")", " ").replace("=", " ").split()
         assert "nan" not in words and "null" not in words and "nu" not in words, text
         t, d = tiers[pid], shown[pid]
-        assert f"{t['peak_tier']} peak dominance" in text
-        assert f"{t['winning_tier']} winning impact" in text
-        assert f"rates as {t['era_tier']}" in text
-        for value in (d["peak_text"], d["winning_text"], d["era_text"]):
-            assert (value if value != "—" else X.NOT_ENOUGH_DATA) in text
+        for score in ("peak", "winning", "era"):
+            value = d[f"{score}_text"]
+            assert f"{t[f'{score}_tier']} ({value if value != '—' else X.NOT_ENOUGH_DATA})" in text
+        assert text.endswith(f"; {X.LONGEVITY_CLAUSES[t['longevity_band']]}.")
 
 
 def test_latest_descriptions_and_search_rules(spark):
@@ -99,9 +98,9 @@ def test_latest_descriptions_and_search_rules(spark):
 
     # made-up store rows: repeats, a failure, blank text, and two texts at the same time
     store = spark.createDataFrame([
-        ("a", "2026-01-01 00:00:00", "m", "  old text ", None),
+        ("a", "2026-01-01 00:00:00", "m", "\n\t old text \r\n", None),
         ("a", "2026-02-01 00:00:00", "m", None, "timeout"),
-        ("a", "2026-03-01 00:00:00", "m", "   ", None),
+        ("a", "2026-03-01 00:00:00", "m", " \n\t ", None),
         ("b", "2026-01-05 00:00:00", "m", "zeta", None),
         ("b", "2026-01-05 00:00:00", "m", " alpha  beta ", None),
         ("b", "2026-01-05 00:00:00", "m", " alpha  beta ", None),
@@ -125,3 +124,23 @@ def test_prompts_fill_a_custom_template(spark):
     got = {r["player_id"]: r["prompt"] for r in X.build_prompts(profiles, template).collect()}
     assert got["101"] == "Ana Kovac | 1995-96-1996-97 | 2 | 1.25 not enough data 0.50 not enough data"
     assert got["x02"] == "unknown name | 1990-91-1990-91 | 1 | 1.00 -0.25 not enough data 0.00"
+
+
+def test_csv_keeps_white_space_and_tells_empty_from_null(spark, tmp_path):
+    from primeledger.sources.logs import read_seed
+    from primeledger.sources.writers import write_csv
+
+    df = spark.createDataFrame([("1", "a "), ("2", " b"), ("3", ""), ("4", None)], "id string, name string")
+    write_csv(df, str(tmp_path / "names"))
+    back = {r["id"]: r["name"] for r in read_seed(spark, str(tmp_path / "names"), df.schema).collect()}
+    assert back == {"1": "a ", "2": " b", "3": "", "4": None}
+
+
+def test_prompts_are_dealt_over_tasks_and_replies_limited(spark):
+    from primeledger.operators import text as X
+
+    prompts = spark.createDataFrame([(str(i), "word " * 9) for i in range(50)], "player_id string, prompt string")
+    made = X.generate_texts(prompts.coalesce(1), lambda: lambda prompt, most: prompt[:most], reply_tokens=4,
+                            prompts_per_task=10)
+    assert made.rdd.getNumPartitions() == 6
+    assert {r["text"] for r in made.collect()} == {"word"}

@@ -10,7 +10,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from primeledger.functions.names import name_key, name_key_py
+from primeledger.functions.names import name_key
+from primeledger.plans.sql import name_key_sql
 from primeledger.functions.numbers import fixed2, js_number
 from primeledger.functions.text import longevity_band, span_label, tier
 from tests.support import data_dir
@@ -34,19 +35,18 @@ def test_name_key_examples(spark):
     got = {r["name"]: r["k"] for r in df.select("name", name_key("name").alias("k")).collect()}
     for name, key in NAME_CASES:
         assert got[name] == key, name
-        assert name_key_py(name) == key
     assert got[None] is None
 
 
-def test_name_key_matches_python_on_every_name(spark):
+def test_name_key_matches_sql_on_every_name(spark):
     root = data_dir("odd")
     con = duckdb.connect()
-    names = [r[0] for r in con.execute(
-        f"SELECT DISTINCT name FROM read_parquet('{root}/advanced_stats.parquet') UNION "
-        f"SELECT DISTINCT player_name FROM read_parquet('{root}/modern_totals.parquet')").fetchall()]
-    df = spark.createDataFrame([(n,) for n in names], "name string")
+    keys = dict(con.execute(
+        f"SELECT name, {name_key_sql('name')} FROM (SELECT name FROM read_parquet('{root}/advanced_stats.parquet') "
+        f"UNION SELECT player_name FROM read_parquet('{root}/modern_totals.parquet'))").fetchall())
+    df = spark.createDataFrame([(n,) for n in keys], "name string")
     for r in df.select("name", name_key("name").alias("k")).collect():
-        assert r["k"] == name_key_py(r["name"]), r["name"]
+        assert r["k"] == keys[r["name"]], r["name"]
 
 
 def _to_fixed(x: float) -> str | None:
@@ -111,3 +111,10 @@ def test_span_label(spark):
 def test_null_scores_never_print_as_text(spark):
     df = spark.createDataFrame([(None,), (float("nan"),)], "x double")
     assert [r[0] for r in df.select(F.coalesce(fixed2("x"), F.lit("—"))).collect()] == ["—", "—"]
+
+
+def test_long_hex_octal_and_binary_numbers(spark):
+    cases = {"0x64": 100.0, "0xFFFFFFFFFFFFFFFFFFFFFF": 2.0 ** 64, "0x" + "0" * 40 + "1F": 31.0, "0x0": 0.0,
+             "0b" + "1" * 70: 2.0 ** 64, "0o17": 15.0}
+    df = spark.createDataFrame([(c,) for c in cases], "s string")
+    assert {r["s"]: r["n"] for r in df.select("s", js_number("s").alias("n")).collect()} == cases

@@ -279,3 +279,11 @@ def test_confidence_band_bounds_and_review_order(spark):
     assert (bands["total"], bands["high"], bands["medium"], bands["low"]) == (6, 1, 2, 3)
     queue = [r["old_player_id"] for r in K.review_queue(crosswalk).collect()]
     assert queue == ["e", "f", "d"]
+
+
+def test_a_long_chain_is_one_component(spark):
+    order = list(range(400))
+    random.Random(1).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:])) + [(1000, 1001), (None, 3)], "src long, dst long")
+    stars = {r["node"]: r["component"] for r in G.component_stars(chain).collect()}
+    assert stars == {i: 0 for i in range(1, 400)} | {1001: 1000}
