@@ -7,6 +7,7 @@ modules are independent of the rest of the library, which does not use them:
 - ``similarity``: near-duplicate join on word n-grams.
 - ``repeats``: passages repeated across documents, removed to the byte.
 - ``leaks``: benchmark passages found in documents.
+- ``licenses``: license notices in documents.
 - ``identifiers``: personal data, from fixed formats and learned contexts.
 - ``merges`` and ``token_counts``: byte-pair encoding, decoding and counting.
 - ``urls``: allow and block lists of hosts and path prefixes.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primeledger.llm import identifiers, leaks, merges, pages, quality, repeats, similarity, token_counts, urls
+from primeledger.llm import identifiers, leaks, licenses, merges, pages, quality, repeats, similarity, token_counts, urls
 
 #: Hosts with path prefixes, and what becomes of their pages.
 URL_RULES = (
@@ -45,6 +45,11 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per document and license of which the document carries a notice."""
+    return licenses.scan_licenses(table(spark, folder, "documents"))
+
+
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document and the number of documents it is similar to."""
     return similarity.near_duplicates(table(spark, folder, "documents"))

@@ -49,7 +49,7 @@ THRESHOLDS = (
 _SPACE = r"[\x20\x09-\x0D]"
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, which is computed once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
@@ -73,12 +73,12 @@ def _repeated_words(words: Column) -> Column:
             equal(x, y), F.array(place(x), place(y))))
         return F.array_distinct(F.flatten(F.array_compact(pairs)))
 
-    maybe = _bind(keyed, lambda k: neighbours(
+    maybe = bind(keyed, lambda k: neighbours(
         k, lambda x, y: F.shiftright(x, 30) == F.shiftright(y, 30),
         lambda x: x.bitwiseAND(F.lit((1 << 30) - 1)).cast("int")))
     windows = F.sort_array(F.transform(maybe, lambda at: F.struct(
         *[F.get(words, at + k).alias(f"w{k}") for k in (-1, 0, 1)], at.alias("at"))))
-    same = _bind(windows, lambda w: neighbours(
+    same = bind(windows, lambda w: neighbours(
         w, lambda x, y: (x["w-1"] == y["w-1"]) & (x["w0"] == y["w0"]) & (x["w1"] == y["w1"]), lambda x: x["at"]))
     return F.size(F.array_distinct(F.flatten(F.transform(same, lambda at: F.array(at, at + 1, at + 2)))))
 

@@ -9,8 +9,8 @@ import re
 
 import pytest
 
-from primeledger.llm import (identifiers, leaks, merges, pages, quality, repeats, similarity, token_counts, urls,
-                             vocabulary)
+from primeledger.llm import (identifiers, leaks, licenses, merges, pages, quality, repeats, similarity, token_counts,
+                             urls, vocabulary)
 
 TEXTS = [None, "", " \n\t ", "one two", "a" * 3000, "word " * 400, "Ünïcode ΑΣ İ 한국 👍🏽 <|endoftext|> it's",
          "same line\nsame line\n  \nother # $ line"]
@@ -111,6 +111,13 @@ def test_benchmark_passages_with_edits(spark):
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {2, 3, 4}
 
 
+def test_license_notices(spark):
+    texts = ["x " * 50 + "Licensed under CC\nBY-NC 4.0. " + "y " * 50, "released UNDER the MIT license", "the MIT license", None,
+             "", "permission is hereby granted free of charge to every person obtaining a copy of this software"]
+    got = {(r["doc_id"], r["license"]) for r in licenses.scan_licenses(documents(spark, texts)).collect()}
+    assert got == {(0, "CC-BY-NC-4.0"), (1, "MIT")}
+
+
 def test_identifiers_and_redaction(spark):
     # made-up numbers and addresses
     text = "write a.b@mail.example.com or +1 (555) 010-9999, card 4242 4242 4242 4242, host 10.0.0.1 not 10.0.0.300"
