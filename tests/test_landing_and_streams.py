@@ -87,7 +87,7 @@ class Flaky:
         first_run = not os.path.exists(self.marker)
 
         def gen(prompt: str) -> str:
-            if first_run and any(f"Player: {i}\n" in prompt for i in self.fail_ids):
+            if first_run and any(f"Name: {i}\n" in prompt for i in self.fail_ids):
                 raise RuntimeError("model unavailable")
             return "  A steady career.  "
         return gen
