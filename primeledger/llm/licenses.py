@@ -59,7 +59,8 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
     at least five words.
     """
     # the notices' own hashes, computed once by the same expressions
-    known = {name: [tuple(r) for r in docs.sparkSession.createDataFrame([(t,) for t in texts], "text string").select(
+    known = {name: [tuple(r) for r in docs.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, texts))).alias("text")).select(
         F.array_compact(_shingles(F.col("text"))).alias("shingles"),
         *[F.array_compact(_windows(_shingles(F.col("text")), b)).alias(f"band{b}") for b in range(BANDS)]).collect()]
         for name, texts in notices.items()}
