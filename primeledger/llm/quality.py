@@ -151,4 +151,6 @@ def keep_good(docs: DataFrame, thresholds: tuple[Rule, ...] = THRESHOLDS) -> Dat
     """The documents that pass every rule, with their own columns."""
     own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row")
     judged = text_measures(docs.select(own, F.col("text")))
-    return judged.where(F.size(failed_rules(thresholds)) == 0).select("_row.*")
+    # Spark moves a plain filter below the projections and repeats their work for every measure in it
+    verdict = F.explode_outer(F.array(F.size(failed_rules(thresholds)) == 0)).alias("_good")
+    return judged.select("_row", verdict).where("_good").select("_row.*")

@@ -26,6 +26,11 @@ def mixed_words(n, seed):
     return [rng.choice(["the", "sun", "of", "rain", "and", "hill", "road"]) + rng.choice(["", "er", "s"]) for _ in range(n)]
 
 
+def test_quality_filter_measures_each_text_once(spark):
+    plan = quality.keep_good(documents(spark, TEXTS))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_extract_all(") == 1  # counts the symbols
+
+
 def test_quality_counts(spark):
     texts = TEXTS + [" ".join(mixed_words(80, s)) for s in range(5)]
 
