@@ -134,7 +134,7 @@ def build_prompts(profiles: DataFrame, template: str = DEFAULT_PROMPT_TEMPLATE)
 
 def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[[str], str]],
                    model: str = "generator", reply_tokens: int | None = None,
-                   prompts_per_task: int = 200) -> DataFrame:
+                   prompts_per_task: int = 200, carry: tuple[str, ...] = ()) -> DataFrame:
     """Apply a generator to every prompt on the executors; output one attempt row per prompt.
 
     ``generator_factory`` is called once per partition (one client per task)
@@ -143,7 +143,8 @@ def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[
     may call the generator again, so generation is at-least-once; readers keep
     one current text per id. A task takes about ``prompts_per_task`` prompts, so a
     stopped run keeps what its finished tasks wrote. ``reply_tokens``, if given, is
-    passed to the generator as its second argument, the longest reply.
+    passed to the generator as its second argument, the longest reply. Columns of
+    ``prompts`` named in ``carry`` stay with their attempt.
     """
     def run(batches):
         import pandas as pd
@@ -170,11 +171,12 @@ def generate_texts(prompts: DataFrame, generator_factory: Callable[[], Callable[
                 errors.append(error)
                 stamps.append(datetime.now(timezone.utc))
             yield pd.DataFrame({"player_id": pdf["player_id"], "generated_at": pd.to_datetime(stamps),
-                                "model": model, "text": texts, "error": errors})
+                                "model": model, "text": texts, "error": errors, **{c: pdf[c] for c in carry}})
 
     ship_package()
     tasks = 1 + prompts.count() // prompts_per_task
-    return prompts.select("player_id", "prompt").repartition(tasks).mapInPandas(run, GENERATED_SCHEMA)
+    schema = T.StructType(GENERATED_SCHEMA.fields + [prompts.schema[c] for c in carry])
+    return prompts.select("player_id", "prompt", *carry).repartition(tasks).mapInPandas(run, schema)
 
 
 def successful(store: DataFrame) -> DataFrame:

@@ -69,7 +69,8 @@ class Run:
             return self.spark.read.schema(df.schema).parquet(path)
         table = f"primeledger_{self._token}_{name}"
         buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (df.write.mode("overwrite").bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        # each bucket's rows meet in one task first, so a bucket is one file, not one per task
+        (df.repartition(buckets, *bucket_by).write.mode("overwrite").bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
          .option("path", path).saveAsTable(table))
         return self.spark.table(table)
 

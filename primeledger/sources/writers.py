@@ -69,7 +69,13 @@ def keep(df: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Replace the Parquet table at ``path`` whole and return its row count."""
+    """Replace the Parquet table at ``path`` whole and return its row count.
+
+    With ``partition_by``, rows of a partition are gathered in few tasks, so few files
+    are written; Spark splits a partition that is large.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -13,8 +13,8 @@ and handles every micro-batch in ``foreachBatch``:
   batch after a failure rewrites the same partitions with the same rows.
 - Mix leaderboards append each batch's parsed mixes under its batch id
   (replays overwrite the same folder) and rank the distinct mixes seen so far.
-- Description generation appends each batch's new texts under its batch id,
-  so a restart neither loses nor duplicates stored texts.
+- Description generation appends the texts of prompts that have none yet, so a
+  replayed batch keeps what it stored before and adds only what is missing.
 
 Progress lives in checkpoint folders under the run's output folder; a
 restarted job resumes after the last committed batch.
@@ -212,8 +212,8 @@ def stream_description_generation(spark: SparkSession, root: str,
     their content, so an unchanged set of careers adds nothing. The stream
     over the snapshot folders generates text for prompts whose (id, prompt
     digest) has no stored success (texts stored without a digest count for any
-    prompt of their id) and writes each batch's texts under its batch id.
-    Returns the current description of every described career.
+    prompt of their id). Current prompts whose attempts failed in an earlier run are
+    tried again first. Returns the current description of every described career.
     """
     ensure_checkpoint_dir(spark)
     store = Storage(spark, root)
@@ -223,8 +223,8 @@ def stream_description_generation(spark: SparkSession, root: str,
     prompts = X.build_prompts(run.profiles).withColumn("prompt_sha", F.sha2("prompt", 256))
     digest = prompts.select(F.bit_xor(F.xxhash64("player_id", "prompt_sha")).cast("string")).first()[0] or "empty"
     snapshot = f"{prompts_root}/snapshot={digest}"
-    if not _exists(spark, snapshot):
-        prompts.write.mode("overwrite").parquet(snapshot)
+    if not _exists(spark, f"{snapshot}/_SUCCESS"):  # a stopped write leaves the folder without it
+        prompts.write.mode("append").parquet(snapshot)
 
     given = run.inputs.description_store.withColumn("prompt_sha", F.lit(None).cast("string"))
 
@@ -234,17 +234,25 @@ def stream_description_generation(spark: SparkSession, root: str,
             return given.unionByName(added)
         return given
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        done = X.successful(stored(batch.sparkSession))
+    def unanswered(asked: DataFrame) -> DataFrame:
+        done = X.successful(stored(asked.sparkSession))
         any_prompt = done.where(F.col("prompt_sha").isNull()).select("player_id").distinct()
         exact = done.where(F.col("prompt_sha").isNotNull()).select("player_id", "prompt_sha").distinct()
-        todo = (batch.select("player_id", "prompt", "prompt_sha").dropDuplicates(["player_id", "prompt_sha"])
+        return (asked.select("player_id", "prompt", "prompt_sha").dropDuplicates(["player_id", "prompt_sha"])
                 .join(any_prompt, on="player_id", how="left_anti")
                 .join(exact, on=["player_id", "prompt_sha"], how="left_anti"))
-        made = X.generate_texts(todo, generator_factory, model)
-        shas = todo.select("player_id", "prompt_sha")
-        out = made.join(shas, on="player_id", how="inner")
-        out.write.mode("overwrite").parquet(f"{texts_path}/batch_id={batch_id}")
+
+    def answer(asked: DataFrame, batch_id: int) -> None:
+        made = X.generate_texts(asked, generator_factory, model, carry=("prompt_sha",))
+        made.write.mode("append").parquet(f"{texts_path}/batch_id={batch_id}")
+
+    failed = stored(spark).where("error is not null and prompt_sha is not null").select("player_id", "prompt_sha")
+    again = unanswered(prompts).join(failed, on=["player_id", "prompt_sha"], how="left_semi")
+    if not again.isEmpty():
+        answer(again, -1)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        answer(unanswered(batch), batch_id)
 
     q = (spark.readStream.schema(_PROMPTS).parquet(prompts_root).writeStream.foreachBatch(handle)
          .option("checkpointLocation", store.path("streams", "checkpoints", "prompts"))

@@ -185,6 +185,23 @@ def test_stream_descriptions_rerun_adds_nothing(spark):
     assert first.player_id.is_unique
 
 
+def test_stream_descriptions_tries_failures_again(spark):
+    _fresh_output(spark)
+    root = data_dir("sf0.001")
+
+    def outage():
+        def gen(prompt):
+            raise ConnectionError("no model")
+        return gen
+
+    careers = {r["player_id"] for r in jobs.Run(spark, root).profiles.select("player_id").collect()}
+    before = stream_jobs.stream_description_generation(spark, root, outage).toPandas()
+    assert not careers <= set(before.player_id)
+    after = stream_jobs.stream_description_generation(spark, root).toPandas()
+    assert careers <= set(after.player_id)
+    assert after.player_id.is_unique
+
+
 def test_restore_old_era_rerun_gives_the_same_tables(spark):
     _fresh_output(spark)
     root = data_dir("sf0.001")
