@@ -116,6 +116,15 @@ def test_benchmark_passages_with_edits(spark):
     assert clean.columns == docs.columns and {r["doc_id"] for r in clean.collect()} == {2, 3, 4}
 
 
+def test_quotes_from_inside_a_benchmark_item(spark):
+    item = "".join(random.Random(5).choices("abcdefghijklmnop", k=330))
+    texts = ["x y " * 9 + item[k:k + 60] + " z" * 30 for k in range(0, 271, 27)] + [item[40:200], item[100:130] + item[200:230]]
+    benchmark = spark.createDataFrame([(5, item)], "item_id long, text string")
+    docs = documents(spark, texts)
+    assert {r["doc_id"] for r in leaks.find_leaks(docs, benchmark).collect()} == set(range(len(texts) - 1))
+    assert [r["doc_id"] for r in leaks.drop_leaks(docs, benchmark).collect()] == [len(texts) - 1]
+
+
 def test_license_notices(spark):
     texts = ["x " * 50 + "Licensed under CC\nBY-NC 4.0. " + "y " * 50, "released UNDER the MIT license", "the MIT license", None,
              "", "permission is hereby granted free of charge to every person obtaining a copy of this software"]
