@@ -35,12 +35,20 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 # Elements that never hold main text.
 FURNITURE = frozenset("aside button datalist dialog footer form head iframe menu nav noscript object script select "
                       "style svg template textarea title".split())
-# Words in class, id and role attributes that name furniture.
-FURNITURE_WORDS = frozenset(
+# Whole names in class, id and role attributes that mean furniture; part of a name, as in "no-sidebar", doesn't.
+FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promotion related replies search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split())
+    "sponsored subscribe toolbar widget "
+    "ad-banner ad-container ad-slot ad-unit ad-wrapper adsbygoogle author-box back-to-top breadcrumb-nav comment-form "
+    "comment-list comment-respond comments-area comments-section cookie-banner cookie-bar cookie-consent cookie-notice "
+    "disqus-thread login-form main-menu main-nav main-navigation nav-bar nav-links nav-menu newsletter-signup "
+    "page-footer post-navigation primary-menu related-articles related-posts share-buttons share-links side-bar "
+    "site-footer site-header site-nav site-navigation skip-link social-icons social-links social-media social-share "
+    "sub-menu top-bar top-nav widget-area".split())
+# Those of elements whose articles are readers' answers to the page's own text.
+ANSWER_NAMES = frozenset("comment comments comment-list comments-area comments-section disqus disqus-thread replies".split())
 # Elements that a new one of the same group ends, and the containers that shield outer ones.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,23 +56,56 @@ SHIELDS = frozenset("article aside body div footer form header main nav ol secti
 
 
 class PageBlocks(HTMLParser):
-    """Blocks of a page in order: (path of elements, text, inside furniture, inside an article)."""
+    """Blocks of a page in order: (path of elements, text, inside furniture, inside an article).
+
+    A name never makes furniture of the page's article or of what holds it, so names are
+    judged when the whole page is read.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool, bool]] = []  # tag, path, furniture, article
-        self.blocks: list[tuple[str, str, bool, bool]] = []
+        # tag, path, furniture by its tag, numbers of the elements named as furniture and of the articles around
+        self.open: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []
+        self.found: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []
+        self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}  # each one's tag, and the named elements around
+        self.answers: set[int] = set()  # numbers of the elements named as readers' comments
+        self.elements = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
+        spared = self._around_article() if any(named for _, named in self.articles.values()) else frozenset()
+        self.blocks = [(path, text, furniture or not spared.issuperset(named), bool(articles))
+                       for path, text, furniture, named, articles in self.found]
+
+    def _around_article(self) -> frozenset[int]:
+        """The named elements that hold the page's article: the longest, if longer than all that would stay without it.
+
+        Readers' comments are it only on a page that has nothing else.
+        """
+        sizes = dict.fromkeys(self.articles, 0)
+        stay = {True: 0, False: 0}
+        for _, text, furniture, named, articles in self.found:
+            if not furniture:
+                for a in articles:
+                    sizes[a] += len(text) if set(named) <= set(self.articles[a][1]) else 0
+                stay[bool(articles)] += 0 if named else len(text)
+        stays, spared = stay[True] or stay[False], frozenset()
+        for tag in ("article", "main"):
+            longest = max((a for a, (t, named) in self.articles.items()
+                           if t == tag and not (stays and self.answers.intersection(named))), key=sizes.get, default=None)
+            if longest is not None and sizes[longest] > stays:
+                spared |= frozenset(self.articles[longest][1])
+        return spared
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            block = next((e for e in reversed(self.open) if e[0] not in INLINE), ("", "", False, False))
-            self.blocks.append((block[1], text, self.open[-1][2] if self.open else False, block[3]))
+            outside = ("", "", False, (), ())
+            block = next((e for e in reversed(self.open) if e[0] not in INLINE), outside)
+            inner = self.open[-1] if self.open else outside
+            self.found.append((block[1], text, inner[2], inner[3], block[4]))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE or tag == "br":
@@ -81,18 +122,26 @@ class PageBlocks(HTMLParser):
                 break
             if self.open[k][0] in SHIELDS:
                 break
-        _, path, furniture, article = self.open[-1] if self.open else ("", "", False, False)
+        _, path, furniture, named, articles = self.open[-1] if self.open else ("", "", False, (), ())
         names = {k: (v or "") for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        words = set(re.split(r"[\W_]+", " ".join(names.values()).lower()))
-        furniture = furniture or tag in FURNITURE or "hidden" in names or (
-            tag not in ("html", "body") and bool(words & FURNITURE_WORDS)) or (tag == "header" and not article)
-        if furniture and self.text and tag in INLINE:
+        furniture = furniture or tag in FURNITURE or "hidden" in names or (tag == "header" and not articles)
+        self.elements += 1
+        if tag in ("article", "main"):
+            self.articles[self.elements] = (tag, named)
+            articles += (self.elements,)
+        elif tag not in ("html", "body"):
+            own = " ".join(names.values()).lower().replace("_", "-").split()
+            if not FURNITURE_NAMES.isdisjoint(own):
+                named += (self.elements,)
+            if not ANSWER_NAMES.isdisjoint(own):
+                self.answers.add(self.elements)
+        if (furniture or named) and self.text and tag in INLINE:
             self._end_block()
         style = ".".join([tag, *sorted(names.get("class", "").split())])
-        self.open.append((tag, f"{path}/{style}", furniture, article or tag in ("article", "main")))
+        self.open.append((tag, f"{path}/{style}", furniture, named, articles))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE or (self.open and self.open[-1][2]):
+        if tag not in INLINE or (self.open and (self.open[-1][2] or self.open[-1][3])):
             self._end_block()
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] == tag:

@@ -98,6 +98,18 @@ def test_main_text(spark):
     assert got == ["", "", "A &amp; B\n\none two three\n\nfour"]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<article class='post category-social'><p>Story</article>", "Story"),
+    ("<div class='content no-sidebar'><article>Story</article></div>", "Story"),
+    ("<div class='widget'><main class='social'><div id='related'><article>Story</article></div></main></div>", "Story"),
+    ("<article class='promo'>Story</article><div class='comments'><article>Me too</article></div>", "Story"),
+    ("<div>Story</div><div class='comments'><article>Me too</article></div>", "Story"),
+    ("<div>Story</div><div class='cookie_banner'>We bake</div><p>and <span class='ad'>buy</span> end", "Story\n\nand\n\nend"),
+])
+def test_names_never_cut_the_article(page, text):
+    assert pages.main_text(page) == text
+
+
 def test_site_furniture_is_learned(spark):
     rows = [(i, f"http://site/{i}", f"<div class='x'>Call us today</div><div class='y'>Text number {i}</div>")
             for i in range(10)]
