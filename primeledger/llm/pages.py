@@ -4,7 +4,8 @@ The pages of a host are merged into one style tree: its nodes are the paths of
 elements, each with the ways it is built and the texts it holds over the site's
 pages. A branch that looks and reads the same on nearly every page has an entropy
 near 0; such unimportant branches are cut from each page. Elements that say what they
-are, such as menus, adverts or comments, are cut on any site.
+are, such as menus, adverts or comments, are cut on any site. What a page marks as its
+article is never cut for being alike on other pages.
 """
 
 from __future__ import annotations
@@ -154,25 +155,31 @@ class PageBlocks(HTMLParser):
         self.text.append(data)
 
 
+def _main_blocks(blocks: list[tuple[str, str, bool, bool]]) -> list[tuple[str, str, bool, bool]]:
+    """The article's blocks, or all where there is none, without furniture."""
+    blocks = [b for b in blocks if not b[2]]
+    return [b for b in blocks if b[3]] or blocks
+
+
 def main_text(html: str | None, cut: set[str] = frozenset()) -> str:
-    """The page's main blocks, apart from those on a cut branch: the article's, or all where there is none."""
-    blocks = [b for b in PageBlocks(html or "").blocks if not b[2]]
-    if any(b[3] for b in blocks):
-        blocks = [b for b in blocks if b[3]]
+    """The page's main blocks: the article's, or where there is none, all that are not on a cut branch."""
+    blocks = _main_blocks(PageBlocks(html or "").blocks)
     if cut:
-        blocks = [b for b in blocks if not any(b[0] == c or b[0].startswith(c + "/") for c in cut)]
+        blocks = [b for b in blocks if b[3] or not any(b[0] == c or b[0].startswith(c + "/") for c in cut)]
     return "\n\n".join(b[1] for b in blocks)
 
 
-def _branches(html: str) -> dict[str, tuple[int, int]]:
-    """Hashes of the build and of the texts of every branch of a page."""
+def _branches(html: str) -> tuple[int, dict[str, tuple[int, int]]]:
+    """A hash of the page's main text, and those of the build and of the texts of every branch outside its article."""
     build, texts = defaultdict(list), defaultdict(list)
-    for path, text, furniture, _ in PageBlocks(html).blocks:
+    blocks = PageBlocks(html).blocks
+    for path, text, furniture, article in blocks:
+        holder = re.search(r"/(article|main)(?=[./]|$)", path) if article else None
         for m in () if furniture else re.finditer(r"(?=/)|$", path):
-            if branch := path[:m.start()]:
-                build[branch].append(path)
-                texts[branch].append(text)
-    return {b: (_hash(build[b]), _hash(texts[b])) for b in build}
+            if 0 < m.start() <= (holder.start() if holder else len(path)):
+                build[path[:m.start()]].append(path)
+                texts[path[:m.start()]].append(text)
+    return _hash([b[1] for b in _main_blocks(blocks)]), {b: (_hash(build[b]), _hash(texts[b])) for b in build}
 
 
 def _hash(parts: list[str]) -> int:
@@ -185,19 +192,20 @@ def _hash(parts: list[str]) -> int:
 def unimportant_branches(pages: DataFrame) -> DataFrame:
     """(host, branches): the branches that are built alike and read alike on nearly all pages of the host.
 
-    Copies of a page count once. ``pages`` has host and html.
+    Pages with the same main text count once, whatever stands around it. ``pages`` has host and html.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "html"):
-            rows = [(h, _hash([html]), branch, *hashes) for h, html in zip(
-                batch["host"].to_pylist(), batch["html"].to_pylist()) for branch, hashes in _branches(html).items()]
+            rows = [(h, page, branch, *hashes) for h, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist())
+                    for page, branches in [_branches(html)] for branch, hashes in branches.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate(
                     (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
                 names=["host", "page", "branch", "build", "texts"])
 
     nodes = pages.where("html is not null").select("host", "html").mapInArrow(
-        run, "host string, page long, branch string, build long, texts long").distinct()
+        run, "host string, page long, branch string, build long, texts long").groupBy("host", "page", "branch").agg(
+        F.min(F.struct("build", "texts")).alias("one")).select("host", "page", "branch", "one.build", "one.texts")
 
     def entropy(column: str) -> DataFrame:
         """Of the branch's variants, in the base of its number of pages."""

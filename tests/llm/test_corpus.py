@@ -117,6 +117,17 @@ def test_site_furniture_is_learned(spark):
     assert {r["text"] for r in got} == {f"Text number {i}" for i in range(10)}
 
 
+def test_articles_that_fill_a_site_stay(spark):
+    def page(i, story, tag):
+        return i, f"http://{tag}/{i}", (f"<div class='ad'>Advert {i}</div><{tag} class='story'><h2>Our story</h2><p>{story}"
+                                        f"</{tag}><script>track({i})</script>")
+
+    rows = [page(i, "The same on most pages" if i else "Another one", tag) for tag in ("article", "div") for i in range(200)]
+    got = pages.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in got if r["page_id"]} == {"Our story\n\nThe same on most pages"}
+    assert {r["text"] for r in got if not r["page_id"]} == {"Our story\n\nAnother one"}
+
+
 def test_benchmark_passages_with_edits(spark):
     item = " ".join(mixed_words(40, 99))
     edited = item.replace("hill", "hull", 1).replace("road", "rod", 1)
