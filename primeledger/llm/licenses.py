@@ -3,29 +3,82 @@
 Overlapping windows of five words slide over each text. The minhashes of a window's
 three-word shingles retrieve the notices that have a window with an equal one. A
 notice with five words in a row unchanged is always retrieved, and edited ones
-likely are. A notice then counts when the text contains enough of its shingles.
+likely are. A notice then counts when the text contains enough of its shingles, and
+all those that tell it from a similar notice of another license, such as its version.
+Notices of three or four words count when all their shingles are there.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primeledger.llm.quality import bind
 
+
+def _gnu(name: str, short: str, version: str, title: str) -> tuple[str, ...]:
+    """The usual notices of one version of a GNU license."""
+    license = f"GNU {name} Public License"
+    published = f"under the terms of the {license} as published by the Free Software Foundation"
+    major = version.removesuffix(".0")
+    return (f"licensed under the {license}, version {major}", f"released under the {license}, version {major}",
+            f"under the terms of the {license}, version {major}", f"under the terms of the {license} v{major}",
+            f"licensed under the {license} v{major}", f"{published}, either version {major}",
+            f"{published}, version {major}", f"{license} {title}", f"licensed under the {short}v{major}",
+            f"licensed under {short}-{version}", f"SPDX-License-Identifier: {short}-{version}")
+
+
+def _creative(code: str, name: str) -> tuple[str, ...]:
+    """The usual notices of a Creative Commons license, version 4.0."""
+    return (f"Licensed under CC {code} 4.0", f"licensed under a Creative Commons {name} 4.0 International License",
+            f"licensed under the Creative Commons {name} 4.0 International License",
+            f"Creative Commons {name} 4.0 International Public License", f"SPDX-License-Identifier: CC-{code}-4.0",
+            f"creativecommons.org/licenses/{code}/4.0")
+
+
+def _named(name: str, *codes: str) -> tuple[str, ...]:
+    """The usual sentences that name a license."""
+    return (*(f"{verb} under the {name} License" for verb in ("Released", "Licensed", "Distributed", "Available")),
+            *(f"SPDX-License-Identifier: {code}" for code in codes))
+
+
 # License identifiers with their usual notices.
 NOTICES = {
-    "Apache-2.0": ("Licensed under the Apache License, Version 2.0",),
-    "BSD-3-Clause": ("Released under the BSD 3-Clause License",
+    "AGPL-3.0": _gnu("Affero General", "AGPL", "3.0", "Version 3, 19 November 2007"),
+    "All-Rights-Reserved": ("All rights reserved",),
+    "Apache-2.0": ("Licensed under the Apache License, Version 2.0", "Apache License Version 2.0, January 2004",
+                   "Released under the Apache License, Version 2.0", *_named("Apache 2.0", "Apache-2.0")),
+    "BSD-2-Clause": (*_named("BSD 2-Clause", "BSD-2-Clause"), *_named("Simplified BSD"),
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0",),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0",),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0",),
-    "GPL-3.0": ("licensed under the GNU General Public License, version 3",),
-    "MIT": ("Released under the MIT License", "Licensed under the MIT License",
+    "BSD-3-Clause": (*_named("BSD 3-Clause", "BSD-3-Clause"), *_named("New BSD"),
+                     "nor the names of its contributors may be used to endorse or promote products derived from this "
+                     "software without specific prior written permission"),
+    "CC-BY-4.0": _creative("BY", "Attribution"),
+    "CC-BY-NC-4.0": _creative("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _creative("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _creative("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _creative("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _creative("BY-SA", "Attribution-ShareAlike"),
+    "CC0-1.0": ("CC0 1.0 Universal", "Licensed under CC0 1.0", "Released under CC0 1.0", "SPDX-License-Identifier: CC0-1.0",
+                "creativecommons.org/publicdomain/zero/1.0"),
+    "EPL-2.0": ("under the terms of the Eclipse Public License 2.0", "under the terms of the Eclipse Public License v. 2.0",
+                "SPDX-License-Identifier: EPL-2.0"),
+    "GPL-2.0": _gnu("General", "GPL", "2.0", "Version 2, June 1991"),
+    "GPL-3.0": _gnu("General", "GPL", "3.0", "Version 3, 29 June 2007"),
+    "ISC": (*_named("ISC", "ISC"), "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice"),
+    "LGPL-2.1": _gnu("Lesser General", "LGPL", "2.1", "Version 2.1, February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "LGPL", "3.0", "Version 3, 29 June 2007"),
+    "MIT": (*_named("MIT", "MIT"),
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0",),
+    "MPL-2.0": ("subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla Public License Version 2.0",
+                "SPDX-License-Identifier: MPL-2.0"),
+    "Unlicense": ("This is free and unencumbered software released into the public domain", *_named("Unlicense", "Unlicense")),
 }
+#: Licenses whose whole text is part of another's, which is then the one that counts.
+PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
 BANDS = 2
 #: Share of a notice's shingles that a text must contain.
 CONTAINED = 0.8
@@ -52,40 +105,51 @@ def _windows(shingles: Column, band: int) -> Column:
         lambda a, b: F.when(b.isNotNull(), F.least(a, b))))
 
 
+def _known(docs: DataFrame, notices: dict[str, tuple[str, ...]]) -> list[dict]:
+    """The notices' own hashes, computed once by the same expressions as the texts'."""
+    text = F.col("notice.text")
+    pairs = [F.struct(F.lit(name).alias("license"), F.lit(t).alias("text")) for name, texts in notices.items() for t in texts]
+    known = [r.asDict() for r in docs.sparkSession.range(1).select(F.explode(F.array(*pairs)).alias("notice")).select(
+        "notice.license", F.array_distinct(F.array_compact(_shingles(text))).alias("shingles"),
+        *[F.array_compact(_windows(_shingles(text), b)).alias(f"band{b}") for b in range(BANDS)]).collect()]
+    for one in known:
+        own = set(one["shingles"])
+        if not own:
+            raise ValueError(f"a notice of {one['license']} has fewer than three words")
+        others = [set(o["shingles"]) for o in known if o["license"] != one["license"]]
+        one["telling"] = sorted(set().union(*(own - o for o in others if len(own & o) >= CONTAINED * len(own))))
+    return known
+
+
 def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES) -> DataFrame:
     """(doc_id, license) of every known license whose notice stands in the document's whole text.
 
     Repeated rows give repeated results; null and empty texts carry none. Notices need
-    at least five words.
+    at least three words.
     """
-    # the notices' own hashes, computed once by the same expressions
-    known = {name: [tuple(r) for r in docs.sparkSession.range(1).select(
-        F.explode(F.array(*map(F.lit, texts))).alias("text")).select(
-        F.array_compact(_shingles(F.col("text"))).alias("shingles"),
-        *[F.array_compact(_windows(_shingles(F.col("text")), b)).alias(f"band{b}") for b in range(BANDS)]).collect()]
-        for name, texts in notices.items()}
+    known = _known(docs, notices)
+    bands = [f"band{b}" for b in range(BANDS)]
 
-    def longs(values: list[int]) -> Column:
-        return F.array(*[F.lit(v).cast("long") for v in values])
+    def among(items: Column, kind: str) -> Column:
+        """Those of the items that any notice has."""
+        wanted = sorted({k for one in known for k in one[kind]})
+        return F.array_intersect(items, F.from_json(F.lit(json.dumps(wanted)), "array<long>"))
 
     hashed = docs.select("doc_id", _shingles(F.col("text")).alias("shingles"))
-    keys = [sorted({k for texts in known.values() for t in texts for k in t[1 + b]}) for b in range(BANDS)]
-    found = hashed.select("doc_id", "shingles", *[
-        F.array_intersect(_windows(F.col("shingles"), b), longs(keys[b])).alias(f"band{b}") for b in range(BANDS)])
-
-    def carries(text: tuple) -> Column:
-        near = F.lit(False)
-        for b in range(BANDS):
-            near = near | F.arrays_overlap(f"band{b}", longs(text[1 + b]))
-        shared = F.size(F.array_intersect("shingles", longs(text[0])))
-        return near & (shared >= CONTAINED * len(set(text[0])))
-
-    names = []
-    for name, texts in known.items():
-        match = F.lit(False)
-        for t in texts:
-            match = match | carries(t)
-        names.append(F.when(match, F.lit(name)))
+    found = hashed.select("doc_id", among(F.col("shingles"), "shingles").alias("shingles"), *[
+        among(_windows(F.col("shingles"), b), band).alias(band) for b, band in enumerate(bands)])
+    fields = ", ".join(f"{k} array<long>" for k in ("shingles", *bands, "telling"))
+    table = F.from_json(F.lit(json.dumps(known)), f"array<struct<license string, {fields}>>")
+
+    def carried(one: Column) -> Column:
+        near = F.size(one["shingles"]) < 3
+        for band in bands:
+            near = near | F.arrays_overlap(F.col(band), one[band])
+        return (near & (F.size(F.array_intersect("shingles", one["shingles"])) >= CONTAINED * F.size(one["shingles"]))
+                & (F.size(F.array_except(one["telling"], F.col("shingles"))) == 0))
+
+    names = F.when(F.size("shingles") > 0, F.array_distinct(F.transform(F.filter(table, carried), lambda one: one["license"])))
+    for part, whole in PART_OF.items():
+        names = bind(names, lambda n: F.when(F.array_contains(n, whole), F.array_remove(n, part)).otherwise(n))
     # an outer explode, as Spark would compute the whole array a second time to filter before a plain one
-    return (found.select("doc_id", F.explode_outer(F.array_compact(F.array(*names))).alias("license"))
-            .where("license is not null"))
+    return found.select("doc_id", F.explode_outer(names).alias("license")).where("license is not null")

@@ -155,6 +155,25 @@ def test_license_notices(spark):
     assert got == {(0, "CC-BY-NC-4.0"), (1, "MIT")}
 
 
+def test_usual_license_headers(spark):
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by\n"
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    bsd = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+    third = (" Neither the name of the owner nor the names of its contributors may be used to endorse or promote products "
+             "derived from this software without specific prior written permission.")
+    texts = {"(c) 2020 A. Body. All rights reserved.": "All-Rights-Reserved", gnu.format("General", 3): "GPL-3.0",
+             gnu.format("General", 2): "GPL-2.0", gnu.format("Lesser General", "2.1"): "LGPL-2.1",
+             gnu.format("Affero General", 3): "AGPL-3.0", bsd: "BSD-2-Clause", bsd + third: "BSD-3-Clause",
+             "// SPDX-License-Identifier: ISC": "ISC", "To the public domain: CC0 1.0 Universal": "CC0-1.0",
+             "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+             "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0",
+             "All the rights are reserved": None}
+    got = sorted(tuple(r) for r in licenses.scan_licenses(documents(spark, list(texts))).collect())
+    assert got == [(i, name) for i, name in enumerate(texts.values()) if name]
+    short = licenses.scan_licenses(documents(spark, list(texts)), {"Reserved": ("All rights reserved",)})
+    assert [tuple(r) for r in short.collect()] == [(0, "Reserved")]
+
+
 def test_identifiers_and_redaction(spark):
     # made-up numbers and addresses
     text = "write a.b@mail.example.com or +1 (555) 010-9999, card 4242 4242 4242 4242, host 10.0.0.1 not 10.0.0.300"
