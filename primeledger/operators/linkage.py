@@ -181,7 +181,7 @@ ESTIMATE_SCHEMA = T.StructType([
     T.StructField("comparison", T.StringType()), T.StructField("level", T.StringType()),
     T.StructField("m_probability", T.DoubleType()), T.StructField("u_probability", T.DoubleType()),
     T.StructField("pairs", T.LongType()), T.StructField("iterations", T.IntegerType()),
-    T.StructField("prior", T.DoubleType()),
+    T.StructField("prior", T.DoubleType()), T.StructField("converged", T.BooleanType()),
 ])
 
 
@@ -199,7 +199,7 @@ def level_counts(pairs: DataFrame, frequencies: DataFrame, settings: LinkageSett
 
 def estimate_link_parameters(pairs: DataFrame, frequencies: DataFrame,
                              settings: LinkageSettings = LinkageSettings(),
-                             max_iterations: int = 200, tolerance: float = 1e-10) -> DataFrame:
+                             max_iterations: int | None = None, tolerance: float = 1e-10) -> DataFrame:
     """Learn the year levels' m and u probabilities and the prior from unlabeled pairs.
 
     Expectation maximisation on the name-adjusted model: each pair's prior odds
@@ -207,6 +207,10 @@ def estimate_link_parameters(pairs: DataFrame, frequencies: DataFrame,
     ratio updates them, and the posterior weights re-estimate m, u and the
     prior. The E and M steps run on the aggregated level counts, which are
     bounded by the number of levels times the distinct name multiplicities.
+
+    The fit runs until a step changes the parameters by less than ``tolerance``, or
+    for ``max_iterations`` where given. ``converged`` is false if it was stopped
+    before, or if a parameter ended at its bound, so that the pairs don't determine it.
     """
     spark = pairs.sparkSession
     counts = [(r["level"], r["tf"], r["n"]) for r in level_counts(pairs, frequencies, settings).collect()]
@@ -214,8 +218,9 @@ def estimate_link_parameters(pairs: DataFrame, frequencies: DataFrame,
     m = {name: mm for name, _, mm, _ in settings.year_levels}
     u = {name: uu for name, _, _, uu in settings.year_levels}
     prior = settings.prior
-    iterations = 0
-    for iterations in range(1, max_iterations + 1):
+    iterations, converged = 0, False
+    while not converged and (max_iterations is None or iterations < max_iterations):
+        iterations += 1
         wm = {lv: 0.0 for lv in levels}
         wu = {lv: 0.0 for lv in levels}
         for lv, tf, n in counts:
@@ -233,11 +238,12 @@ def estimate_link_parameters(pairs: DataFrame, frequencies: DataFrame,
         new_prior = min(max(sm / (sm + su), 1e-9), 1 - 1e-9)
         delta = max(abs(new_m[lv] - m[lv]) + abs(new_u[lv] - u[lv]) for lv in levels) + abs(new_prior - prior)
         m, u, prior = new_m, new_u, new_prior
-        if delta < tolerance:
-            break
+        converged = delta < tolerance
+    bounded = not 1e-9 < prior < 1 - 1e-9 or min(*m.values(), *u.values()) <= 1e-12
     per_level = {lv: 0 for lv in levels}
     for lv, _, n in counts:
         if lv in per_level:
             per_level[lv] += n
-    rows = [("year", lv, float(m[lv]), float(u[lv]), int(per_level[lv]), iterations, float(prior)) for lv in levels]
+    rows = [("year", lv, float(m[lv]), float(u[lv]), int(per_level[lv]), iterations, float(prior),
+             converged and not bounded) for lv in levels]
     return spark.createDataFrame(rows, ESTIMATE_SCHEMA)

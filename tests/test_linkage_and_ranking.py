@@ -14,6 +14,7 @@ from primeledger.operators import graph as G
 from primeledger.operators import linkage as K
 from primeledger.operators import mixes as M
 from primeledger.operators import ranking as T
+from primeledger.settings import LinkageSettings
 
 
 def _records(spark, per_key_counts, total=1378):
@@ -271,6 +272,21 @@ def test_estimated_link_parameters_are_distributions(spark):
     assert sum(r["pairs"] for r in out) == K.candidate_pairs(records).count()
 
 
+def test_link_parameters_are_fitted_to_the_end(spark):
+    def fit(counts, **options):
+        """Of pairs by (year gap, share of records with the name)."""
+        rows = [(2000 + gap, 2000, str(tf)) for (gap, tf), n in counts.items() for _ in range(n)]
+        pairs = spark.createDataFrame(rows, "year_modern int, year_old int, name_key string")
+        names = spark.createDataFrame([(str(tf), tf) for tf in {tf for _, tf in counts}], "name_key string, tf double")
+        return K.estimate_link_parameters(pairs, names, LinkageSettings(name_m=0.095), **options).first()
+
+    slow = {(1, 0.05): 35, (3, 0.05): 44, (30, 0.05): 31, (1, 0.2): 31, (3, 0.2): 21, (30, 0.2): 36}
+    whole, stopped = fit(slow), fit(slow, max_iterations=200)
+    assert whole["converged"] and whole["iterations"] > 200
+    assert not stopped["converged"] and stopped["iterations"] == 200
+    assert not fit({(1, 1e-9): 30, (3, 1e-9): 10, (30, 1e-9): 10})["converged"]  # every pair matches
+
+
 def test_confidence_band_bounds_and_review_order(spark):
     crosswalk = spark.createDataFrame([("a", 1, 0.95), ("b", 2, 0.9499), ("c", 3, 0.80), ("d", 4, 0.7999),
                                        ("e", 5, 0.42), ("f", 6, 0.42)],
