@@ -5,6 +5,7 @@ modules are independent of the rest of the library, which does not use them:
 
 - ``quality``: length, symbol, stop-word and line rules in one projection.
 - ``similarity``: near-duplicate join on word n-grams.
+- ``copies``: exact copies, found by length, beginning and full hash.
 - ``repeats``: passages repeated across documents, removed to the byte.
 - ``leaks``: benchmark passages found in documents.
 - ``licenses``: license notices in documents.
@@ -12,5 +13,7 @@ modules are independent of the rest of the library, which does not use them:
 - ``merges`` and ``token_counts``: byte-pair encoding, decoding and counting.
 - ``urls``: allow and block lists of hosts and path prefixes.
 - ``pages``: the main text of web pages, without what their site repeats.
+- ``conversations``: cheapest repair of faulty conversations.
+- ``negatives``: hard negatives for training embeddings.
 - ``corpus``: each operator applied to a folder of corpus tables.
 """

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from primeledger.llm import identifiers, leaks, licenses, merges, pages, quality, repeats, similarity, token_counts, urls
+from primeledger.llm import (copies, identifiers, leaks, licenses, merges, pages, quality, repeats, similarity,
+                             token_counts, urls)
 
 #: Hosts with path prefixes, and what becomes of their pages.
 URL_RULES = (
@@ -45,6 +46,12 @@ def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The copy that stays for every document, with a digest of its text without white space."""
+    return copies.exact_copies(table(spark, folder, "documents"),
+                               {"text_sha256": F.sha2(copies.normalised(F.col("text")), 256)})
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document and license of which the document carries a notice."""
     return licenses.scan_licenses(table(spark, folder, "documents"))
