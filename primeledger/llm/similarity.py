@@ -27,6 +27,8 @@ THRESHOLD = 0.8
 #: Share of the pairs at the threshold that the bands must bring together.
 RECALL = 0.9999
 HASHES = 128
+#: Characters that are hashed at a time; each takes about 40 bytes then.
+AT_ONCE = 500_000
 #: Classes of a cluster that one task compares with as many others.
 BLOCK = 1000
 
@@ -39,7 +41,20 @@ def choose_bands(threshold: float = THRESHOLD, recall: float = RECALL, hashes: i
 
 
 def gram_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
-    """Each text's sorted, distinct hashes of runs of ``words`` words; shorter texts have one run of all."""
+    """Each text's sorted, distinct hashes of runs of ``words`` words; shorter texts have one run of all.
+
+    About ``AT_ONCE`` characters are hashed at a time, which bounds the memory for all but a longer text.
+    """
+    out, start, held = [], 0, 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > AT_ONCE:
+            out += _gram_sets(texts[start:i], words)
+            start, held = i, 0
+        held += len(text)
+    return out + _gram_sets(texts[start:], words)
+
+
+def _gram_sets(texts: list[str], words: int) -> list[np.ndarray]:
     codes, ends = folded(texts)
     inside = codes > 0
     edge = np.zeros(codes.size + 1, bool)
@@ -100,7 +115,7 @@ def signatures(docs: DataFrame) -> DataFrame:
     bands, rows = choose_bands()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", 2_000_000):
             sets = gram_sets([t or "" for t in batch["text"].to_pylist()])
             keys = [set_key(s) for s in sets]
             some = [s for s in sets if s.size]

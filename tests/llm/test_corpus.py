@@ -233,3 +233,10 @@ def test_empty_tables(spark):
                    leaks.drop_leaks(docs, benchmark), identifiers.redact(docs), merges.decode(merges.encode(docs)),
                    token_counts.count_tokens(docs), repeats.remove_repeats(docs)):
         assert result.count() == 0
+
+
+def test_gram_sets_do_not_depend_on_how_texts_are_grouped(monkeypatch):
+    texts = [" ".join(mixed_words(n, n)) for n in (0, 3, 5, 40, 400, 7)] + ["", "one"]
+    whole = similarity.gram_sets(texts)
+    monkeypatch.setattr(similarity, "AT_ONCE", 50)
+    assert [s.tolist() for s in similarity.gram_sets(texts)] == [s.tolist() for s in whole]
