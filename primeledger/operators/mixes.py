@@ -7,42 +7,27 @@ split on '&' and at their first '=', names and values are percent-decoded with
 weight; a number is clamped to 0..100. All of it runs inside each row with
 higher-order array functions, so parsing needs no shuffle.
 
-Ranking every career under every distinct mix would score mixes x careers
-rows. Instead, for each mix:
-
-1. A lower bound ``L`` on its k-th best composite comes from a seed set of
-   careers that is bounded by ``5 * k`` rows (the top k by each score and by
-   the default composite), held in one scalar-subquery array.
-2. A composite is a weighted mean, so it never exceeds the largest score among
-   the components with a positive weight. Only careers whose largest such
-   score reaches ``L`` can enter the top k.
-3. That test is a range condition on one number per (career, weight pattern).
-   Scores are bucketed and each mix is expanded over the buckets at or above
-   its bound, so candidates come from an equi-join on (pattern, bucket).
-4. Candidates are scored exactly and each mix keeps its top k with a per-mix
-   ``row_number`` that Spark limits before the shuffle.
-
-The result equals ranking every career under every mix.
+Ranking every career under every distinct mix would score mixes x careers rows. Instead,
+:mod:`primeledger.operators.weight_cells` finds the few careers that can be in a mix's top
+ranks. The average over all mixes needs no pairs of a mix and a career either: see
+:func:`crowd_scores`.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from primeledger.functions.numbers import js_number, url_component
-from primeledger.operators.ranking import SCORES, composite, rank_order
-from primeledger.settings import DEFAULT_WEIGHTS
+from primeledger.operators.ranking import SCORES, global_rank, rank_order
+from primeledger.operators.weight_cells import contenders
 
 # Share-link parameter names, in score order, with the default weight of each.
 MIX_PARAMS = (("peak", "w_peak", 35.0), ("win", "w_win", 30.0), ("era", "w_era", 20.0), ("long", "w_long", 15.0))
 WEIGHT_COLS = tuple(c for _, c, _ in MIX_PARAMS)
 
-# Score buckets per unit of z used to find candidates.
-BUCKETS_PER_UNIT = 4.0
-
 
 def _pairs(query: Column) -> Column:
     """Array of (name, value) of a query string, in order; no '=' means an empty value."""
@@ -112,79 +97,48 @@ def distinct_mixes(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy(*WEIGHT_COLS).agg(F.count(F.lit(1)).alias("mixes"))
 
 
-def _patterns() -> list[tuple[int, ...]]:
-    """Every non-empty set of score positions (the positively weighted components of a mix)."""
-    out = []
-    for r in range(1, len(SCORES) + 1):
-        out.extend(combinations(range(len(SCORES)), r))
-    return out
-
-
-def _pattern_code(positions) -> int:
-    return sum(1 << i for i in positions)
-
-
-def _seed_careers(scored: DataFrame, k: int) -> DataFrame:
-    """At most ``5 * k`` careers: the top k by each score and by the default composite."""
-    parts = [scored.where(F.col(s).isNotNull()).orderBy(F.desc(s), "player_id").limit(k) for s in SCORES]
-    parts.append(scored.withColumn("_d", composite(DEFAULT_WEIGHTS)).where(F.col("_d").isNotNull())
-                 .orderBy(F.desc("_d"), "player_id").limit(k).drop("_d"))
-    seeds = parts[0]
-    for p in parts[1:]:
-        seeds = seeds.unionByName(p)
-    return seeds.distinct()
-
-
 def leaderboard_by_mix(profiles: DataFrame, mixes: DataFrame, k: int = 100) -> DataFrame:
     """Each distinct mix's top ``k`` careers with their composite and the number of mixes sharing it."""
-    careers = profiles.select("player_id", *SCORES)
-    weights = [F.col(c) for c in WEIGHT_COLS]
-    code = sum(F.when(w > F.lit(0.0), F.lit(1 << i)).otherwise(F.lit(0)) for i, w in enumerate(weights))
-    dm = mixes.withColumn("_pattern", code).where(F.col("_pattern") > 0)
-
-    # 1. lower bound of each mix's k-th best composite, from the bounded seed array
-    seeds = _seed_careers(careers, k)
-    seed_array = seeds.select(F.collect_list(F.struct(*SCORES)).alias("s")).scalar()
-
-    def seed_composite(s: Column) -> Column:
-        num, den = None, None
-        for i, name in enumerate(SCORES):
-            use = s[name].isNotNull() & (weights[i] > F.lit(0.0))
-            t = F.when(use, s[name] * weights[i]).otherwise(F.lit(0.0))
-            d = F.when(use, weights[i]).otherwise(F.lit(0.0))
-            num = t if num is None else num + t
-            den = d if den is None else den + d
-        return F.when(den > F.lit(0.0), num / den)
-
-    dm = dm.withColumn("_seeds", seed_array)
-    seed_scores = F.filter(F.transform("_seeds", seed_composite), lambda x: x.isNotNull())
-    kth = F.try_element_at(F.sort_array(seed_scores, asc=False), F.lit(k))
-    dm = dm.withColumn("_bound", F.when(F.size(seed_scores) >= k, kth)).drop("_seeds")
-
-    # 2-3. candidates: best positively weighted score reaches the bound
-    per_pattern = []
-    for pos in _patterns():
-        cols = [F.col(SCORES[i]) for i in pos]
-        best = cols[0] if len(cols) == 1 else F.greatest(*cols)
-        per_pattern.append(F.struct(F.lit(_pattern_code(pos)).alias("p"), best.alias("m")))
-    exploded = (careers.select("player_id", *SCORES, F.explode(F.array(*per_pattern)).alias("e"))
-                .where(F.col("e.m").isNotNull())
-                .select("player_id", *SCORES, F.col("e.p").alias("_pattern"),
-                        F.floor(F.col("e.m") * F.lit(BUCKETS_PER_UNIT)).cast("long").alias("_bucket")))
-    span = exploded.select(F.struct(F.min("_bucket").alias("lo"), F.max("_bucket").alias("hi"))).scalar()
-    dm = dm.withColumn("_span", span)
-    lo, hi = F.col("_span.lo"), F.col("_span.hi")
-    start = F.coalesce(F.floor((F.col("_bound") - F.lit(1e-9)) * F.lit(BUCKETS_PER_UNIT)).cast("long"), lo)
-    first = F.greatest(start, lo)
-    buckets = F.when(first <= hi, F.sequence(first, hi))
-    mix_buckets = dm.select(*WEIGHT_COLS, "mixes", "_pattern", "_bound", F.explode(buckets).alias("_bucket"))
-
-    # 4. exact composites of the candidates, filtered to the bound in the join's own stage,
-    #    then the per-mix top k
-    scored = (mix_buckets.join(exploded, on=["_pattern", "_bucket"], how="inner")
-              .withColumn("composite", composite(weights)))
-    scored = scored.where(F.col("composite").isNotNull() &
-                          (F.col("_bound").isNull() | (F.col("composite") >= F.col("_bound") - F.lit(1e-9))))
-    w = Window.partitionBy(*WEIGHT_COLS).orderBy(*rank_order())
-    top = scored.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    scored = contenders(profiles, mixes, list(WEIGHT_COLS), k)
+    order = Window.partitionBy(*WEIGHT_COLS).orderBy(*rank_order())
+    top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return top.select(*WEIGHT_COLS, "mixes", "rank", "player_id", "composite")
+
+
+def _known(scores: Iterable[Column]) -> Column:
+    """A number for the set of scores that are not null."""
+    return sum((F.when(s.isNotNull(), F.lit(1 << i)).otherwise(F.lit(0)) for i, s in enumerate(scores)), F.lit(0))
+
+
+def crowd_scores(profiles: DataFrame, mixes: DataFrame) -> DataFrame:
+    """``profiles`` with ``crowd_score``: the mean composite over every shared mix that gives one.
+
+    A composite is the sum of a career's known scores, each times its weight's share of the
+    weights of known scores. So the mean composite is the sum of the scores times their
+    mean shares, and careers that miss the same scores have the same mean shares. One pass
+    over the mixes finds the mean shares for each of the 15 sets of known scores.
+    """
+    shares = []
+    for known in range(1, 1 << len(SCORES)):
+        used = [F.col(w) if known >> i & 1 else F.lit(0.0) for i, w in enumerate(WEIGHT_COLS)]
+        total = sum(used[1:], used[0])
+        means = [F.avg(F.when(total > 0, w / total)) for w in used]
+        shares.append(F.struct(F.lit(known).alias("_known"), *[m.alias(w) for m, w in zip(means, WEIGHT_COLS)]))
+    table = mixes.agg(F.array(*shares).alias("s")).select(F.inline("s"))
+    joined = profiles.withColumn("_known", _known(map(F.col, SCORES))).join(F.broadcast(table), "_known")
+    terms = [F.when(F.col(s).isNotNull(), F.col(s) * F.col(w)).otherwise(F.lit(0.0)) for s, w in zip(SCORES, WEIGHT_COLS)]
+    score = F.when(F.col(WEIGHT_COLS[0]).isNotNull(), sum(terms[1:], terms[0]))
+    return joined.withColumn("crowd_score", score).where("crowd_score is not null").select(*profiles.columns, "crowd_score")
+
+
+def crowd_ranking(profiles: DataFrame, mixes: DataFrame) -> DataFrame:
+    """All careers by their mean composite over the shared mixes, and how many mixes each one heads.
+
+    ``mixes`` has one row per shared mix, so equal mixes of several users all count.
+    """
+    heads = (leaderboard_by_mix(profiles, distinct_mixes(mixes), 1).groupBy("player_id")
+             .agg(F.sum("mixes").alias("firsts")))
+    order = [F.desc(F.round("crowd_score", 9)), F.desc_nulls_last(F.round("peak_z", 9)), F.asc("player_id")]
+    ranked = global_rank(crowd_scores(profiles, mixes).select("player_id", "player_name", "peak_z", "crowd_score"), order)
+    return (ranked.join(heads, "player_id", "left")
+            .select("rank", "player_id", "player_name", "crowd_score", F.coalesce("firsts", F.lit(0)).alias("firsts")))

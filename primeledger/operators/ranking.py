@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from primeledger.functions.text import search_match, span_text
 from primeledger.settings import DEFAULT_WEIGHTS, Weights
-from primeledger.sources.writers import ensure_checkpoint_dir
+from primeledger.sources.writers import keep
 
 SCORES = ("peak_z", "winning_z", "era_score", "longevity_z")
 
@@ -49,24 +49,39 @@ def leaderboard(profiles: DataFrame, weights=DEFAULT_WEIGHTS, term: str | None =
     return ranked.select("rank", "player_id", "player_name", "composite", *SCORES)
 
 
-def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
-    """Position 1..n of every row under a total ``order``, without moving all rows to one task.
+def _positions(df: DataFrame, order: list) -> DataFrame:
+    """``df`` with ``_at``, the position 1..n under a total ``order``, without moving all rows to one task.
 
     The rows are range-partitioned and sorted, then numbered by
     ``monotonically_increasing_id`` (partition index in the high bits, position
-    in the low bits). The sorted, numbered rows are checkpointed so the numbers
+    in the low bits). The sorted, numbered rows are written so the numbers
     are stable; each partition's offset comes from a count per partition, a
     table with one row per partition.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    numbered = keep(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     numbered = numbered.withColumn("_pid", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off"))
     out = numbered.join(F.broadcast(offsets), on="_pid", how="inner")
-    return out.withColumn(name, (F.col("_off") + F.col("_pos") + F.lit(1)).cast("int")).drop(
-        "_pid", "_pos", "_mid", "_off")
+    return out.withColumn("_at", F.col("_off") + F.col("_pos") + F.lit(1)).drop("_pid", "_pos", "_mid", "_off")
+
+
+def global_rank(df: DataFrame, order: list, name: str = "rank") -> DataFrame:
+    """Position 1..n of every row under a total ``order``."""
+    return _positions(df, order).withColumn(name, F.col("_at").cast("int")).drop("_at")
+
+
+def rank_within(df: DataFrame, by: str, order: list, name: str = "rank") -> DataFrame:
+    """Position of every row within its group, for few, large groups such as seasons.
+
+    All rows are numbered together, group after group, so no group has to fit in one
+    task. Each group's first number comes from a count per group.
+    """
+    placed = _positions(df, [F.asc(by), *order])
+    first = placed.groupBy(by).agg(F.min("_at").alias("_first"))
+    out = placed.join(F.broadcast(first), on=by, how="inner")
+    return out.withColumn(name, (F.col("_at") - F.col("_first") + F.lit(1)).cast("int")).drop("_at", "_first")
 
 
 def default_ranks(profiles: DataFrame, weights=DEFAULT_WEIGHTS) -> DataFrame:

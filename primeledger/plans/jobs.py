@@ -8,30 +8,39 @@ the description store) write under the run's output folder (see
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from primeledger.functions.names import name_key
 from primeledger.functions.seasons import is_old
+from primeledger.operators import audit as D
 from primeledger.operators import careers as C
 from primeledger.operators import frequencies as Q
 from primeledger.operators import graph as G
+from primeledger.operators import history as H
 from primeledger.operators import landing as L
 from primeledger.operators import linkage as K
 from primeledger.operators import mixes as M
+from primeledger.operators import neighbours as N
 from primeledger.operators import quality as R
 from primeledger.operators import ranking as T
 from primeledger.operators import scoring as S
+from primeledger.operators import season_match as Y
 from primeledger.operators import text as X
 from primeledger.plans.pipeline import Run
 from primeledger.plans.storage import LANDED_SCHEMAS, Storage
+from primeledger.settings import DEFAULT_WEIGHTS
 from primeledger.sources import exports as E
 from primeledger.sources.schemas import CAREER_PROFILE, DESCRIPTION_STORE, SEASON_SCORES
 from primeledger.sources.writers import replace_partitions, replace_table, write_csv, write_json_records
 
 log = logging.getLogger("primeledger")
 
+# The rebuild that changes are counted from, unless another time is given.
+LAST_REBUILD = datetime(2026, 3, 1, tzinfo=timezone.utc)
+
 # Landed tables stored by season, so an old-era backfill replaces only its seasons.
 SEASON_PARTITIONED = ("old_totals", "old_standings", "advanced")
 
@@ -77,8 +86,9 @@ def restore_old_era(spark: SparkSession, root: str, seasons: list[str] | None =
     Each season is recomputed from the logs by the landing rules and replaces
     only its own partition; other seasons keep their files. Every landing rule
     is keyed by season, so filtering the logs by season first (pushed down to
-    the scan) gives exactly the rows a full landing would keep for it. A rerun
-    after a stop rewrites the same partitions with the same rows.
+    the scan) gives exactly the rows a full landing would keep for it. A season
+    that has no valid rows any more is emptied. A rerun after a stop rewrites the
+    same partitions with the same rows.
     """
     run = Run(spark, root)
     store = Storage(spark, root)
@@ -93,7 +103,10 @@ def restore_old_era(spark: SparkSession, root: str, seasons: list[str] | None =
     }
     reports = []
     for name, df in targets.items():
-        replace_partitions(df.select(*LANDED_SCHEMAS[name].fieldNames()), store.landed(name), ["season"])
+        path = store.landed(name)
+        stored = store.read_landed(name).where(pick).select("season").distinct() if E._exists(spark, path) else None
+        replace_partitions(df.select(*LANDED_SCHEMAS[name].fieldNames()), path, "season",
+                           [r[0] for r in stored.collect()] if stored else [])
         written = store.read_landed(name).where(pick).groupBy("season").agg(
             F.count(F.lit(1)).alias("rows_written"))
         reports.append(written.select(F.lit(name).alias("table_name"), "season", "rows_written"))
@@ -250,6 +263,18 @@ def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return K.crosswalk_conflicts(Run(spark, root).crosswalk)
 
 
+def source_id_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each modern player's slug in the second source, by agreement over their seasons."""
+    run = Run(spark, root)
+    return Y.source_id_map(run.panel, Y.season_lines(run.inputs.advanced_stats))
+
+
+def verify_links(spark: SparkSession, root: str) -> DataFrame:
+    """Every crosswalk link with what the seasons after it say."""
+    run = Run(spark, root)
+    return Y.verify_links(run.crosswalk, run.modern_totals, Y.season_lines(run.inputs.advanced_stats))
+
+
 # --- careers -------------------------------------------------------------------
 
 def identity_map(spark: SparkSession, root: str) -> DataFrame:
@@ -339,7 +364,8 @@ def rebuild_all(spark: SparkSession, root: str) -> DataFrame:
     write_csv(run.crosswalk.orderBy(*K.crosswalk_order()), store.path("crosswalk_csv"))
     replace_table(run.mart.orderBy(F.desc_nulls_last("peak_z"), "player_id", "season"), store.path("mart"))
     write_json_records(run.profiles.orderBy(*C.profile_order()), store.path("exports", "careers_json"))
-    write_json_records(run.mart.where(F.col("peak_z").isNotNull()), store.path("exports", "season_scores_json"))
+    mart = spark.read.schema(SEASON_SCORES).parquet(store.path("mart"))
+    write_json_records(mart.where(F.col("peak_z").isNotNull()), store.path("exports", "season_scores_json"))
     write_json_records(X.latest_descriptions(_store_input(run)).select("player_id", "text"),
                        store.path("exports", "descriptions_json"))
     return E.read_records(spark, store.path("exports", "careers_json"), CAREER_PROFILE)
@@ -430,6 +456,28 @@ def leaderboard_by_mix(spark: SparkSession, root: str) -> DataFrame:
     return M.leaderboard_by_mix(run.profiles, M.distinct_mixes(M.parsed_mixes(run.inputs.shared_mixes)))
 
 
+def crowd_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """All careers by their average composite over every shared mix."""
+    run = Run(spark, root)
+    return M.crowd_ranking(run.profiles, M.parsed_mixes(run.inputs.shared_mixes))
+
+
+def similar_careers(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    """The careers most like each career, by its own scores."""
+    return N.similar_careers(Run(spark, root).profiles, k)
+
+
+def rank_history(spark: SparkSession, root: str, weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """The ranking of all careers as it stood after each season."""
+    run = Run(spark, root)
+    return H.rank_history(run.season_rows, run.panel, run.settings.scoring, weights)
+
+
+def career_changes(spark: SparkSession, root: str, cutoff: datetime = LAST_REBUILD) -> DataFrame:
+    """Careers that are new, dropped, moved or restated since a rebuild from what had landed before ``cutoff``."""
+    return H.career_changes(Run(spark, root).profiles, Run(spark, root, until=cutoff).profiles)
+
+
 def compare_careers(spark: SparkSession, root: str) -> DataFrame:
     """Neighbouring careers of the default top 100 side by side."""
     run = Run(spark, root)
@@ -572,6 +620,13 @@ def description_owners(spark: SparkSession, root: str) -> DataFrame:
     return X.description_owners(X.latest_descriptions(_store_input(run)), run.profiles)
 
 
+def audit_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Findings in the current descriptions, to recheck them."""
+    run = Run(spark, root)
+    return D.audit_descriptions(X.latest_descriptions(_store_input(run)), run.profiles,
+                                run.inputs.old_standings.select("team"))
+
+
 def career_cards(spark: SparkSession, root: str) -> DataFrame:
     """Everything the served page shows per career."""
     run = Run(spark, root)

@@ -20,6 +20,7 @@ removed once the run's results are written.
 from __future__ import annotations
 
 import uuid
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,13 @@ SEASON_KEY = ("player_id", "season")
 
 
 class Run:
-    """The relations of one run over the logs in ``root``."""
+    """The relations of one run over the logs in ``root``, as they stood before ``until`` if it is given."""
 
     def __init__(self, spark: SparkSession, root: str, settings: RunSettings = RunSettings(),
-                 crosswalk: DataFrame | None = None, materialize: bool = True):
+                 crosswalk: DataFrame | None = None, materialize: bool = True, until: datetime | None = None):
         self.spark = spark
         self.root = root
-        self.inputs = Inputs(spark, root)
+        self.inputs = Inputs(spark, root, until)
         self.settings = settings
         self._crosswalk = crosswalk
         self.materialize = materialize
@@ -168,7 +169,7 @@ class Run:
 
     @cached_property
     def season_rows(self) -> DataFrame:
-        return C.season_rows(self.panel, self.peak, self.winning, self.era, self.ids)
+        return self._keep(C.season_rows(self.panel, self.peak, self.winning, self.era, self.ids), "season_rows")
 
     @cached_property
     def careers(self) -> DataFrame:

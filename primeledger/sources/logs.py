@@ -7,7 +7,10 @@ filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from primeledger.sources.schemas import SCHEMAS
 
@@ -30,16 +33,25 @@ def read_seed(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 class Inputs:
-    """The input tables of one run, read lazily from one folder."""
+    """The input tables of one run, read lazily from one folder.
+
+    With ``until``, log rows that landed and reviews that were made at that time or
+    later are left out, so a run sees what was known then. Spark skips them at the scan.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, until: datetime | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.until = until
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        rows = read_table(self.spark, self.root, name)
+        known_at = next((c for c in ("pulled_at", "reviewed_at") if c in rows.columns), None)
+        if self.until is None or known_at is None:
+            return rows
+        return rows.where(F.col(known_at) < F.lit(self.until))

@@ -20,12 +20,16 @@ OUTPUT_DIR_CONF = "spark.primeledger.outputDir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
-    try:
-        found = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        found = None
-    return found or spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder that the cluster or the application named, if any.
+
+    Spark makes a new subfolder in it for every application. The folder itself is
+    returned, so that a second application finds what the first one stored.
+    """
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if named:
+        return named
+    own = spark.sparkContext.getCheckpointDir()
+    return own.rstrip("/").rsplit("/", 1)[0] if own else None
 
 
 def output_root(spark: SparkSession, inputs: str) -> str:
@@ -46,16 +50,13 @@ def output_root(spark: SparkSession, inputs: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has the session's shared folder configured."""
-    ckpt = checkpoint_dir(spark)
-    if not ckpt:
+    """The session's shared checkpoint folder; it is an error to have none."""
+    folder = checkpoint_dir(spark)
+    if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set")
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(ckpt)
-    except Exception:
-        pass
-    return ckpt
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder
 
 
 def keep(df: DataFrame) -> DataFrame:
@@ -83,10 +84,15 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path).count()
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions present in ``df``; other partitions keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+def replace_partitions(df: DataFrame, path: str, by: str, stored: list[str]) -> None:
+    """Replace the partitions of ``by`` that ``df`` has rows for, and empty those of ``stored`` that it has none for.
+
+    Other partitions keep their files.
+    """
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
+    left = {r[0] for r in df.select(by).distinct().collect()} if stored else set()
+    for value in sorted(set(stored) - left):
+        df.limit(0).drop(by).write.mode("overwrite").parquet(f"{path}/{by}={value}")
 
 
 def json_ready(df: DataFrame) -> DataFrame:

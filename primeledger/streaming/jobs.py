@@ -4,13 +4,13 @@ Each job reads its log as an append-only file stream with the declared schema
 and handles every micro-batch in ``foreachBatch``:
 
 - Landing keeps a *state* table of current rows (with their pull columns) per
-  log, stored by season. A batch touches only its own seasons: those
-  partitions of the state are read, unioned with the batch, reduced by the
-  landing rule, checkpointed and written back with dynamic partition
-  overwrite. Because the latest pull of a key is the latest of (stored
-  winners, new rows), this equals landing the whole log, whatever the order
-  and batching of arrivals, and late rows are never dropped. Replaying a
-  batch after a failure rewrites the same partitions with the same rows.
+  log, stored by season. A batch touches only its own seasons: their state is
+  read, unioned with the batch, reduced by the landing rule and written as a
+  new version (see :mod:`primeledger.streaming.state`). Because the latest pull
+  of a key is the latest of (stored winners, new rows), this equals landing the
+  whole log, whatever the order and batching of arrivals, and late rows are
+  never dropped. A batch that is replayed after a stop starts from the version
+  before it, so nothing is lost or counted twice.
 - Mix leaderboards append each batch's parsed mixes under its batch id
   (replays overwrite the same folder) and rank the distinct mixes seen so far.
 - Description generation appends the texts of prompts that have none yet, so a
@@ -36,7 +36,8 @@ from primeledger.plans.storage import LANDED_SCHEMAS, Storage
 from primeledger.sources.exports import _exists
 from primeledger.sources.logs import table_path
 from primeledger.sources.schemas import DESCRIPTION_STORE, NATURAL_KEYS, SCHEMAS
-from primeledger.sources.writers import ensure_checkpoint_dir, replace_partitions
+from primeledger.sources.writers import ensure_checkpoint_dir
+from primeledger.streaming.state import SeasonTable
 
 # Landed table fed by each landing log, and how it is derived from current rows.
 DERIVED = {
@@ -68,32 +69,29 @@ def _batch_seasons(batch: DataFrame) -> list[str]:
     return [r[0] for r in batch.select("season").distinct().collect() if r[0] is not None]
 
 
-def merge_into_state(batch: DataFrame, state_path: str, name: str) -> DataFrame | None:
-    """Fold one batch into the season-partitioned state of current rows; return the touched seasons' rows."""
-    spark = batch.sparkSession
+def merge_into_state(state: SeasonTable, batch: DataFrame, batch_id: int, name: str) -> list[str]:
+    """Fold one batch into the current rows of its log; returns the seasons that it touches."""
     seasons = _batch_seasons(batch)
-    if not seasons:
-        return None
-    rows = batch
-    if _exists(spark, state_path):
-        stored = (spark.read.schema(SCHEMAS[name]).parquet(state_path)
-                  .where(F.col("season").isin(seasons)).select(*SCHEMAS[name].fieldNames()))
-        rows = stored.unionByName(batch)
-    merged = L.current_rows(rows, NATURAL_KEYS[name], keep_pull_cols=True).checkpoint()
-    replace_partitions(merged, state_path, ["season"])
-    return merged
+    if seasons:
+        rows = state.read(seasons, before=batch_id).unionByName(batch)
+        state.replace(batch_id, seasons, L.current_rows(rows, NATURAL_KEYS[name], keep_pull_cols=True))
+    return seasons
+
+
+def _tables(store: Storage, name: str) -> tuple[SeasonTable, SeasonTable]:
+    """The current rows of a log, and the landed table derived from them."""
+    table = DERIVED[name][0]
+    return (SeasonTable(store.spark, store.path("streams", "state", name), SCHEMAS[name]),
+            SeasonTable(store.spark, store.path("streams", "landed", table), LANDED_SCHEMAS[table]))
 
 
 def _landing_sink(store: Storage, name: str, derive: bool):
-    state_path = store.path("streams", "state", name)
-    table, rule = DERIVED[name]
-    out_path = store.path("streams", "landed", table)
+    state, landed = _tables(store, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_into_state(batch, state_path, name)
-        if merged is not None and derive:
-            derived = rule(merged).select(*LANDED_SCHEMAS[table].fieldNames())
-            replace_partitions(derived, out_path, ["season"])
+        seasons = merge_into_state(state, batch, batch_id, name)
+        if seasons and derive:
+            landed.replace(batch_id, seasons, DERIVED[name][1](state.read(seasons)))
     return handle
 
 
@@ -112,8 +110,7 @@ def _run_landing(spark: SparkSession, root: str, names, derive: bool) -> Storage
 def stream_land_modern_totals(spark: SparkSession, root: str) -> DataFrame:
     """Current modern totals maintained from the log read as a stream."""
     store = _run_landing(spark, root, ["modern_totals"], derive=False)
-    state = spark.read.schema(SCHEMAS["modern_totals"]).parquet(store.path("streams", "state", "modern_totals"))
-    return state.select(*LANDED_SCHEMAS["modern_totals"].fieldNames())
+    return _tables(store, "modern_totals")[0].read().select(*LANDED_SCHEMAS["modern_totals"].fieldNames())
 
 
 def stream_land_all_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -121,8 +118,7 @@ def stream_land_all_logs(spark: SparkSession, root: str) -> DataFrame:
     store = _run_landing(spark, root, list(DERIVED), derive=True)
     parts = []
     for name, (table, _) in DERIVED.items():
-        path = store.path("streams", "landed", table)
-        df = spark.read.schema(LANDED_SCHEMAS[table]).parquet(path)
+        df = _tables(store, name)[1].read()
         parts.append(df.groupBy("season").agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(table).alias("table_name"), "season", "rows"))
     out = parts[0]
