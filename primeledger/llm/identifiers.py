@@ -10,7 +10,9 @@ Number-like values after a trusted pattern are identifiers that no format caught
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -88,7 +90,8 @@ def mentions(docs: DataFrame) -> DataFrame:
                 found = formatted(text)
                 covered = sorted(s[1:] for s in found)
                 loose = [(None, *m.span()) for m in _NUMBER.finditer(text)]
-                loose = [x for x in loose if not any(a < x[2] and x[1] < b for a, b in covered)]
+                starts, reach = [a for a, _ in covered], list(accumulate((b for _, b in covered), max, initial=0))
+                loose = [x for x in loose if reach[bisect_left(starts, x[2])] <= x[1]]
                 spans.append([dict(zip(span.names, s)) for s in found])
                 values.append([dict(zip(value.names, (*s, text[s[1]:s[2]], context(text, s[1])))) for s in found + loose])
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["digest"], pa.array(spans, pa.list_(span)),

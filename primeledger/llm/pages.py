@@ -10,9 +10,10 @@ article is never cut for being alike on other pages.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -56,57 +57,84 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 SHIELDS = frozenset("article aside body div footer form header main nav ol section table td th ul".split())
 
 
+@dataclass(slots=True)
+class Element:
+    """An open element, with what its descendants need to know about all elements around them."""
+
+    tag: str
+    branch: int  # hash of the path of elements that leads here
+    furniture: bool = False  # it or an element around it is furniture by its tag
+    named: int = 0  # the innermost element around that is named as furniture
+    article: int = 0  # the innermost article around
+    block: Element | None = None  # itself, or for an element in a line of text the block around
+    outside: int | None = None  # inside an article: the branch that holds the outermost one
+
+
 class PageBlocks(HTMLParser):
-    """Blocks of a page in order: (path of elements, text, inside furniture, inside an article).
+    """Blocks of a page in order: (branch, text, inside furniture, inside an article).
 
     A name never makes furniture of the page's article or of what holds it, so names are
-    judged when the whole page is read.
+    judged when the whole page is read. Elements know only their nearest relevant
+    ancestors, so time and memory are linear in the page however deep it is.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        # tag, path, furniture by its tag, numbers of the elements named as furniture and of the articles around
-        self.open: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []
-        self.found: list[tuple[str, str, bool, tuple[int, ...], tuple[int, ...]]] = []
-        self.articles: dict[int, tuple[str, tuple[int, ...]]] = {}  # each one's tag, and the named elements around
-        self.answers: set[int] = set()  # numbers of the elements named as readers' comments
+        self.root = Element("", 0)
+        self.root.block = self.root
+        self.open: list[Element] = []
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.parents: dict[int, int] = {}  # each branch's, in order of appearance
+        self.known: dict[tuple[int, str], int] = {}  # the branch of each style below a branch
+        self.found: list[tuple[Element, str, Element]] = []  # block, text, innermost element
+        self.articles: dict[int, tuple[str, int, int]] = {}  # each one's tag, named element around and article around
+        self.around: dict[int, tuple[int, bool]] = {0: (0, False)}  # each named element's next one, and if in comments
         self.elements = 0
         self.text: list[str] = []
         self.feed(html)
         self.close()
         self._end_block()
-        spared = self._around_article() if any(named for _, named in self.articles.values()) else frozenset()
-        self.blocks = [(path, text, furniture or not spared.issuperset(named), bool(articles))
-                       for path, text, furniture, named, articles in self.found]
+        spared = self._around_article()
+        self.blocks = [(block.branch, text, inner.furniture or inner.named not in spared, bool(block.article))
+                       for block, text, inner in self.found]
 
-    def _around_article(self) -> frozenset[int]:
+    def _around_article(self) -> set[int]:
         """The named elements that hold the page's article: the longest, if longer than all that would stay without it.
 
         Readers' comments are it only on a page that has nothing else.
         """
         sizes = dict.fromkeys(self.articles, 0)
         stay = {True: 0, False: 0}
-        for _, text, furniture, named, articles in self.found:
-            if not furniture:
-                for a in articles:
-                    sizes[a] += len(text) if set(named) <= set(self.articles[a][1]) else 0
-                stay[bool(articles)] += 0 if named else len(text)
-        stays, spared = stay[True] or stay[False], frozenset()
+        for block, text, inner in self.found:
+            if not inner.furniture:
+                if block.article and self.articles[block.article][1] == inner.named:
+                    sizes[block.article] += len(text)
+                stay[bool(block.article)] += 0 if inner.named else len(text)
+        for number, (_, named, outer) in reversed(self.articles.items()):
+            if outer and self.articles[outer][1] == named:
+                sizes[outer] += sizes[number]
+        stays, spared = stay[True] or stay[False], {0}
         for tag in ("article", "main"):
-            longest = max((a for a, (t, named) in self.articles.items()
-                           if t == tag and not (stays and self.answers.intersection(named))), key=sizes.get, default=None)
+            longest = max((a for a, (t, named, _) in self.articles.items()
+                           if t == tag and not (stays and self.around[named][1])), key=sizes.get, default=None)
             if longest is not None and sizes[longest] > stays:
-                spared |= frozenset(self.articles[longest][1])
+                named = self.articles[longest][1]
+                while named:
+                    spared.add(named)
+                    named = self.around[named][0]
         return spared
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         self.text.clear()
         if text:
-            outside = ("", "", False, (), ())
-            block = next((e for e in reversed(self.open) if e[0] not in INLINE), outside)
-            inner = self.open[-1] if self.open else outside
-            self.found.append((block[1], text, inner[2], inner[3], block[4]))
+            inner = self.open[-1] if self.open else self.root
+            self.found.append((inner.block, text, inner))
+
+    def _close(self, k: int) -> None:
+        """Close the open elements from the ``k``-th on."""
+        self.tags.subtract(e.tag for e in self.open[k:])
+        del self.open[k:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in INLINE or tag == "br":
@@ -117,75 +145,98 @@ class PageBlocks(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        for k in range(len(self.open) - 1, -1, -1) if tag in CLOSES else ():
-            if self.open[k][0] in CLOSES[tag]:
-                del self.open[k:]
+        ended = CLOSES.get(tag, ())
+        for k in range(len(self.open) - 1, -1, -1) if any(self.tags[t] for t in ended) else ():
+            if self.open[k].tag in ended:
+                self._close(k)
                 break
-            if self.open[k][0] in SHIELDS:
+            if self.open[k].tag in SHIELDS:
                 break
-        _, path, furniture, named, articles = self.open[-1] if self.open else ("", "", False, (), ())
+        outer = self.open[-1] if self.open else self.root
         names = {k: (v or "") for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        furniture = furniture or tag in FURNITURE or "hidden" in names or (tag == "header" and not articles)
+        style = ".".join([tag, *sorted(names.get("class", "").split())])
+        branch = self.known.get((outer.branch, style))
+        if branch is None:
+            branch = self.known[outer.branch, style] = _hash([str(outer.branch), style])
+            self.parents.setdefault(branch, outer.branch)
+        new = Element(tag, branch, outer.furniture, outer.named, outer.article,
+                      outer.block, outer.outside)
+        new.furniture |= tag in FURNITURE or "hidden" in names or (tag == "header" and not outer.article)
         self.elements += 1
         if tag in ("article", "main"):
-            self.articles[self.elements] = (tag, named)
-            articles += (self.elements,)
+            self.articles[self.elements] = (tag, outer.named, outer.article)
+            new.article = self.elements
+            if outer.outside is None:
+                new.outside = outer.branch
         elif tag not in ("html", "body"):
             own = " ".join(names.values()).lower().replace("_", "-").split()
             if not FURNITURE_NAMES.isdisjoint(own):
-                named += (self.elements,)
-            if not ANSWER_NAMES.isdisjoint(own):
-                self.answers.add(self.elements)
-        if (furniture or named) and self.text and tag in INLINE:
+                answers = self.around[outer.named][1] or not ANSWER_NAMES.isdisjoint(own)
+                self.around[self.elements] = (outer.named, answers)
+                new.named = self.elements
+        if (new.furniture or new.named) and self.text and tag in INLINE:
             self._end_block()
-        style = ".".join([tag, *sorted(names.get("class", "").split())])
-        self.open.append((tag, f"{path}/{style}", furniture, named, articles))
+        if tag not in INLINE:
+            new.block = new
+        self.open.append(new)
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE or (self.open and (self.open[-1][2] or self.open[-1][3])):
+        if tag not in INLINE or (self.open and (self.open[-1].furniture or self.open[-1].named)):
             self._end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
-                del self.open[k:]
+        for k in range(len(self.open) - 1, -1, -1) if self.tags[tag] else ():
+            if self.open[k].tag == tag:
+                self._close(k)
                 break
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].tag not in INLINE:
                 break
 
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
 
-def _main_blocks(blocks: list[tuple[str, str, bool, bool]]) -> list[tuple[str, str, bool, bool]]:
+def _main_blocks(blocks: list[tuple[int, str, bool, bool]]) -> list[tuple[int, str, bool, bool]]:
     """The article's blocks, or all where there is none, without furniture."""
     blocks = [b for b in blocks if not b[2]]
     return [b for b in blocks if b[3]] or blocks
 
 
-def main_text(html: str | None, cut: set[str] = frozenset()) -> str:
+def main_text(html: str | None, cut: set[int] = frozenset()) -> str:
     """The page's main blocks: the article's, or where there is none, all that are not on a cut branch."""
-    blocks = _main_blocks(PageBlocks(html or "").blocks)
+    page = PageBlocks(html or "")
+    blocks = _main_blocks(page.blocks)
     if cut:
-        blocks = [b for b in blocks if b[3] or not any(b[0] == c or b[0].startswith(c + "/") for c in cut)]
+        gone = {0: False}
+        for branch, parent in page.parents.items():  # parents come first
+            gone[branch] = gone[parent] or branch in cut
+        blocks = [b for b in blocks if b[3] or not gone[b[0]]]
     return "\n\n".join(b[1] for b in blocks)
 
 
-def _branches(html: str) -> tuple[int, dict[str, tuple[int, int]]]:
-    """A hash of the page's main text, and those of the build and of the texts of every branch outside its article."""
-    build, texts = defaultdict(list), defaultdict(list)
-    blocks = PageBlocks(html).blocks
-    for path, text, furniture, article in blocks:
-        holder = re.search(r"/(article|main)(?=[./]|$)", path) if article else None
-        for m in () if furniture else re.finditer(r"(?=/)|$", path):
-            if 0 < m.start() <= (holder.start() if holder else len(path)):
-                build[path[:m.start()]].append(path)
-                texts[path[:m.start()]].append(text)
-    return _hash([b[1] for b in _main_blocks(blocks)]), {b: (_hash(build[b]), _hash(texts[b])) for b in build}
+def _branches(html: str) -> tuple[int, dict[int, tuple[int, int]]]:
+    """A hash of the page's main text, and those of the build and of the texts of every branch outside its article.
+
+    A branch's hashes are sums over its blocks, so each branch adds its own to the one around it.
+    """
+    page = PageBlocks(html)
+    sums: dict[int, list[int]] = {}
+    for (branch, text, furniture, _), (block, _, _) in zip(page.blocks, page.found):
+        if not furniture:
+            own = sums.setdefault(branch if block.outside is None else block.outside, [0, 0])
+            own[0] += branch
+            own[1] += _hash([text])
+    for branch, parent in reversed(page.parents.items()):
+        if branch in sums:
+            around = sums.setdefault(parent, [0, 0])
+            around[0] += sums[branch][0]
+            around[1] += sums[branch][1]
+    sums.pop(0, None)
+    return (_hash([b[1] for b in _main_blocks(page.blocks)]),
+            {branch: (_hash([str(build)]), _hash([str(texts)])) for branch, (build, texts) in sums.items()})
 
 
 def _hash(parts: list[str]) -> int:
-    import hashlib
-
-    digest = hashlib.blake2b("\n".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
+    digest = blake2b("\n".join(parts).encode("utf-8", "surrogatepass"), digest_size=8).digest()
     return int.from_bytes(digest, "big", signed=True)
 
 
@@ -200,11 +251,11 @@ def unimportant_branches(pages: DataFrame) -> DataFrame:
                     for page, branches in [_branches(html)] for branch, hashes in branches.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([r[k] for r in rows], t) for k, t in enumerate(
-                    (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
+                    (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))],
                 names=["host", "page", "branch", "build", "texts"])
 
     nodes = pages.where("html is not null").select("host", "html").mapInArrow(
-        run, "host string, page long, branch string, build long, texts long").groupBy("host", "page", "branch").agg(
+        run, "host string, page long, branch long, build long, texts long").groupBy("host", "page", "branch").agg(
         F.min(F.struct("build", "texts")).alias("one")).select("host", "page", "branch", "one.build", "one.texts")
 
     def entropy(column: str) -> DataFrame:

@@ -6,6 +6,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 
 import pytest
 
@@ -240,3 +241,19 @@ def test_gram_sets_do_not_depend_on_how_texts_are_grouped(monkeypatch):
     whole = similarity.gram_sets(texts)
     monkeypatch.setattr(similarity, "AT_ONCE", 50)
     assert [s.tolist() for s in similarity.gram_sets(texts)] == [s.tolist() for s in whole]
+
+
+def test_deep_pages_and_long_number_lists_take_linear_time():
+    deep = "<div class='a'>word" * 50_000
+    start = time.perf_counter()
+    pages._branches(deep)
+    assert pages.main_text(deep).count("word") == 50_000
+    assert time.perf_counter() - start < 30
+
+
+def test_many_numbers_in_one_text(spark):
+    text = "id 12345 at 10.0.0.1 and +49 170 1234567; " * 20_000  # made up
+    start = time.perf_counter()
+    found = identifiers.find_identifiers(documents(spark, [text])).first()
+    assert len(found["base"]) == 40_000
+    assert time.perf_counter() - start < 60
