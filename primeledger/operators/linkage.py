@@ -56,23 +56,33 @@ def name_frequencies(records: DataFrame) -> DataFrame:
             .select("name_key", "records", (F.col("records") / total.cast("double")).alias("tf")))
 
 
+def with_frequencies(records: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Boundary records with the share ``tf`` of records that carry their name key.
+
+    There are far fewer records than pairs of them, so the share is attached before pairing.
+    """
+    return records.join(frequencies.select("name_key", "tf"), "name_key", "left")
+
+
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Every (modern record, old record) pair with an equal, non-null name key.
 
     Blocking is an inner equi-join on the key, so records are never paired
     within a source. A very common name yields all of its pairs, as the model
-    requires; AQE splits such a skewed key across tasks.
+    requires; AQE splits such a skewed key across tasks. Pairs keep the name's share
+    ``tf`` if the records have it.
     """
+    shares = [c for c in ("tf",) if c in records.columns]
     keyed = records.where(F.col("name_key").isNotNull())
     m = keyed.where(F.col("side") == "modern").select(
         F.col("player_id").cast("long").alias("modern_player_id"),
-        F.col("player_name").alias("name_modern"), F.col("year").alias("year_modern"), "name_key")
+        F.col("player_name").alias("name_modern"), F.col("year").alias("year_modern"), "name_key", *shares)
     o = keyed.where(F.col("side") == "old").select(
         F.col("player_id").alias("old_player_id"), F.col("player_name").alias("name_old"),
         F.col("year").alias("year_old"), "name_key")
     pairs = m.join(o, on="name_key", how="inner")
     return pairs.select("modern_player_id", "old_player_id", "name_modern", "name_old",
-                        "year_modern", "year_old", "name_key")
+                        "year_modern", "year_old", "name_key", *shares)
 
 
 def year_level(gap: Column, settings: LinkageSettings = LinkageSettings()) -> tuple[Column, Column]:
@@ -88,18 +98,15 @@ def year_level(gap: Column, settings: LinkageSettings = LinkageSettings()) -> tu
     return level, factor
 
 
-def link_probabilities(pairs: DataFrame, frequencies: DataFrame,
-                       settings: LinkageSettings = LinkageSettings()) -> DataFrame:
-    """Match probability of each candidate pair from name rarity and year gap."""
-    tf = frequencies.select("name_key", "tf")
-    scored = pairs.join(tf, on="name_key", how="left")
+def link_probabilities(pairs: DataFrame, settings: LinkageSettings = LinkageSettings()) -> DataFrame:
+    """Match probability of each candidate pair from the rarity ``tf`` of its name and the year gap."""
     gap = F.abs(F.col("year_modern") - F.col("year_old"))
     level, factor = year_level(gap, settings)
     prior_odds = settings.prior / (1.0 - settings.prior)
     odds = F.lit(prior_odds) * (F.lit(settings.name_m) / F.col("tf")) * factor
-    return scored.select("modern_player_id", "old_player_id", "name_modern", "name_old",
-                         "year_modern", "year_old", level.alias("year_level"),
-                         (odds / (F.lit(1.0) + odds)).alias("match_probability"))
+    return pairs.select("modern_player_id", "old_player_id", "name_modern", "name_old",
+                        "year_modern", "year_old", level.alias("year_level"),
+                        (odds / (F.lit(1.0) + odds)).alias("match_probability"))
 
 
 def apply_review(links: DataFrame, reviews: DataFrame) -> DataFrame:

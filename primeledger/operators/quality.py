@@ -36,6 +36,11 @@ def unmatched_names(enriched: DataFrame) -> DataFrame:
                                       F.sort_array(F.collect_list("player_name")).alias("names"))
 
 
+def unmatched_players(enriched: DataFrame) -> DataFrame:
+    """(season, player_id, player_name) of every panel row without an advanced match; no list grows with the data."""
+    return enriched.where(coverage_probe().isNull()).select("season", "player_id", "player_name")
+
+
 def name_key_collisions(panel: DataFrame, staged: DataFrame) -> DataFrame:
     """Name keys standing for several players in a season, and the rows the name join makes for them."""
     modern = panel.where(is_modern("season") & F.col("player_name_key").isNotNull())

@@ -49,6 +49,15 @@ def leaderboard(profiles: DataFrame, weights=DEFAULT_WEIGHTS, term: str | None =
     return ranked.select("rank", "player_id", "player_name", "composite", *SCORES)
 
 
+def ranked_profiles(profiles: DataFrame, weights=DEFAULT_WEIGHTS, term: str | None = "", k: int | None = None) -> DataFrame:
+    """All columns of ``profiles`` with rank and composite, for the first ``k`` careers or for all."""
+    scored = (profiles.withColumn("composite", composite(weights)).where(F.col("composite").isNotNull())
+              .where(search_match("player_name", term)))
+    ranked = global_rank(scored if k is None else scored.orderBy(*rank_order()).limit(k), rank_order())
+    facts = [c for c in profiles.columns if c not in SCORES]
+    return ranked.select("rank", *facts, "composite", *SCORES)
+
+
 def _positions(df: DataFrame, order: list) -> DataFrame:
     """``df`` with ``_at``, the position 1..n under a total ``order``, without moving all rows to one task.
 

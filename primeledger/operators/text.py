@@ -22,6 +22,9 @@ from primeledger.operators.ranking import composite
 from primeledger.settings import DEFAULT_WEIGHTS, TierSettings
 from primeledger.sources.shipping import ship_package
 
+# The longest reply that a generator is asked for.
+REPLY_TOKENS = 250
+
 # Printed in place of a missing score in descriptions and prompts.
 NOT_ENOUGH_DATA = "not enough data"
 
@@ -230,7 +233,7 @@ def template_generator_factory() -> Callable[[str], str]:
     Used where no language model is reachable, so the generation jobs can run
     end to end; real deployments pass their own factory.
     """
-    def gen(prompt: str) -> str:
+    def gen(prompt: str, reply_tokens: int | None = None) -> str:
         fields = dict(re.findall(r"^([A-Z][A-Za-z -]+): (.*)$", prompt, flags=re.M))
         name, years = fields.get("Name", "This player"), fields.get("Best years", "")
         peak = fields.get("Scoring of single seasons", NOT_ENOUGH_DATA)

@@ -416,6 +416,11 @@ def unmatched_names(spark: SparkSession, root: str) -> DataFrame:
     return R.unmatched_names(Run(spark, root).enriched)
 
 
+def unmatched_players(spark: SparkSession, root: str) -> DataFrame:
+    """Every panel row without advanced metrics, as rows for runs whose lists of names would be long."""
+    return R.unmatched_players(Run(spark, root).enriched)
+
+
 def name_key_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Name keys standing for several players in one season."""
     run = Run(spark, root)
@@ -430,9 +435,21 @@ def missing_team_records(spark: SparkSession, root: str) -> DataFrame:
 
 # --- ranking -------------------------------------------------------------------
 
-def composite_leaderboard(spark: SparkSession, root: str) -> DataFrame:
-    """Top 100 careers under the default weights."""
-    return T.leaderboard(Run(spark, root).profiles)
+def composite_leaderboard(spark: SparkSession, root: str, weights=DEFAULT_WEIGHTS, term: str = "",
+                          k: int = 100) -> DataFrame:
+    """Top ``k`` careers under the given weights whose name contains the term."""
+    return T.leaderboard(Run(spark, root).profiles, weights, term, k)
+
+
+def rerank_stored_careers(spark: SparkSession, root: str, weights=DEFAULT_WEIGHTS, term: str = "",
+                          k: int | None = None) -> DataFrame:
+    """Rank the careers of the last export again, under any weights, without computing a score.
+
+    Only the exported document is read; without one there are no rows. All careers are
+    ranked unless ``k`` is given.
+    """
+    stored = E.read_records(spark, Storage(spark, root).path("exports", "careers_json"), CAREER_PROFILE)
+    return T.ranked_profiles(stored, weights, term, k)
 
 
 def parsed_mixes(spark: SparkSession, root: str) -> DataFrame:
@@ -478,20 +495,24 @@ def career_changes(spark: SparkSession, root: str, cutoff: datetime = LAST_REBUI
     return H.career_changes(Run(spark, root).profiles, Run(spark, root, until=cutoff).profiles)
 
 
-def compare_careers(spark: SparkSession, root: str) -> DataFrame:
-    """Neighbouring careers of the default top 100 side by side."""
+def compare_careers(spark: SparkSession, root: str, pairs: DataFrame | None = None,
+                    weights=DEFAULT_WEIGHTS) -> DataFrame:
+    """Pairs of careers (``id_a``, ``id_b``) side by side; by default neighbours in the default top 100."""
     run = Run(spark, root)
+    if pairs is not None:
+        return T.compare_careers(run.profiles, pairs, weights)
     top = T.leaderboard(run.profiles).select("rank", "player_id")
     pairs = (top.alias("a").join(top.alias("b"), F.col("b.rank") == F.col("a.rank") + 1)
              .select(F.col("a.player_id").alias("id_a"), F.col("b.player_id").alias("id_b")))
-    return T.compare_careers(run.profiles, pairs)
+    return T.compare_careers(run.profiles, pairs, weights)
 
 
-def suggest_opponents(spark: SparkSession, root: str, term: str = "an") -> DataFrame:
-    """Opponent suggestions for the career with the best peak score."""
+def suggest_opponents(spark: SparkSession, root: str, term: str = "an", player_id: str | None = None,
+                      k: int = 8) -> DataFrame:
+    """Opponent suggestions for a career; by default for the one with the best peak score."""
     profiles = Run(spark, root).profiles
     best = profiles.orderBy(*C.profile_order()).select("player_id").limit(1)
-    return T.suggest_opponents(profiles, best.scalar(), term)
+    return T.suggest_opponents(profiles, player_id or best.scalar(), term, k)
 
 
 def sample_careers(spark: SparkSession, root: str, n: int = 5, seed: int = 7) -> DataFrame:
@@ -510,16 +531,16 @@ def _reviewed_names(run: Run) -> DataFrame:
             .select(F.col("name_old").alias("player_name")))
 
 
-def best_seasons(spark: SparkSession, root: str) -> DataFrame:
-    """Scored seasons of the reviewed players, best peak first."""
+def best_seasons(spark: SparkSession, root: str, names: DataFrame | list[str] | None = None) -> DataFrame:
+    """Scored seasons of the named players, best peak first; by default of the reviewed ones."""
     run = Run(spark, root)
-    return T.best_seasons(run.mart, _reviewed_names(run))
+    return T.best_seasons(run.mart, _reviewed_names(run) if names is None else names)
 
 
-def entity_history(spark: SparkSession, root: str) -> DataFrame:
-    """Season history of the reviewed players."""
+def entity_history(spark: SparkSession, root: str, names: DataFrame | list[str] | None = None) -> DataFrame:
+    """Season history of the named players; by default of the reviewed ones."""
     run = Run(spark, root)
-    return T.entity_history(run.mart, _reviewed_names(run))
+    return T.entity_history(run.mart, _reviewed_names(run) if names is None else names)
 
 
 def season_leaders(spark: SparkSession, root: str) -> DataFrame:
@@ -555,9 +576,9 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def generate_descriptions(spark: SparkSession, root: str, generator_factory=X.template_generator_factory,
-                          model: str = "template") -> DataFrame:
-    """Apply a generator to every career prompt on the executors."""
-    return X.generate_texts(X.build_prompts(Run(spark, root).profiles), generator_factory, model)
+                          model: str = "template", reply_tokens: int | None = X.REPLY_TOKENS) -> DataFrame:
+    """Apply a generator to every career prompt on the executors, with a limit on the length of its replies."""
+    return X.generate_texts(X.build_prompts(Run(spark, root).profiles), generator_factory, model, reply_tokens)
 
 
 def _store_input(run: Run) -> DataFrame:
@@ -586,7 +607,7 @@ def open_description_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_generation(spark: SparkSession, root: str, generator_factory=X.template_generator_factory,
-                      model: str = "template") -> DataFrame:
+                      model: str = "template", reply_tokens: int | None = X.REPLY_TOKENS) -> DataFrame:
     """Generate only pending descriptions and append the successes to the store as tasks finish.
 
     Task outputs are committed as each task ends, so a stopped run keeps the
@@ -597,7 +618,7 @@ def resume_generation(spark: SparkSession, root: str, generator_factory=X.templa
     run = Run(spark, root)
     current = open_description_store(spark, root)
     pending = X.pending_descriptions(X.build_prompts(run.profiles), current)
-    made = X.generate_texts(pending, generator_factory, model)
+    made = X.generate_texts(pending, generator_factory, model, reply_tokens)
     (X.successful(made).write.mode("append")
      .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(_store_path(store)))
     return X.latest_descriptions(open_description_store(spark, root))

@@ -154,7 +154,8 @@ class Run:
 
     @cached_property
     def links(self) -> DataFrame:
-        return K.link_probabilities(self.pairs, self.frequencies, self.settings.linkage)
+        pairs = K.candidate_pairs(K.with_frequencies(self.boundary, self.frequencies))
+        return K.link_probabilities(pairs, self.settings.linkage)
 
     @cached_property
     def crosswalk(self) -> DataFrame:

@@ -136,3 +136,19 @@ def test_descriptions_are_checked_against_the_career(spark):
     got = {(r["player_id"], r["finding"]): r["detail"] for r in audit.audit_descriptions(texts, profiles, teams).collect()}
     assert got == {("b", "unnamed"): "Ann O'Hara Jr.", ("b", "unknown_number"): "5, 2.34", ("c", "too_long"): "251",
                    ("d", "names_team"): "river cats"}
+
+
+def test_stored_careers_are_ranked_without_the_logs(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    exported = jobs.export_careers_json(spark, root).collect()
+    monkeypatch.setattr(jobs, "Run", None)  # no score can be computed from here on
+    weights = (10.0, 0.0, 50.0, 0.0)
+    wanted = sorted(((-composite([r[s] for s in T.SCORES], weights), -r["peak_z"], r["player_id"]) for r in exported
+                     if composite([r[s] for s in T.SCORES], weights) is not None))
+    got = jobs.rerank_stored_careers(spark, root, weights).orderBy("rank").collect()
+    assert [r["player_id"] for r in got] == [w[2] for w in wanted]
+    assert got[0].asDict().keys() - {"rank", "composite"} == exported[0].asDict().keys()
+    assert [r["player_id"] for r in jobs.rerank_stored_careers(spark, root, weights, k=3).orderBy("rank").collect()] == [
+        w[2] for w in wanted[:3]]
+    assert jobs.rerank_stored_careers(spark, root, (0.0,) * 4).isEmpty()
+    assert jobs.rerank_stored_careers(spark, root + "-never-exported").isEmpty()

@@ -86,7 +86,7 @@ class Flaky:
     def __call__(self):
         first_run = not os.path.exists(self.marker)
 
-        def gen(prompt: str) -> str:
+        def gen(prompt: str, reply_tokens: int) -> str:
             if first_run and any(f"Name: {i}\n" in prompt for i in self.fail_ids):
                 raise RuntimeError("model unavailable")
             return "  A steady career.  "

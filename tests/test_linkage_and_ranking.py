@@ -33,7 +33,7 @@ def _records(spark, per_key_counts, total=1378):
 def test_link_probability_check_values(spark):
     records = _records(spark, [(1, 1, 1), (2, 1, 1), (1, 1, 5), (1, 2, 3)])
     freq = K.name_frequencies(records)
-    links = K.link_probabilities(K.candidate_pairs(records), freq).collect()
+    links = K.link_probabilities(K.candidate_pairs(K.with_frequencies(records, freq))).collect()
     by = {(r["old_player_id"], r["modern_player_id"]): r for r in links}
     assert by[("old0x0", 1000)]["match_probability"] == pytest.approx(0.9996406545477413, rel=1e-12)
     assert by[("old1x0", 1010)]["match_probability"] == pytest.approx(0.9994610786510799, rel=1e-12)
