@@ -3,7 +3,7 @@
 Overlapping windows of five words slide over each text. The minhashes of a window's
 three-word shingles retrieve the notices that have a window with an equal one. A
 notice with five words in a row unchanged is always retrieved, and edited ones
-likely are. A notice then counts when the text contains enough of its shingles, and
+likely are. A notice then counts when enough of its shingles stand together in the text, and
 all those that tell it from a similar notice of another license, such as its version.
 Notices of three or four words count when all their shingles are there.
 """
@@ -11,6 +11,7 @@ Notices of three or four words count when all their shingles are there.
 from __future__ import annotations
 
 import json
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +31,10 @@ def _gnu(name: str, short: str, version: str, title: str) -> tuple[str, ...]:
             f"licensed under {short}-{version}", f"SPDX-License-Identifier: {short}-{version}")
 
 
-def _creative(code: str, name: str) -> tuple[str, ...]:
-    """The usual notices of a Creative Commons license, version 4.0."""
-    return (f"Licensed under CC {code} 4.0", f"licensed under a Creative Commons {name} 4.0 International License",
-            f"licensed under the Creative Commons {name} 4.0 International License",
-            f"Creative Commons {name} 4.0 International Public License", f"SPDX-License-Identifier: CC-{code}-4.0",
-            f"creativecommons.org/licenses/{code}/4.0")
+def _creative(code: str, name: str, version: str) -> tuple[str, ...]:
+    """The usual notices of one version of a Creative Commons license."""
+    return (f"Licensed under CC {code} {version}", f"Creative Commons {name} {version}",
+            f"SPDX-License-Identifier: CC-{code}-{version}", f"creativecommons.org/licenses/{code}/{version}")
 
 
 def _named(name: str, *codes: str) -> tuple[str, ...]:
@@ -55,12 +54,11 @@ NOTICES = {
     "BSD-3-Clause": (*_named("BSD 3-Clause", "BSD-3-Clause"), *_named("New BSD"),
                      "nor the names of its contributors may be used to endorse or promote products derived from this "
                      "software without specific prior written permission"),
-    "CC-BY-4.0": _creative("BY", "Attribution"),
-    "CC-BY-NC-4.0": _creative("BY-NC", "Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _creative("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _creative("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _creative("BY-ND", "Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _creative("BY-SA", "Attribution-ShareAlike"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL-1.0"),
+    **{f"CC-{code}-{version}": _creative(code, name, version) for version in ("2.0", "2.5", "3.0", "4.0") for code, name in (
+        ("BY", "Attribution"), ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-SA", "Attribution-ShareAlike"))},
     "CC0-1.0": ("CC0 1.0 Universal", "Licensed under CC0 1.0", "Released under CC0 1.0", "SPDX-License-Identifier: CC0-1.0",
                 "creativecommons.org/publicdomain/zero/1.0"),
     "EPL-2.0": ("under the terms of the Eclipse Public License 2.0", "under the terms of the Eclipse Public License v. 2.0",
@@ -77,11 +75,11 @@ NOTICES = {
                 "SPDX-License-Identifier: MPL-2.0"),
     "Unlicense": ("This is free and unencumbered software released into the public domain", *_named("Unlicense", "Unlicense")),
 }
-#: Licenses whose whole text is part of another's, which is then the one that counts.
-PART_OF = {"BSD-2-Clause": "BSD-3-Clause"}
+#: Notices that also stand in the text of another license, and which one: where that is found, they say nothing.
+SHARED = {"Redistribution and use in source and binary forms, with or without modification, are permitted": "BSD-3-Clause"}
 BANDS = 2
-#: Share of a notice's shingles that a text must contain.
-CONTAINED = 0.8
+#: Share of a notice's shingles that a text must contain, within so many times the notice's length.
+CONTAINED, STRETCH = 0.8, 2
 
 
 def _shingles(text: Column) -> Column:
@@ -108,12 +106,14 @@ def _windows(shingles: Column, band: int) -> Column:
 def _known(docs: DataFrame, notices: dict[str, tuple[str, ...]]) -> list[dict]:
     """The notices' own hashes, computed once by the same expressions as the texts'."""
     text = F.col("notice.text")
-    pairs = [F.struct(F.lit(name).alias("license"), F.lit(t).alias("text")) for name, texts in notices.items() for t in texts]
+    pairs = [F.struct(F.lit(name).alias("license"), F.lit(t).alias("text"), F.lit(SHARED.get(t)).cast("string").alias("unless"))
+             for name, texts in notices.items() for t in texts]
     known = [r.asDict() for r in docs.sparkSession.range(1).select(F.explode(F.array(*pairs)).alias("notice")).select(
-        "notice.license", F.array_distinct(F.array_compact(_shingles(text))).alias("shingles"),
+        "notice.license", "notice.unless", F.array_distinct(F.array_compact(_shingles(text))).alias("shingles"),
         *[F.array_compact(_windows(_shingles(text), b)).alias(f"band{b}") for b in range(BANDS)]).collect()]
     for one in known:
         own = set(one["shingles"])
+        one["need"] = math.ceil(CONTAINED * len(own))
         if not own:
             raise ValueError(f"a notice of {one['license']} has fewer than three words")
         others = [set(o["shingles"]) for o in known if o["license"] != one["license"]]
@@ -135,21 +135,35 @@ def scan_licenses(docs: DataFrame, notices: dict[str, tuple[str, ...]] = NOTICES
         wanted = sorted({k for one in known for k in one[kind]})
         return F.array_intersect(items, F.from_json(F.lit(json.dumps(wanted)), "array<long>"))
 
-    hashed = docs.select("doc_id", _shingles(F.col("text")).alias("shingles"))
-    found = hashed.select("doc_id", among(F.col("shingles"), "shingles").alias("shingles"), *[
-        among(_windows(F.col("shingles"), b), band).alias(band) for b, band in enumerate(bands)])
+    hashed = docs.select("doc_id", _shingles(F.col("text")).alias("all"))
+    found = hashed.select("doc_id", "all", among(F.col("all"), "shingles").alias("shingles"), *[
+        among(_windows(F.col("all"), b), band).alias(band) for b, band in enumerate(bands)])
+    # where the notices' shingles stand, in order; most texts have none
+    places = F.filter(F.transform("all", lambda h, i: F.when(F.array_contains("shingles", h), F.struct(
+        i.alias("at"), h.alias("hash")))), lambda p: p.isNotNull())
+    found = found.withColumn("places", F.when(F.size("shingles") > 0, places)).drop("all")
     fields = ", ".join(f"{k} array<long>" for k in ("shingles", *bands, "telling"))
-    table = F.from_json(F.lit(json.dumps(known)), f"array<struct<license string, {fields}>>")
+    table = F.from_json(F.lit(json.dumps(known)), f"array<struct<license string, unless string, need int, {fields}>>")
+
+    def together(one: Column) -> Column:
+        """Whether enough of the notice's shingles stand within a stretch of text not much longer than itself."""
+        own = F.transform(F.filter("places", lambda p: F.array_contains(one["shingles"], p["hash"])), lambda p: p["at"])
+        return bind(own, lambda at: F.exists(
+            F.zip_with(at, F.slice(at, one["need"], F.size(at)), lambda a, b: b - a),
+            lambda length: F.coalesce(length < STRETCH * F.size(one["shingles"]), F.lit(False))))
 
     def carried(one: Column) -> Column:
         near = F.size(one["shingles"]) < 3
         for band in bands:
             near = near | F.arrays_overlap(F.col(band), one[band])
         return (near & (F.size(F.array_intersect("shingles", one["shingles"])) >= CONTAINED * F.size(one["shingles"]))
-                & (F.size(F.array_except(one["telling"], F.col("shingles"))) == 0))
+                & (F.size(F.array_except(one["telling"], F.col("shingles"))) == 0) & together(one))
+
+    def licenses(notices: Column) -> Column:
+        return F.array_distinct(F.transform(notices, lambda one: one["license"]))
 
-    names = F.when(F.size("shingles") > 0, F.array_distinct(F.transform(F.filter(table, carried), lambda one: one["license"])))
-    for part, whole in PART_OF.items():
-        names = bind(names, lambda n: F.when(F.array_contains(n, whole), F.array_remove(n, part)).otherwise(n))
+    counted = F.when(F.size("shingles") > 0, F.filter(table, carried))
+    names = bind(counted, lambda n: licenses(F.filter(n, lambda one: one["unless"].isNull() | ~F.array_contains(
+        licenses(n), one["unless"]))))
     # an outer explode, as Spark would compute the whole array a second time to filter before a plain one
     return found.select("doc_id", F.explode_outer(names).alias("license")).where("license is not null")

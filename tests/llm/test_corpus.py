@@ -175,6 +175,19 @@ def test_usual_license_headers(spark):
     assert [tuple(r) for r in short.collect()] == [(0, "Reserved")]
 
 
+def test_notices_count_where_they_stand_together(spark):
+    bsd = ("Redistribution and use in source and binary forms, with or without modification, are permitted. Neither the name "
+           "of the owner nor the names of its contributors may be used to endorse or promote products derived from this "
+           "software without specific prior written permission.")
+    texts = ["It was released under the table. It is sold under the MIT press. Ask at the MIT license office.",
+             "SPDX-License-Identifier: BSD-2-Clause\n" + bsd, bsd, "Creative Commons Attribution-ShareAlike 3.0 Unported",
+             "Distributed under the Boost Software License, Version 1.0.",
+             "Released under the weather. " * 500 + "Released under the MIT License." + " Under the sea." * 500]
+    assert sorted(tuple(r) for r in licenses.scan_licenses(documents(spark, texts)).collect()) == [
+        (1, "BSD-2-Clause"), (1, "BSD-3-Clause"), (2, "BSD-3-Clause"), (3, "CC-BY-SA-3.0"), (4, "BSL-1.0"), (5, "MIT")]
+    assert licenses.scan_licenses(documents(spark, [])).collect() == []
+
+
 def test_identifiers_and_redaction(spark):
     # made-up numbers and addresses
     text = "write a.b@mail.example.com or +1 (555) 010-9999, card 4242 4242 4242 4242, host 10.0.0.1 not 10.0.0.300"
