@@ -42,22 +42,19 @@ def read_text_map(spark: SparkSession, path: str, key: str = "player_id", value:
     """An id -> text document as (key, value) rows: a JSON object of id -> text, or records of both fields.
 
     A file whose every non-blank line is a record with the key field is read as
-    records; any other file is one JSON object mapping ids to texts.
+    records, line by line, so it can be of any length. Any other file is one JSON
+    object mapping ids to texts; only such files are read whole.
     """
     schema = T.StructType([T.StructField(key, T.StringType()), T.StructField(value, T.StringType())])
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    docs = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("_file"), F.trim("value").alias("doc"))
-    lines = (docs.select("_file", F.explode(F.split("doc", "\n")).alias("line"))
-             .select("_file", F.trim("line").alias("line")).where(F.length("line") > 0)
-             .withColumn("r", F.from_json("line", schema)))
-    is_record = (F.col("line").startswith("{") & F.col("line").endswith("}") & F.col(f"r.{key}").isNotNull()
-                 & F.get_json_object("line", f"$.{key}").isNotNull())
-    kinds = lines.groupBy("_file").agg(F.min(is_record.cast("int")).alias("_records"))
-    record_rows = (lines.join(kinds.where(F.col("_records") == 1), on="_file", how="left_semi")
-                   .select(f"r.{key}", f"r.{value}"))
-    as_map = F.from_json(F.col("doc"), T.MapType(T.StringType(), T.StringType()))
-    map_rows = (docs.join(kinds.where(F.col("_records") == 1), on="_file", how="left_anti")
-                .select(F.explode(as_map).alias(key, value)))
-    return record_rows.unionByName(map_rows)
+    lines = (spark.read.text(path).select(F.col("_metadata.file_path").alias("_file"), F.trim("value").alias("line"))
+             .where(F.length("line") > 0).withColumn("r", F.from_json("line", schema)))
+    is_record = (F.col("line").startswith("{") & F.col("line").endswith("}")
+                 & F.coalesce(F.col(f"r.{key}").isNotNull(), F.lit(False)) & F.get_json_object("line", f"$.{key}").isNotNull())
+    objects = [r[0] for r in lines.where(~F.coalesce(is_record, F.lit(False))).select("_file").distinct().collect()]
+    records = (lines.where(~F.col("_file").isin(objects)) if objects else lines).select(f"r.{key}", f"r.{value}")
+    if not objects:
+        return records
+    as_map = F.from_json(F.col("value"), T.MapType(T.StringType(), T.StringType()))
+    return records.unionByName(spark.read.text(objects, wholetext=True).select(F.explode(as_map).alias(key, value)))
