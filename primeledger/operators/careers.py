@@ -95,6 +95,27 @@ def career_profiles(careers: DataFrame, longevity: DataFrame) -> DataFrame:
     return careers.join(lz, on="player_id", how="inner").select(*PROFILE_COLUMNS)
 
 
+def unranked_careers(panel: DataFrame, enriched: DataFrame, peak: DataFrame, ids: DataFrame,
+                     careers: DataFrame) -> DataFrame:
+    """Every career without a prime season, and what kept it out of the ranking.
+
+    ``reason`` is no_metrics if no season has a rate of win shares, little_play if none
+    was long enough to be scored, else below_bar.
+    """
+    missing = ids.join(careers.select(F.col("player_id").alias("canonical_player_id")), "canonical_player_id", "left_anti")
+    seasons = enriched.groupBy("player_id", "season").agg(F.count("ws_per_48").alias("rated"))
+    scores = peak.groupBy("player_id", "season").agg(F.count("*").alias("judged"), F.max("peak_z").alias("peak_z"))
+    rows = missing.join(seasons, "player_id", "left").join(scores, ["player_id", "season"], "left")
+    found = rows.groupBy(F.col("canonical_player_id").alias("player_id")).agg(
+        F.count_distinct("season").alias("seasons"),
+        F.count_distinct(F.when(F.col("peak_z").isNotNull(), F.col("season"))).alias("scored_seasons"),
+        F.max("peak_z").alias("best_peak_z"), F.sum("rated").alias("rated"), F.sum("judged").alias("judged"))
+    reason = (F.when(F.coalesce("rated", F.lit(0)) == 0, "no_metrics")
+              .when(F.coalesce("judged", F.lit(0)) == 0, "little_play").otherwise("below_bar"))
+    return (found.join(career_names(panel), "player_id", "left")
+            .select("player_id", "player_name", "seasons", "scored_seasons", "best_peak_z", reason.alias("reason")))
+
+
 def profile_order() -> list:
     """Served order of profiles: peak_z descending, then id."""
     return [F.desc_nulls_last("peak_z"), F.asc("player_id")]

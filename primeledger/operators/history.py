@@ -38,7 +38,7 @@ def careers_by_season(rows: DataFrame, panel: DataFrame, settings: ScoringSettin
     calendar = panel.select(F.collect_set("season")).scalar()
     held = F.filter("calendar", lambda s: (s >= F.col("season")) & (F.col("next").isNull() | (s < F.col("next"))))
     standing = totals.withColumn("calendar", calendar).withColumn("season", F.explode(held)).drop("next", "calendar")
-    return zscore_within(standing, "prime_season_count", ["season"], "longevity_z")
+    return zscore_within(standing, "prime_season_count", ["season"], "longevity_z", bounded_groups=True)
 
 
 def rank_history(rows: DataFrame, panel: DataFrame, settings: ScoringSettings = ScoringSettings(),

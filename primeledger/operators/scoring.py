@@ -27,7 +27,7 @@ def qualified(df: DataFrame, metrics: list[str], settings: ScoringSettings = Sco
 def peak_scores(enriched: DataFrame, settings: ScoringSettings = ScoringSettings()) -> DataFrame:
     """z of win shares per 48 minutes within the season, over qualified rows."""
     pop = qualified(enriched, ["ws_per_48"], settings).select(*_KEY, "ws_per_48")
-    return zscore_within(pop, "ws_per_48", ["season"], "peak_z")
+    return zscore_within(pop, "ws_per_48", ["season"], "peak_z", bounded_groups=True)
 
 
 def team_shares(enriched: DataFrame, panel: DataFrame, standings: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def team_shares(enriched: DataFrame, panel: DataFrame, standings: DataFrame) ->
 def winning_scores(shares: DataFrame) -> DataFrame:
     """z of the team-share winning impact within the season; no exposure filter."""
     rows = shares.select(*_KEY, "winning_impact_raw")
-    return zscore_within(rows, "winning_impact_raw", ["season"], "winning_z")
+    return zscore_within(rows, "winning_impact_raw", ["season"], "winning_z", bounded_groups=True)
 
 
 def era_scores(enriched: DataFrame, settings: ScoringSettings = ScoringSettings()) -> DataFrame:

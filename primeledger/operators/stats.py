@@ -20,7 +20,7 @@ def z_expr(x: Column, mean: Column, sd: Column) -> Column:
     return F.try_divide(x - mean, F.when(sd != F.lit(0.0), sd))
 
 
-def zscore_within(df: DataFrame, value: str, by: list[str], out: str, bounded_groups: bool = True) -> DataFrame:
+def zscore_within(df: DataFrame, value: str, by: list[str], out: str, bounded_groups: bool = False) -> DataFrame:
     """Add ``out`` = z of ``value`` within each ``by`` group over its non-null values."""
     x = F.col(value).cast("double")
     stats = df.groupBy(*by).agg(F.avg(x).alias("_mean"), F.stddev_samp(x).alias("_sd"))

@@ -26,7 +26,7 @@ from primeledger.sources.shipping import ship_package
 REPLY_TOKENS = 250
 
 # Printed in place of a missing score in descriptions and prompts.
-NOT_ENOUGH_DATA = "not enough data"
+NOT_ENOUGH_DATA = "not measured"
 
 DEFAULT_PROMPT_TEMPLATE = (
     "Write a profile of one athlete, at most 60 words long, from this record alone.\n"

@@ -303,6 +303,12 @@ def career_profiles(spark: SparkSession, root: str) -> DataFrame:
     return Run(spark, root).profiles.orderBy(*C.profile_order())
 
 
+def unranked_careers(spark: SparkSession, root: str) -> DataFrame:
+    """Careers that the ranking lacks, each with the reason."""
+    run = Run(spark, root)
+    return C.unranked_careers(run.panel, run.enriched, run.peak, run.ids, run.careers)
+
+
 def season_scores_mart(spark: SparkSession, root: str) -> DataFrame:
     """Write the season-scores mart, sorted by peak_z descending, and return it."""
     store = Storage(spark, root)

@@ -122,8 +122,8 @@ def test_prompts_fill_a_custom_template(spark):
     profiles = spark.createDataFrame([tuple(r.values()) for r in RECORDS], CAREER_PROFILE)
     template = "{name} | {span_start}-{span_end} | {season_count} | {peak_z} {winning_z} {era_score} {longevity_z}"
     got = {r["player_id"]: r["prompt"] for r in X.build_prompts(profiles, template).collect()}
-    assert got["101"] == "Ana Kovac | 1995-96-1996-97 | 2 | 1.25 not enough data 0.50 not enough data"
-    assert got["x02"] == "unknown name | 1990-91-1990-91 | 1 | 1.00 -0.25 not enough data 0.00"
+    assert got["101"] == "Ana Kovac | 1995-96-1996-97 | 2 | 1.25 not measured 0.50 not measured"
+    assert got["x02"] == "unknown name | 1990-91-1990-91 | 1 | 1.00 -0.25 not measured 0.00"
 
 
 def test_csv_keeps_white_space_and_tells_empty_from_null(spark, tmp_path):
