@@ -6,11 +6,14 @@ season tells them apart: two different players rarely agree on it for years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from primeledger.functions.names import name_key
 from primeledger.functions.seasons import is_modern
+from primeledger.operators.careers import career_names
 from primeledger.operators.landing import current_rows
 from primeledger.sources.schemas import NATURAL_KEYS
 
@@ -55,6 +58,41 @@ def source_id_map(panel: DataFrame, lines: DataFrame) -> DataFrame:
                 ("candidates", "candidates"))]))
 
 
+def match_unmatched_players(panel: DataFrame, enriched: DataFrame, lines: DataFrame) -> DataFrame:
+    """The slug behind each modern player whose name finds no metrics, from games and minutes alone.
+
+    A season fits a line with the same games whose minutes differ by no more than both
+    sources' rounding allows. Lines are looked up by season, games and a bucket of minutes as
+    wide as that, so only near ones are compared. A match is ``certain`` if no other slug
+    fits as many seasons, and at least two and half of the player's seasons fit.
+    """
+    matched = enriched.where("per is not null").select("player_id").distinct()
+    players = panel.where(is_modern("season")).select("player_id").distinct().join(matched, "player_id", "left_anti")
+    own = panel.join(players, "player_id", "left_semi").select("player_id", "season", "games_played", "min_per_game")
+
+    def slack(games: str) -> Column:
+        return F.lit(Decimal("0.5")) + F.lit(Decimal("0.05")) * F.col(games)
+
+    played = F.col("games_played") * F.col("min_per_game")
+    bucket = F.floor(played / slack("games_played"))
+    asked = (own.where("games_played > 0 and min_per_game is not null").withColumn("played", played)
+             .withColumn("bucket", F.explode(F.array(bucket - 1, bucket, bucket + 1))))
+    known = lines.where("games > 0 and minutes is not null").select(
+        "slug", "season", F.col("games").cast("int").alias("games_played"), "minutes",
+        F.floor(F.col("minutes") / slack("games")).alias("bucket"))
+    fits = asked.join(known, ["season", "games_played", "bucket"]).where(
+        F.abs(F.col("minutes") - F.col("played")) <= slack("games_played"))
+    counts = fits.groupBy("player_id", "slug").agg(F.count_distinct("season").alias("n"))
+    tops = counts.groupBy("player_id", "n").agg(F.min("slug").alias("slug"), (F.count("*") - 1).alias("rivals"))
+    best = tops.groupBy("player_id").agg(F.max(F.struct("n", "slug", "rivals")).alias("b"))
+    seasons = own.groupBy("player_id").agg(F.count_distinct("season").alias("seasons"))
+    found = (seasons.join(best, "player_id", "left").join(career_names(panel), "player_id", "left")
+             .select("player_id", "player_name", "b.slug", F.coalesce("b.n", F.lit(0)).alias("fitting_seasons"), "seasons",
+                     F.coalesce("b.rivals", F.lit(0)).alias("rivals")))
+    n = F.col("fitting_seasons")
+    return found.withColumn("certain", (F.col("rivals") == 0) & (n >= 2) & (2 * n >= F.col("seasons")))
+
+
 def verify_links(crosswalk: DataFrame, modern_totals: DataFrame, lines: DataFrame) -> DataFrame:
     """Every link of the crosswalk with the evidence of its seasons since the first source began.
 

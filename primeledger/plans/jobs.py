@@ -269,6 +269,12 @@ def source_id_map(spark: SparkSession, root: str) -> DataFrame:
     return Y.source_id_map(run.panel, Y.season_lines(run.inputs.advanced_stats))
 
 
+def match_unmatched_players(spark: SparkSession, root: str) -> DataFrame:
+    """The second-source player behind each modern player whose name finds no metrics."""
+    run = Run(spark, root)
+    return Y.match_unmatched_players(run.panel, run.enriched, Y.season_lines(run.inputs.advanced_stats))
+
+
 def verify_links(spark: SparkSession, root: str) -> DataFrame:
     """Every crosswalk link with what the seasons after it say."""
     run = Run(spark, root)
