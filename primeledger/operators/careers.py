@@ -17,7 +17,7 @@ def identity_map(panel: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Each panel id to its linked modern id, one row per link; an unlinked id maps to itself.
 
     One hop only: a modern id is never re-mapped, and an old id linked to two
-    modern ids gives two rows, as in the source job. A pair linked through two
+    modern ids gives two rows. A pair linked through two
     spellings counts once, so no season is credited twice to one career.
     """
     ids = panel.select("player_id").distinct()

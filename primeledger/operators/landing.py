@@ -131,7 +131,7 @@ def land_advanced(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season
     """Current source-B advanced lines, one per (name, season), the combined row preferred.
 
     Among equal candidates the smallest slug and then the smallest team win.
-    As in the source job, one of two namesakes in a season is dropped; pass
+    One of two namesakes in a season is dropped; pass
     ``dedupe_key=("slug", "season")`` to keep both.
     """
     cur = current_rows(log, NATURAL_KEYS["advanced_stats"])

@@ -115,9 +115,8 @@ def enrich(panel: DataFrame, staged: DataFrame) -> DataFrame:
 
     Modern seasons join on (name key, season), since the sources share no id;
     old seasons join on (slug, season). Every panel row is kept; each matching
-    staged row gives its own output row, so name collisions multiply rows, as
-    in the source job. Both joins are shuffle equi-joins; AQE splits a skewed
-    name key.
+    staged row gives its own output row, so name collisions multiply rows. Both
+    joins are shuffle equi-joins; AQE splits a skewed name key.
     """
     metrics = [F.col(m) for m in ENRICH_METRICS]
     by_name = staged.select(F.col("player_name_key").alias("_k"), F.col("season").alias("_s"), *metrics)
