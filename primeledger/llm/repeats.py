@@ -9,6 +9,9 @@ Only suffixes of one kind of place are exchanged: neighbouring passages with the
 smallest 24-byte bucket form a piece, about one in 14 bytes. An equal piece in an
 earlier document settles all its passages at once. Where a bucket's pieces differ, at
 the ends of repeats, their passages are refined one by one.
+
+Pieces and passages travel as lists, one row for a slice of documents and a task, so
+that one takes little more room than its identifiers.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +34,6 @@ TASK_BYTES = 16_000_000
 #: Bytes of text that a worker refines at once; its arrays take about 50 times as much.
 SLICE = 2_000_000
 _RUN = LENGTH - 24 + 1  # the 24-byte buckets of a passage
-WHOLE, PART, PASSAGE = 1, 2, 3
 
 
 def _join(first: np.ndarray, later: np.ndarray) -> np.ndarray:
@@ -52,12 +55,12 @@ class Suffixes:
         self.start = np.arange(owner.size) - first[owner] + (self.ends - sizes)[owner]
         if not owner.size:
             self.passage, self.piece = np.zeros(0, np.int64), np.zeros(0, np.int64)
-            self.bucket, self.whole, self.text = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            self.bucket, self.whole, self.text = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
             return
         ids, width = self.data.astype(np.uint64) + np.uint64(1), 1
         while width < 16:
             ids, width = _join(ids[:-width], ids[width:]), 2 * width
-        low = (_join(ids[:-8], ids[8:]) >> np.uint64(32)).astype(np.uint32)  # buckets of 24 bytes
+        low = _join(ids[:-8], ids[8:])  # buckets of 24 bytes
         ids = _join(ids[:-16], ids[16:])  # of 32
         passage = _join(ids[:-18], ids[18:])[self.start]  # of 50
         for step in (1, 2, 4, 8, _RUN - 16):  # the smallest of each passage's buckets
@@ -70,7 +73,7 @@ class Suffixes:
         begin = np.flatnonzero(fresh)
         last = np.append(begin[1:], low.size) - 1
         self.passage, self.piece = passage.view(np.int64), np.cumsum(fresh) - 1
-        self.bucket, self.text = low[begin].view(np.int32), owner[begin]
+        self.bucket, self.text = low[begin].view(np.int64), owner[begin]
         self.whole = _join(_join(passage[begin], passage[last]), (last - begin).astype(np.uint64)).view(np.int64)
 
     def without(self, gone: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
@@ -89,56 +92,79 @@ def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [t or b"" for t in batch["text"].cast(pa.binary()).to_pylist()]
 
 
-def _pieces(docs: DataFrame) -> DataFrame:
-    """(bucket, whole, doc_id) of each distinct piece, for its first document in a slice of documents.
+def _lists(keys: np.ndarray, owner: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """One list per key, in order, of the values that it owns; ``keys`` ascend and hold every owner."""
+    order = np.argsort(owner, kind="stable")
+    ends = np.searchsorted(owner[order], keys, "right")
+    return pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(values[order]))
+
+
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all lists, and the row of each; a null list is empty."""
+    sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    return lists.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lists)), sizes)
+
 
-    The slice's other documents that hold the piece are ``known`` to repeat it and are
-    dealt evenly, so however many documents share a piece, few rows meet.
+_DEALT = "task int, known boolean, bucket array<int>, id array<long>, doc_id array<long>"
+
+
+def _deal(bucket: np.ndarray, ids: np.ndarray, doc: np.ndarray, tasks: int) -> Iterator[pa.RecordBatch]:
+    """The distinct ids of a slice of documents, each for its first document, dealt to tasks by bucket.
+
+    The slice's other documents that hold an id are ``known`` to repeat it and are dealt
+    evenly, so however many documents share one, few meet.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, "text", SLICE):
-            s = Suffixes(_texts(batch))
-            doc = batch["doc_id"].to_numpy()[s.text]
-            order = np.lexsort((doc, s.whole))
-            bucket, whole, doc = s.bucket[order], s.whole[order], doc[order]
-            fresh = np.append(True, whole[1:] != whole[:-1])[:whole.size]
-            again = np.append(False, (whole[1:] == whole[:-1]) & (doc[1:] == doc[:-1]))[:whole.size]
-            first = doc[np.maximum.accumulate(np.where(fresh, np.arange(doc.size), 0))] if doc.size else doc
-            known = doc > first
-            bucket = np.where(known, (doc * 2654435761 & 0x7FFFFFFF).astype(np.int32), bucket)
-            sent = (fresh | known) & ~again
-            yield pa.RecordBatch.from_arrays([pa.array(x[sent]) for x in (bucket, whole, doc, known)],
-                                             names=["bucket", "whole", "doc_id", "known"])
-
-    return docs.mapInArrow(run, "bucket int, whole long, doc_id long, known boolean")
-
-
-def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of all pieces of some buckets: (doc_id, id, kind) of those that an earlier document holds whole or may hold in part."""
-    parts = [[b[k].to_numpy(zero_copy_only=False) for k in ("bucket", "whole", "doc_id", "known")] for b in batches]
+    order = np.lexsort((doc, ids))
+    bucket, ids, doc = bucket[order], ids[order], doc[order]
+    fresh = np.append(True, ids[1:] != ids[:-1])[:ids.size]
+    again = np.append(False, (ids[1:] == ids[:-1]) & (doc[1:] == doc[:-1]))[:ids.size]
+    first = doc[np.maximum.accumulate(np.where(fresh, np.arange(doc.size), 0))] if doc.size else doc
+    known = doc > first
+    mixed = _join(bucket.view(np.uint64), bucket.view(np.uint64))
+    task = np.where(known, doc % tasks, (mixed >> np.uint64(32)).astype(np.int64) % tasks)
+    for kind, sent in ((False, fresh), (True, known & ~again)):
+        rows = np.flatnonzero(sent)
+        rows = rows[np.argsort(doc[rows], kind="stable")]  # equal neighbours compress well
+        keys = np.unique(task[rows])
+        near = mixed[rows].astype(np.uint32).view(np.int32) if not kind else np.zeros(rows.size, np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int32()), pa.array(np.full(keys.size, kind)),
+             *[_lists(keys, task[rows], x) for x in (near, ids[rows], doc[rows])]],
+            names=["task", "known", "bucket", "id", "doc_id"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document, the ids that an earlier one holds too, and the first of those that share a bucket with others."""
+    parts = [(b["known"].to_numpy(zero_copy_only=False)[_flat(b["id"])[1]],
+              *[_flat(b[k])[0] for k in ("bucket", "id", "doc_id")]) for b in batches]
     if not parts:
         return
-    bucket, whole, doc, known = map(np.concatenate, zip(*parts))
+    known, bucket, ids, doc = map(np.concatenate, zip(*parts))
+    settled = ids[known], doc[known]
+    bucket, ids, doc = bucket[~known], ids[~known], doc[~known]
+    order = np.lexsort((doc, ids, bucket))
+    bucket, ids, doc = bucket[order], ids[order], doc[order]
+    new_bucket = np.append(True, bucket[1:] != bucket[:-1])[:doc.size]
+    new_id = new_bucket | np.append(True, ids[1:] != ids[:-1])[:doc.size]
+    if doc.size:
+        first = doc[np.maximum.accumulate(np.where(new_id, np.arange(doc.size), 0))]
+        starts = np.flatnonzero(new_bucket)
+        sizes = np.diff(np.append(starts, doc.size))
+        differs = np.repeat(np.minimum.reduceat(doc, starts), sizes) < np.repeat(
+            np.maximum.reduceat(np.where(new_id, doc, np.iinfo(np.int64).min), starts), sizes)
+        repeated, unsure = first < doc, new_id & differs
+    else:
+        repeated = unsure = new_id
+    owner = np.append(settled[1], doc[repeated])
+    docs = np.unique(np.append(owner, doc[unsure]))
     yield pa.RecordBatch.from_arrays(
-        [pa.array(doc[known]), pa.array(whole[known]), pa.array(np.full(known.sum(), WHOLE, np.int8))],
-        names=["doc_id", "id", "kind"])
-    bucket, whole, doc = bucket[~known], whole[~known], doc[~known]
-    if not doc.size:
-        return
-    order = np.lexsort((doc, whole, bucket))
-    bucket, whole, doc = bucket[order], whole[order], doc[order]
-    index = np.arange(doc.size)
-    new_bucket = np.append(True, bucket[1:] != bucket[:-1])
-    new_piece = new_bucket | np.append(True, whole[1:] != whole[:-1])
-    first = doc[np.maximum.accumulate(np.where(new_piece, index, 0))]
-    starts = np.flatnonzero(new_bucket)
-    sizes = np.diff(np.append(starts, doc.size))
-    differs = np.repeat(np.minimum.reduceat(doc, starts), sizes) < np.repeat(
-        np.maximum.reduceat(np.where(new_piece, doc, np.iinfo(np.int64).min), starts), sizes)
-    kind = np.where(first < doc, WHOLE, np.where(new_piece & differs, PART, 0)).astype(np.int8)
-    found = kind > 0
-    yield pa.RecordBatch.from_arrays([pa.array(doc[found]), pa.array(whole[found]), pa.array(kind[found])],
-                                     names=["doc_id", "id", "kind"])
+        [pa.array(docs), _lists(docs, owner, np.append(settled[0], ids[repeated])),
+         _lists(docs, doc[unsure], ids[unsure])], names=["doc_id", "repeated", "unsure"])
+
+
+def _compared(dealt: DataFrame, tasks: int) -> DataFrame:
+    return keep(dealt.repartitionById(tasks, "task").mapInArrow(
+        _compare, "doc_id long, repeated array<long>, unsure array<long>"))
 
 
 def _marked(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,34 +172,47 @@ def _marked(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A Bloom filter keeps the others' texts out of the join's shuffle.
     """
-    per_doc = keep(marks.groupBy("doc_id").agg(F.collect_set(F.struct("id", "kind")).alias("marks")))
+    marks = marks.where(F.size("marks") > 0)
     key = F.col("doc_id").cast("string")
-    maybe = possible_hits(key, bloom_filter(per_doc.select(key.alias("key")), per_doc.count()))
+    n = marks.agg(F.approx_count_distinct("doc_id")).first()[0]
+    maybe = possible_hits(key, bloom_filter(marks.select(key.alias("key")), n))
+    per_doc = marks.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
     return docs.where(maybe).join(per_doc, "doc_id", "left"), docs.where(~maybe)
 
 
-def _has_mark(ids: np.ndarray, text: np.ndarray, marks: list[list[dict] | None], kind: int) -> np.ndarray:
-    """Which identifiers carry a mark of that kind in their own text."""
-    pairs = [(m["id"], i) for i, own in enumerate(marks) for m in own or () if m["kind"] == kind]
-    wanted = np.array(pairs, np.int64).reshape(-1, 2).view(np.uint64)
-    return np.isin(_join(ids.view(np.uint64), text.astype(np.uint64)), _join(wanted[:, 0], wanted[:, 1]))
+def _has_mark(ids: np.ndarray, text: np.ndarray, marks: pa.ListArray) -> np.ndarray:
+    """Which identifiers are among the marks of their own text."""
+    wanted, owner = _flat(marks)
+    return np.isin(_join(ids.view(np.uint64), text.astype(np.uint64)),
+                   _join(wanted.astype(np.int64).view(np.uint64), owner.astype(np.uint64)))
 
 
-def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, doc_id) of the passages in the documents' marked pieces."""
-    for batch in sliced(batches, "text", SLICE):
-        s = Suffixes(_texts(batch))
-        found = _has_mark(s.whole, s.text, batch["marks"].to_pylist(), PART)[s.piece]
-        doc = batch["doc_id"].to_numpy()[s.text[s.piece[found]]]
-        yield pa.RecordBatch.from_arrays([pa.array(s.passage[found]), pa.array(doc)], names=["id", "doc_id"])
+def _pieces(docs: DataFrame, tasks: int) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", SLICE):
+            s = Suffixes(_texts(batch))
+            yield from _deal(s.bucket, s.whole, batch["doc_id"].to_numpy()[s.text], tasks)
+
+    return docs.mapInArrow(run, _DEALT)
+
+
+def _passages(docs: DataFrame, tasks: int) -> DataFrame:
+    """The passages in the documents' marked pieces, each its own bucket."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text", SLICE):
+            s = Suffixes(_texts(batch))
+            found = _has_mark(s.whole, s.text, batch["marks"])[s.piece]
+            ids = s.passage[found]
+            yield from _deal(ids, ids, batch["doc_id"].to_numpy()[s.text[s.piece[found]]], tasks)
+
+    return docs.mapInArrow(run, _DEALT)
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in sliced(batches, "text", SLICE):
-        texts, marks = _texts(batch), batch["marks"].to_pylist()
+        texts, marks = _texts(batch), batch["marks"]
         s = Suffixes(texts)
-        gone = _has_mark(s.whole, s.text, marks, WHOLE)[s.piece] | _has_mark(
-            s.passage, s.text[s.piece], marks, PASSAGE)
+        gone = _has_mark(s.whole, s.text, marks)[s.piece] | _has_mark(s.passage, s.text[s.piece], marks)
         rows = [(len(t), *r) for t, r in zip(texts, s.without(gone))]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], *[pa.array([r[k] for r in rows], t) for k, t in enumerate(
@@ -192,16 +231,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     numbered = docs.where("doc_id is not null")
     size = numbered.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     tasks = 1 + int(size) // TASK_BYTES
-    pieces = _pieces(numbered)
-    compared = keep(pieces.repartition(tasks, "bucket").mapInArrow(_refine, "doc_id long, id long, kind byte"))
-
-    some, _ = _marked(numbered, compared.where(F.col("kind") == PART))
-    passages = keep(some.select("doc_id", "text", "marks").mapInArrow(_passages, "id long, doc_id long"))
-    first = passages.groupBy("id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    repeated = (passages.join(first, "id").where("doc_id > first")
-                .select("doc_id", "id", F.lit(PASSAGE).cast("byte").alias("kind")))
-
-    maybe, others = _marked(docs, compared.where(F.col("kind") == WHOLE).union(repeated))
+    pieces = _compared(_pieces(numbered, tasks), tasks)
+    some, _ = _marked(numbered, pieces.select("doc_id", F.col("unsure").alias("marks")))
+    passages = _compared(_passages(some.select("doc_id", "text", "marks"), tasks), tasks)
+    maybe, others = _marked(docs, pieces.union(passages).select("doc_id", F.col("repeated").alias("marks")))
     changed = maybe.select("doc_id", "text", "marks").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
     none = F.lit(0).cast("long")

@@ -8,6 +8,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 
 from primeledger.llm import (identifiers, leaks, licenses, merges, pages, quality, repeats, similarity, token_counts,
@@ -240,6 +241,12 @@ def test_repeated_passages_to_the_byte(spark, seed):
                   for r in got) == sorted(plain(*r) for r in rows)
 
 
+def test_different_passages_share_no_bucket():
+    letters = np.random.default_rng(5).integers(97, 123, 2_000_000, np.uint8).tobytes()
+    bucket = repeats.Suffixes([letters]).bucket
+    assert np.unique(bucket).size == bucket.size
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
