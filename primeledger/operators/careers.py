@@ -35,16 +35,20 @@ def best_link_identity_map(panel: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return identity_map(panel, best)
 
 
-def season_rows(panel: DataFrame, peak: DataFrame, winning: DataFrame, era: DataFrame,
-                ids: DataFrame) -> DataFrame:
-    """Every panel row with its three season scores and canonical id; every match combination is a row."""
+def season_scores(panel: DataFrame, peak: DataFrame, winning: DataFrame, era: DataFrame) -> DataFrame:
+    """Every panel row with its three season scores; every match combination is a row."""
     key = ["player_id", "season"]
     p = peak.select(*key, "peak_z")
     w = winning.select(*key, "winning_z")
     e = era.select(*key, "era_score")
-    rows = (panel.select("player_id", "player_name", "season")
+    return (panel.select("player_id", "player_name", "season")
             .join(p, on=key, how="left").join(w, on=key, how="left").join(e, on=key, how="left"))
-    return rows.join(ids, on="player_id", how="left")
+
+
+def season_rows(panel: DataFrame, peak: DataFrame, winning: DataFrame, era: DataFrame,
+                ids: DataFrame) -> DataFrame:
+    """The season scores with each row's canonical id, one row per link."""
+    return season_scores(panel, peak, winning, era).join(ids, on="player_id", how="left")
 
 
 def career_names(panel: DataFrame) -> DataFrame:

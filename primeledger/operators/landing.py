@@ -1,17 +1,12 @@
 """Landing: turn append-only source pulls into current tables.
 
 A pull of a season restates it, so for each natural key the rows of the pull
-that landed last win; rows that landed twice collapse to one. The winning pull
-per key is found with a partial (map-side) aggregate and applied with a
-semi-join, so a key with very many rows is pre-aggregated before the shuffle
-instead of being gathered into one window partition, and AQE can split a hot
-key in the join.
+that landed last win; rows that landed twice collapse to one. A key has few distinct
+rows, one per pull, so they are gathered by key, and the log is shuffled only once.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,25 +16,27 @@ from primeledger.sources.schemas import ADVANCED_METRICS, NATURAL_KEYS
 PULL_COLS = ("pull_id", "pulled_at")
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
+def latest_rows(log: DataFrame, key: tuple[str, ...], near: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct rows of the pull that landed last per key; equal times go to the larger pull id.
 
-def winning_pulls(log: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """(key..., pull_id) of the pull that landed last per key; equal times go to the larger pull id."""
-    latest = F.max(F.struct("pulled_at", "pull_id"))
-    return log.groupBy(*key).agg(latest.getField("pull_id").alias("pull_id"))
+    Key columns may be null; nulls compare equal to each other here. Rows are dealt to
+    tasks by ``near``, some columns of the key, for a later step that groups by these.
+    """
+    rest = [(F.col(c) + F.lit(0.0)).alias(c) if t == "double" else c  # -0.0 becomes 0.0, so that equal rows collapse
+            for c, t in log.dtypes if c not in key]
+    pulls = log.repartition(*(near or key)).groupBy(*key).agg(
+        F.max(F.struct("pulled_at", "pull_id")).alias("_last"), F.collect_set(F.struct(*rest)).alias("_rows"))
+    won = F.filter("_rows", lambda r: r["pull_id"].eqNullSafe(F.col("_last")["pull_id"]))
+    return pulls.select(*key, F.inline(won)).select(*log.columns)
 
 
-def current_rows(log: DataFrame, key: tuple[str, ...], keep_pull_cols: bool = False) -> DataFrame:
+def current_rows(log: DataFrame, key: tuple[str, ...], keep_pull_cols: bool = False,
+                 near: tuple[str, ...] = ()) -> DataFrame:
     """Rows of each key's winning pull, exact repeats collapsed.
 
     Key columns may be null; nulls compare equal to each other here.
     """
-    distinct = log.dropDuplicates()
-    winners = winning_pulls(distinct, key)
-    cols = list(key) + ["pull_id"]
-    kept = distinct.join(winners, on=_null_safe_on(distinct, winners, cols), how="left_semi")
+    kept = latest_rows(log, key, near)
     if keep_pull_cols:
         return kept
     return kept.drop(*PULL_COLS)
@@ -64,7 +61,7 @@ def land_old_standings(log: DataFrame) -> DataFrame:
 
 def current_stints(log: DataFrame) -> DataFrame:
     """Current source-B team stints with a known player."""
-    cur = current_rows(log, NATURAL_KEYS["old_stints"])
+    cur = current_rows(log, NATURAL_KEYS["old_stints"], near=("slug", "season"))
     return cur.where(F.col("slug").isNotNull() & F.col("name").isNotNull())
 
 
@@ -134,13 +131,15 @@ def land_advanced(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season
     One of two namesakes in a season is dropped; pass
     ``dedupe_key=("slug", "season")`` to keep both.
     """
-    cur = current_rows(log, NATURAL_KEYS["advanced_stats"])
-    cur = cur.withColumn("positions", flatten_positions())
-    rank = F.struct((~F.col("is_combined_totals")).alias("c"), F.col("slug").alias("s"),
-                    F.col("team").alias("t"))
-    payload = [c for c in cur.columns if c not in dedupe_key and c != "is_combined_totals"]
-    best = cur.groupBy(*dedupe_key).agg(F.min_by(F.struct(*payload), rank).alias("r"))
     out_cols = ["slug", "name", "season", "team", "positions", "age", "games_played",
                 "minutes_played", *ADVANCED_METRICS]
-    flat = best.select(*dedupe_key, "r.*")
-    return flat.select(*out_cols)
+    return preferred_lines(log.withColumn("positions", flatten_positions()), dedupe_key).select(*out_cols)
+
+
+def preferred_lines(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season")) -> DataFrame:
+    """The current line that :func:`land_advanced` prefers per ``dedupe_key``, with whatever other columns ``log`` has."""
+    cur = latest_rows(log, NATURAL_KEYS["advanced_stats"]).drop(*PULL_COLS)
+    ranked = ["slug", "team"]
+    rest = [c for c in cur.columns if c not in (*dedupe_key, *ranked, "is_combined_totals")]
+    line = F.struct((~F.col("is_combined_totals")).alias("_single"), *[c for c in ranked if c not in dedupe_key], *rest)
+    return cur.groupBy(*dedupe_key).agg(F.min(line).alias("r")).select(*dedupe_key, "r.*").drop("_single")

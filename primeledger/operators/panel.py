@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from primeledger.functions.names import name_key
 from primeledger.functions.numbers import to_decimal
 from primeledger.functions.seasons import is_modern, is_old
+from primeledger.operators.landing import PULL_COLS, preferred_lines
 
 PER_GAME_MODERN = ("mp_pg", "pts_pg", "reb_pg", "ast_pg", "stl_pg", "blk_pg", "tov_pg")
 PER_GAME = ("min_per_game", "pts_per_game", "reb_per_game", "ast_per_game", "stl_per_game",
@@ -31,6 +32,9 @@ STAGED_METRICS = (
 # The metrics carried onto every panel row.
 ENRICH_METRICS = ("per", "ts_pct", "usg_pct", "win_shares", "ws_per_48", "bpm", "vorp")
 
+# Rates that only the panel itself shows.
+UNSCORED = PER_GAME[1:]
+
 PANEL_COLUMNS = ("player_id", "player_name", "player_name_key", "season", "team_key",
                  "games_played", *PER_GAME)
 
@@ -110,6 +114,18 @@ def split_cast_failures(advanced_current: DataFrame) -> tuple[DataFrame, DataFra
     return staged, quarantined
 
 
+def staged_metrics(log: DataFrame) -> DataFrame:
+    """What :func:`enrich` needs of the staged rows, straight from the log of advanced lines.
+
+    Metrics get their staged types before the lines are chosen, so few bytes a line travel.
+    """
+    fits = F.size(_cast_checks()) == 0
+    typed = log.select("slug", "name", "season", "team", "is_combined_totals", *PULL_COLS, fits.alias("_fits"),
+                       *[to_decimal(raw, p, s).alias(dst) for raw, dst, p, s in STAGED_METRICS if dst in ENRICH_METRICS])
+    return preferred_lines(typed).where("_fits").select(
+        "slug", name_key("name").alias("player_name_key"), "season", *ENRICH_METRICS)
+
+
 def enrich(panel: DataFrame, staged: DataFrame) -> DataFrame:
     """Attach the seven staged metrics to every panel row.
 

@@ -152,7 +152,7 @@ def name_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def unified_panel(spark: SparkSession, root: str) -> DataFrame:
     """Both eras stacked into one typed player-season panel."""
-    return Run(spark, root).panel
+    return Run(spark, root).full_panel
 
 
 def unified_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -410,6 +410,10 @@ class LandedRun(Run):
     def advanced(self) -> DataFrame:
         return self._store.read_landed("advanced")
 
+    @property
+    def metrics(self) -> DataFrame:
+        return self.staged
+
 
 # --- quality -------------------------------------------------------------------
 

@@ -3,8 +3,8 @@
 ``Run`` names every intermediate relation once; each property builds its plan
 on first use and returns the same DataFrame afterwards.
 
-Relations that many later steps read (the panel, the enriched panel, the three
-season scores, the crosswalk and the prime careers) are written once as Parquet
+Relations that many later steps read (the panel, the enriched panel, the scored
+seasons, the crosswalk and the prime careers) are written once as Parquet
 into a folder of this run under the shared output folder, and read back.
 Later plans then start from those files instead of re-deriving them: the
 enriched panel alone feeds three scores, which feed both the careers and the
@@ -35,8 +35,8 @@ from primeledger.sources.logs import Inputs
 from primeledger.sources.writers import output_root
 
 
-# Player-season key: the panel and the season scores are bucketed on it, so the
-# joins that assemble season rows and the mart read matching buckets.
+# Player-season key: the panel and the enriched panel are bucketed on it, so the joins that
+# score and assemble seasons read matching buckets.
 SEASON_KEY = ("player_id", "season")
 
 
@@ -109,10 +109,18 @@ class Run:
     def quarantined(self) -> DataFrame:
         return self._stage[1]
 
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return P.staged_metrics(self.inputs.advanced_stats)
+
+    @cached_property
+    def full_panel(self) -> DataFrame:
+        return P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides)
+
     @cached_property
     def panel(self) -> DataFrame:
-        return self._keep(P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides), "panel",
-                          SEASON_KEY)
+        """The panel's columns that later steps read."""
+        return self._keep(self.full_panel.drop(*P.UNSCORED), "panel", SEASON_KEY)
 
     @cached_property
     def standings(self) -> DataFrame:
@@ -120,12 +128,12 @@ class Run:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._keep(P.enrich(self.panel, self.staged), "enriched")
+        return self._keep(P.enrich(self.panel, self.metrics), "enriched", SEASON_KEY)
 
     # season scores ---------------------------------------------------------
     @cached_property
     def peak(self) -> DataFrame:
-        return self._keep(S.peak_scores(self.enriched, self.settings.scoring), "peak", SEASON_KEY)
+        return S.peak_scores(self.enriched, self.settings.scoring)
 
     @cached_property
     def shares(self) -> DataFrame:
@@ -133,11 +141,11 @@ class Run:
 
     @cached_property
     def winning(self) -> DataFrame:
-        return self._keep(S.winning_scores(self.shares), "winning", SEASON_KEY)
+        return S.winning_scores(self.shares)
 
     @cached_property
     def era(self) -> DataFrame:
-        return self._keep(S.era_scores(self.enriched, self.settings.scoring), "era", SEASON_KEY)
+        return S.era_scores(self.enriched, self.settings.scoring)
 
     # linkage ---------------------------------------------------------------
     @cached_property
@@ -170,7 +178,8 @@ class Run:
 
     @cached_property
     def season_rows(self) -> DataFrame:
-        return self._keep(C.season_rows(self.panel, self.peak, self.winning, self.era, self.ids), "season_rows")
+        scores = self._keep(C.season_scores(self.panel, self.peak, self.winning, self.era), "season_scores")
+        return scores.join(self.ids, "player_id", "left")
 
     @cached_property
     def careers(self) -> DataFrame:

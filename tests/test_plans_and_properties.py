@@ -42,6 +42,11 @@ def test_scores_use_no_window_operators(lazy_run):
         assert not re.search(r"[+:]- Window\b", plan), relation
 
 
+def test_landing_shuffles_each_log_once(lazy_run):
+    for relation in ("modern_totals", "modern_standings", "old_totals", "old_standings"):
+        assert len(re.findall(r"[+:]- Exchange\b", _plan(getattr(lazy_run, relation)))) == 1, relation
+
+
 def test_leaderboard_by_mix_has_no_cross_product(spark):
     run = Run(spark, data_dir("sf0.001"))
     mixes = M.distinct_mixes(M.parsed_mixes(run.inputs.shared_mixes))
