@@ -82,15 +82,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     One row per input row; a null or empty text has an empty list.
     """
-    def gather(vocab: Vocabulary, texts: list, results: dict) -> dict:
-        ids = {c: list(chain.from_iterable(parts)) for c, parts in results.items()}
-        lists = [list(chain.from_iterable(map(ids.__getitem__, chunks))) for chunks in texts]
-        offsets = np.cumsum([0, *map(len, lists)])
-        flat = np.fromiter(chain.from_iterable(lists), np.int32, int(offsets[-1]))
-        return {"ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat))}
-
-    return map_tokens(docs.select("doc_id", "text"), "text", "doc_id long, ids array<int>",
-                      vocabulary or default_vocabulary(), merge_pairs, lambda i: [i], gather)
+    return map_tokens(docs.select("doc_id", "text"), "text", "doc_id long, ids array<int>", vocabulary or default_vocabulary(),
+                      merge_pairs, lambda i: [i], chain.from_iterable, lambda ids: {"ids": ids})
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -102,9 +95,11 @@ def decode(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
     if json.loads(definition).get("decoder"):
         raise ValueError("only vocabularies without a decoder are supported")
 
+    tokens = Vocabulary(definition).tokens
+    by_id = [tokens.get(i, "") for i in range(max(tokens) + 1)]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Vocabulary(definition).tokens
-        words = pa.array([tokens.get(i, "") for i in range(max(tokens) + 1)])
+        words = pa.array(by_id)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)

@@ -52,11 +52,12 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None, limit: int = 20
     One row per input row; a null or empty text has no bytes and no tokens.
     Special strings inside texts count as one token each.
     """
-    def gather(vocab: Vocabulary, texts: list, results: dict) -> dict:
-        total = {c: sum(parts) for c, parts in results.items()}
-        return {"n_tokens": pa.array([sum(map(total.__getitem__, chunks)) for chunks in texts], pa.int64())}
+    def gather(counts: pa.ListArray) -> dict:
+        total = np.append(0, np.cumsum(counts.values.to_numpy(), dtype=np.int64))
+        return {"n_tokens": pa.array(np.diff(total[counts.offsets.to_numpy()]))}
 
     counted = map_tokens(
         docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"), "text"),
-        "text", "doc_id long, n_bytes long, n_tokens long", vocabulary or default_vocabulary(), count_symbols, lambda _: 1, gather)
+        "text", "doc_id long, n_bytes long, n_tokens long", vocabulary or default_vocabulary(), count_symbols, lambda _: 1,
+        lambda counts: [sum(counts)], gather)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

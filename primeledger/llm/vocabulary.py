@@ -9,11 +9,13 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from primeledger.llm.texts import sliced
@@ -23,6 +25,8 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
 
 #: Chunks whose tokens a worker remembers; the memory starts anew beyond it.
 REMEMBERED = 400_000
+#: Bytes of text whose chunks are told apart at once.
+AT_ONCE = 4_000_000
 
 
 def default_vocabulary() -> str:
@@ -54,7 +58,9 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.ids | self.special).items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
-        rules = Tokenizer.from_str(definition)
+        # the rules alone: reading all tokens again would take most of the time
+        rules = Tokenizer.from_str(json.dumps(
+            spec | {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}))
         self._single: np.ndarray | None = None
         self._pairs: tuple[np.ndarray, np.ndarray, int] | None = None
         self._normal, self._split = rules.normalizer, rules.pre_tokenizer
@@ -126,30 +132,44 @@ def every_other(at: np.ndarray, after: np.ndarray) -> np.ndarray:
 
 def map_tokens(docs: DataFrame, text: str, schema: str, vocabulary: str,
                merge: Callable[[Vocabulary, list[str]], dict], special: Callable[[int], object],
-               gather: Callable[[Vocabulary, list, dict], dict]) -> DataFrame:
+               join: Callable[[list], Iterable[int]], gather: Callable[[pa.ListArray], dict]) -> DataFrame:
     """Run a merging method over the distinct chunks of each task's texts.
 
     ``merge`` gives a result for each new pre-token and ``special`` one for a special
-    string's id. ``gather(vocabulary, texts, results)`` makes the output columns from
-    each text's list of chunks; ``results[chunk]`` lists the results of its pre-tokens.
+    string's id. ``join`` makes the numbers of a chunk from the results of its pre-tokens,
+    and ``gather`` the output columns from the list of each text's numbers.
     """
     definition = Path(vocabulary).read_text(encoding="utf-8")
     kept = [c for c in docs.columns if c != text]
 
+    def learn(vocab: Vocabulary, chunks: list[str]) -> tuple[array, array]:
+        """The numbers of new chunks, and how many each has."""
+        parts = vocab.pretokens(chunks)
+        merged = merge(vocab, list({p for ps in parts for p in ps if isinstance(p, str)}))
+        numbers, sizes = array("i"), array("i")
+        for ps in parts:
+            before = len(numbers)
+            numbers.extend(join([merged[p] if isinstance(p, str) else special(p) for p in ps]))
+            sizes.append(len(numbers) - before)
+        return numbers, sizes
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = Vocabulary(definition)
-        space = re.compile(f"[{WHITE_SPACE}]+")
-        results: dict[str, list] = {}
-        for batch in sliced(batches, text):
-            texts = [[c for c in space.split(t or "") if c] for t in batch[text].to_pylist()]
-            if len(results) > REMEMBERED:
-                results = {}
-            unseen = list({c for chunks in texts for c in chunks} - results.keys())
-            new = dict(zip(unseen, vocab.pretokens(unseen)))
-            merged = merge(vocab, list({p for parts in new.values() for p in parts if isinstance(p, str)}))
-            results.update((c, [merged[p] if isinstance(p, str) else special(p) for p in parts])
-                           for c, parts in new.items())
-            columns = gather(vocab, texts, results)
+        place: dict[str, int] = {}  # of each remembered chunk's numbers among all
+        for batch in sliced(batches, text, AT_ONCE):
+            if not place or len(place) > REMEMBERED:
+                place, numbers, ends = {"": 0}, np.zeros(0, np.int32), np.zeros(2, np.int32)
+            texts = pc.split_pattern_regex(pc.fill_null(batch[text], ""), f"[{WHITE_SPACE}]+")
+            coded = texts.flatten().dictionary_encode()
+            chunks = coded.dictionary.to_pylist()
+            unseen = [c for c in chunks if c not in place]
+            new, sizes = learn(vocab, unseen)
+            place.update(zip(unseen, range(len(place), len(place) + len(unseen))))
+            numbers = np.append(numbers, np.array(new, np.int32))
+            ends = np.append(ends, ends[-1] + np.cumsum(sizes, dtype=np.int32))
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers)).take(
+                pa.array([place[c] for c in chunks], pa.int32()).take(coded.indices))
+            columns = gather(pa.ListArray.from_arrays(lists.offsets.take(texts.offsets), lists.values))
             yield pa.RecordBatch.from_arrays([batch[c] for c in kept] + list(columns.values()),
                                              names=kept + list(columns))
 

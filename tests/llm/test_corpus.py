@@ -9,6 +9,7 @@ import re
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from primeledger.llm import (identifiers, leaks, licenses, merges, pages, quality, repeats, similarity, token_counts,
@@ -81,6 +82,22 @@ def test_merges_that_make_a_lower_pair():
     assert token_counts.count_symbols(Small(), ["abab", "b"]) == {"abab": 2, "b": 1}
 
 
+def test_the_numbers_of_a_chunk_are_made_once():
+    class Table:
+        columns = ["text"]
+
+        def mapInArrow(self, run, schema):
+            return run
+
+    made = []
+    run = vocabulary.map_tokens(
+        Table(), "text", "n array<int>", vocabulary.default_vocabulary(), token_counts.count_symbols, lambda _: 1,
+        lambda counts: made.append(counts) or [sum(counts)], lambda numbers: {"n": numbers})
+    batch = pa.RecordBatch.from_pydict({"text": ["one two", None, " two\u2003\nthree"]})
+    assert [b["n"].to_pylist() for b in run(iter([batch, batch]))] == [[[1, 1], [], [1, 1]]] * 2
+    assert len(made) == 3
+
+
 def test_url_entries(spark):
     listed = spark.createDataFrame([("org", "/", "allow"), ("a.org", "/x", "block")],
                                    "host string, path string, verdict string")
