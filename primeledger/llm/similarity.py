@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primeledger.llm.texts import folded, sliced
+from primeledger.llm.urls import may_be_in
 from primeledger.operators.graph import component_stars
 from primeledger.sources.writers import keep
 
@@ -170,6 +171,11 @@ def links_within(keys: list[bytes], sizes: list[int], sets: list[np.ndarray], si
     return [(keys[i], keys[root[i]], int(degree[i])) for i in np.flatnonzero(degree)]
 
 
+def clustered_texts(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """doc_id and text of the documents that stand for ``members`` of clusters, and of few others."""
+    return docs.select("doc_id", "text").where(may_be_in(members.select(F.col("copy_of").alias("doc_id")), "doc_id"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Each document's id with its class, the smallest doc_id it is linked to directly or through others.
 
@@ -212,7 +218,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 [pa.array([f[k] for f in found], t) for k, t in enumerate((pa.binary(), pa.binary(), pa.int64()))],
                 names=["key", "root", "links"])
 
-    links = keep(docs.select("doc_id", "text").join(dealt, "doc_id").select("task", "key", "size", "side", "text")
+    links = keep(clustered_texts(docs, members).join(dealt, "doc_id").select("task", "key", "size", "side", "text")
                  .repartition("task").sortWithinPartitions("task")
                  .mapInArrow(run, "key binary, root binary, links long"))
     return _described(signed, classes, links)

@@ -54,6 +54,13 @@ def possible_hits(key: Column, bits: np.ndarray) -> Column:
     return key.isNotNull() & may_hold(F.pmod(F.xxhash64(key), F.lit(len(bits))), _bits(key))
 
 
+def may_be_in(listed: DataFrame, column: str) -> Column:
+    """Whether a row's ``column`` may be among that of ``listed``; a join then need not shuffle the other rows."""
+    key = F.col(column).cast("string")
+    n = listed.agg(F.approx_count_distinct(column)).first()[0]
+    return possible_hits(key, bloom_filter(listed.select(key.alias("key")), n))
+
+
 def filter_urls(pages: DataFrame, listed: DataFrame, default: str = "allow") -> DataFrame:
     """Judge every row's ``url`` by the longest listed entry that fits it.
 

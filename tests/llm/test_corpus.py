@@ -235,6 +235,13 @@ def test_near_duplicates(spark):
     assert {r["doc_id"] for r in similarity.drop_near_duplicates(docs).collect()} == {0, 3, 4, 5, 6}
 
 
+def test_texts_outside_clusters_stay_where_they_are(spark):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "'a text' AS text")
+    members = spark.range(0, 2000, 100).selectExpr("id AS copy_of")
+    found = {r["doc_id"] for r in similarity.clustered_texts(docs, members).collect()}
+    assert set(range(0, 2000, 100)) <= found and len(found) < 500
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_repeated_passages_to_the_byte(spark, seed):
     rng = random.Random(seed)
