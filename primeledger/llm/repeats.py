@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from primeledger.llm.texts import sliced
-from primeledger.llm.urls import bloom_filter, possible_hits
+from primeledger.llm.urls import may_be_in
 from primeledger.sources.writers import keep
 
 LENGTH = 50
@@ -133,8 +133,11 @@ def _deal(bucket: np.ndarray, ids: np.ndarray, doc: np.ndarray, tasks: int) -> I
             names=["task", "known", "bucket", "id", "doc_id"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document, the ids that an earlier one holds too, and the first of those that share a bucket with others."""
+def _compare(batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+    """The ids that an earlier document holds too, and the ``unsure`` first ones of those that share a bucket with others.
+
+    They are dealt to tasks by document, one list for each task.
+    """
     parts = [(b["known"].to_numpy(zero_copy_only=False)[_flat(b["id"])[1]],
               *[_flat(b[k])[0] for k in ("bucket", "id", "doc_id")]) for b in batches]
     if not parts:
@@ -155,16 +158,34 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         repeated, unsure = first < doc, new_id & differs
     else:
         repeated = unsure = new_id
-    owner = np.append(settled[1], doc[repeated])
-    docs = np.unique(np.append(owner, doc[unsure]))
+    doc = np.concatenate([settled[1], doc[repeated], doc[unsure]])
+    ids = np.concatenate([settled[0], ids[repeated], ids[unsure]])
+    order = np.argsort(doc, kind="stable")  # equal neighbours compress well
+    is_unsure = order >= doc.size - np.count_nonzero(unsure)
+    doc, ids = doc[order], ids[order]
+    task = (_join(doc.view(np.uint64), doc.view(np.uint64)) >> np.uint64(32)).astype(np.int64) % tasks
+    keys = np.unique(task)
     yield pa.RecordBatch.from_arrays(
-        [pa.array(docs), _lists(docs, owner, np.append(settled[0], ids[repeated])),
-         _lists(docs, doc[unsure], ids[unsure])], names=["doc_id", "repeated", "unsure"])
+        [pa.array(keys, pa.int32()), *[_lists(keys, task, x) for x in (doc, ids, is_unsure)]],
+        names=["task", "doc_id", "id", "unsure"])
+
+
+def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document with its ids that are repeated and those that are unsure."""
+    parts = [[_flat(b[k])[0] for k in ("doc_id", "id", "unsure")] for b in batches]
+    if parts:
+        doc, ids, unsure = map(np.concatenate, zip(*parts))
+        docs = np.unique(doc)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(docs), *[_lists(docs, doc[kind], ids[kind]) for kind in (~unsure, unsure)]],
+            names=["doc_id", "repeated", "unsure"])
 
 
 def _compared(dealt: DataFrame, tasks: int) -> DataFrame:
-    return keep(dealt.repartitionById(tasks, "task").mapInArrow(
-        _compare, "doc_id long, repeated array<long>, unsure array<long>"))
+    marks = dealt.repartitionById(tasks, "task").mapInArrow(
+        lambda batches: _compare(batches, tasks), "task int, doc_id array<long>, id array<long>, unsure array<boolean>")
+    return keep(marks.repartitionById(tasks, "task").mapInArrow(
+        _by_document, "doc_id long, repeated array<long>, unsure array<long>"))
 
 
 def _marked(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -173,9 +194,7 @@ def _marked(docs: DataFrame, marks: DataFrame) -> tuple[DataFrame, DataFrame]:
     A Bloom filter keeps the others' texts out of the join's shuffle.
     """
     marks = marks.where(F.size("marks") > 0)
-    key = F.col("doc_id").cast("string")
-    n = marks.agg(F.approx_count_distinct("doc_id")).first()[0]
-    maybe = possible_hits(key, bloom_filter(marks.select(key.alias("key")), n))
+    maybe = may_be_in(marks, "doc_id")
     per_doc = marks.groupBy("doc_id").agg(F.flatten(F.collect_list("marks")).alias("marks"))
     return docs.where(maybe).join(per_doc, "doc_id", "left"), docs.where(~maybe)
 

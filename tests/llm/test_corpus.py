@@ -271,6 +271,20 @@ def test_different_passages_share_no_bucket():
     assert np.unique(bucket).size == bucket.size
 
 
+def test_each_task_sends_few_rows_however_many_documents_repeat_a_passage():
+    doc = np.arange(10_000)
+    same = np.zeros_like(doc)
+    dealt = [pa.RecordBatch.from_arrays(
+        [pa.array([0], pa.int32()), pa.array([False]), *[pa.array([x.tolist()], pa.list_(t)) for x, t in (
+            (same, pa.int32()), (same + 7, pa.int64()), (doc, pa.int64()))]],
+        names=["task", "known", "bucket", "id", "doc_id"])]
+    sent = list(repeats._compare(iter(dealt), 4))
+    assert sum(b.num_rows for b in sent) == 4
+    marks = next(repeats._by_document(iter(sent))).to_pydict()
+    assert marks["doc_id"] == doc[1:].tolist()
+    assert marks["repeated"] == [[7]] * 9999 and marks["unsure"] == [[]] * 9999
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).where("doc_id < 0")
     benchmark = spark.createDataFrame([], "item_id long, text string")
