@@ -82,15 +82,20 @@ def _most_games_order() -> Column:
 
 
 def roll_up_stints(stints: DataFrame) -> DataFrame:
-    """One season line per (slug, name, season): summed totals, primary team and per-game rates."""
-    rebounds = F.col("offensive_rebounds") + F.col("defensive_rebounds")
-    agg = stints.withColumn("rebounds", rebounds).groupBy("slug", "name", "season").agg(
+    """One season line per (slug, name, season): summed totals, primary team and per-game rates.
+
+    Totals that the stints lack get no rate.
+    """
+    if "offensive_rebounds" in stints.columns:
+        stints = stints.withColumn("rebounds", F.col("offensive_rebounds") + F.col("defensive_rebounds"))
+    totals = {c: out for c, out in _STINT_TOTALS.items() if c in stints.columns}
+    agg = stints.groupBy("slug", "name", "season").agg(
         F.sum("games_played").cast("int").alias("games_played"),
-        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _STINT_TOTALS],
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals],
         F.min_by(F.col("team"), _most_games_order()).alias("team"),
     )
     games = F.col("games_played")
-    rates = [F.when(games != 0, safe_ratio(c, games)).alias(out) for c, out in _STINT_TOTALS.items()]
+    rates = [F.when(games != 0, safe_ratio(c, games)).alias(out) for c, out in totals.items()]
     return agg.select("slug", "name", "season", "team", "games_played", *rates)
 
 
@@ -137,8 +142,11 @@ def land_advanced(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season
 
 
 def preferred_lines(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season")) -> DataFrame:
-    """The current line that :func:`land_advanced` prefers per ``dedupe_key``, with whatever other columns ``log`` has."""
-    cur = latest_rows(log, NATURAL_KEYS["advanced_stats"]).drop(*PULL_COLS)
+    """The current line that :func:`land_advanced` prefers per ``dedupe_key``, with whatever other columns ``log`` has.
+
+    A player's lines of a season meet in one task, which passes on only the preferred one.
+    """
+    cur = latest_rows(log, NATURAL_KEYS["advanced_stats"], near=("slug", "season")).drop(*PULL_COLS)
     ranked = ["slug", "team"]
     rest = [c for c in cur.columns if c not in (*dedupe_key, *ranked, "is_combined_totals")]
     line = F.struct((~F.col("is_combined_totals")).alias("_single"), *[c for c in ranked if c not in dedupe_key], *rest)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from datetime import datetime, timezone
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ from primeledger.operators import landing as L
 from primeledger.operators import linkage as K
 from primeledger.operators import mixes as M
 from primeledger.operators import neighbours as N
+from primeledger.operators import panel as P
 from primeledger.operators import quality as R
 from primeledger.operators import ranking as T
 from primeledger.operators import scoring as S
 from primeledger.operators import season_match as Y
 from primeledger.operators import text as X
-from primeledger.plans.pipeline import Run
+from primeledger.plans.pipeline import SEASON_KEY, Run
 from primeledger.plans.storage import LANDED_SCHEMAS, Storage
 from primeledger.settings import DEFAULT_WEIGHTS
 from primeledger.sources import exports as E
@@ -188,7 +190,7 @@ def era_scores(spark: SparkSession, root: str) -> DataFrame:
 def baseline_scores(spark: SparkSession, root: str) -> DataFrame:
     """Old-era seasons scored against a modern-only baseline."""
     run = Run(spark, root)
-    return S.baseline_scores(run.enriched, run.settings.scoring)
+    return S.baseline_scores(run.rated, run.settings.scoring)
 
 
 # --- linkage -------------------------------------------------------------------
@@ -312,7 +314,7 @@ def career_profiles(spark: SparkSession, root: str) -> DataFrame:
 def unranked_careers(spark: SparkSession, root: str) -> DataFrame:
     """Careers that the ranking lacks, each with the reason."""
     run = Run(spark, root)
-    return C.unranked_careers(run.panel, run.enriched, run.peak, run.ids, run.careers)
+    return C.unranked_careers(run.panel, run.rated, run.peak, run.ids, run.careers)
 
 
 def season_scores_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -410,10 +412,18 @@ class LandedRun(Run):
     def advanced(self) -> DataFrame:
         return self._store.read_landed("advanced")
 
+    @cached_property
+    def panel(self) -> DataFrame:
+        return self._keep(self.full_panel.drop(*P.UNSCORED), "panel", SEASON_KEY)
+
     @property
     def metrics(self) -> DataFrame:
         return self.staged
 
+    @property
+    def scored_metrics(self) -> DataFrame:
+        return self.staged
+
 
 # --- quality -------------------------------------------------------------------
 

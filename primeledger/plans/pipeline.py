@@ -54,13 +54,18 @@ class Run:
         self._token = uuid.uuid4().hex
         self._work = f"{output_root(spark, root)}/work/{self._token}" if materialize else None
 
-    def _keep(self, df: DataFrame, name: str, bucket_by: tuple[str, ...] = ()) -> DataFrame:
+    @property
+    def _buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _keep(self, df: DataFrame, name: str, bucket_by: tuple[str, ...] = (), dealt: bool = False) -> DataFrame:
         """Write a relation that several later steps read, and continue from the written files.
 
         With ``bucket_by``, the files are bucketed (and sorted) on those columns into
         as many buckets as the session's shuffle partitions, and registered as a
         table of this run, so joins of relations bucketed the same way on those keys
-        read matching buckets without a shuffle.
+        read matching buckets without a shuffle. ``dealt`` says that earlier shuffles left the
+        rows in tasks by these columns already.
         """
         if not self.materialize:
             return df
@@ -69,9 +74,9 @@ class Run:
             df.write.mode("overwrite").parquet(path)
             return self.spark.read.schema(df.schema).parquet(path)
         table = f"primeledger_{self._token}_{name}"
-        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        # each bucket's rows meet in one task first, so a bucket is one file, not one per task
-        (df.repartition(buckets, *bucket_by).write.mode("overwrite").bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        # a bucket's rows meet in few tasks first, so a bucket is one or two files, not one per task
+        rows = df if dealt else df.repartition(self._buckets, *bucket_by)
+        (rows.write.mode("overwrite").bucketBy(self._buckets, *bucket_by).sortBy(*bucket_by)
          .option("path", path).saveAsTable(table))
         return self.spark.table(table)
 
@@ -113,6 +118,10 @@ class Run:
     def metrics(self) -> DataFrame:
         return P.staged_metrics(self.inputs.advanced_stats)
 
+    @cached_property
+    def scored_metrics(self) -> DataFrame:
+        return P.staged_metrics(self.inputs.advanced_stats, P.SCORED_METRICS)
+
     @cached_property
     def full_panel(self) -> DataFrame:
         return P.unify_panel(self.modern_totals, self.old_totals, self.inputs.name_overrides)
@@ -120,7 +129,8 @@ class Run:
     @cached_property
     def panel(self) -> DataFrame:
         """The panel's columns that later steps read."""
-        return self._keep(self.full_panel.drop(*P.UNSCORED), "panel", SEASON_KEY)
+        i = self.inputs
+        return self._keep(P.scored_panel(i.modern_totals, i.old_stints, i.name_overrides), "panel", SEASON_KEY, dealt=True)
 
     @cached_property
     def standings(self) -> DataFrame:
@@ -128,16 +138,25 @@ class Run:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return self._keep(P.enrich(self.panel, self.metrics), "enriched", SEASON_KEY)
+        return self._enrich(self.metrics, "enriched", P.ENRICH_METRICS)
+
+    @cached_property
+    def rated(self) -> DataFrame:
+        """The enriched panel with only the metrics that scores are made of."""
+        return self._enrich(self.scored_metrics, "rated", P.SCORED_METRICS)
+
+    def _enrich(self, staged: DataFrame, name: str, wanted: tuple[str, ...]) -> DataFrame:
+        rows = P.enrich(self.panel, staged, self._buckets if self.materialize else None, wanted)
+        return self._keep(rows, name, SEASON_KEY, dealt=True)
 
     # season scores ---------------------------------------------------------
     @cached_property
     def peak(self) -> DataFrame:
-        return S.peak_scores(self.enriched, self.settings.scoring)
+        return S.peak_scores(self.rated, self.settings.scoring)
 
     @cached_property
     def shares(self) -> DataFrame:
-        return S.team_shares(self.enriched, self.panel, self.standings)
+        return S.team_shares(self.rated, self.panel, self.standings)
 
     @cached_property
     def winning(self) -> DataFrame:
@@ -145,12 +164,12 @@ class Run:
 
     @cached_property
     def era(self) -> DataFrame:
-        return S.era_scores(self.enriched, self.settings.scoring)
+        return S.era_scores(self.rated, self.settings.scoring)
 
     # linkage ---------------------------------------------------------------
     @cached_property
     def boundary(self) -> DataFrame:
-        return K.boundary_records(self.panel, self.settings.linkage)
+        return self._keep(K.boundary_records(self.panel, self.settings.linkage), "boundary")
 
     @cached_property
     def frequencies(self) -> DataFrame:
@@ -176,14 +195,24 @@ class Run:
     def ids(self) -> DataFrame:
         return C.identity_map(self.panel, self.crosswalk)
 
+    @cached_property
+    def season_scores(self) -> DataFrame:
+        return self._keep(self._scores, "season_scores")
+
+    @property
+    def _scores(self) -> DataFrame:
+        return C.season_scores(self.panel, self.peak, self.winning, self.era)
+
     @cached_property
     def season_rows(self) -> DataFrame:
-        scores = self._keep(C.season_scores(self.panel, self.peak, self.winning, self.era), "season_scores")
-        return scores.join(self.ids, "player_id", "left")
+        return self.season_scores.join(self.ids, "player_id", "left")
 
     @cached_property
     def careers(self) -> DataFrame:
-        return self._keep(C.prime_careers(self.season_rows, self.panel, self.settings.scoring), "careers")
+        # careers need only their prime seasons; all seasons are stored where another step reads them too
+        scores = self.season_scores if "season_scores" in vars(self) else self._scores
+        rows = scores.join(self.ids, "player_id", "left")
+        return self._keep(C.prime_careers(rows, self.panel, self.settings.scoring), "careers")
 
     @cached_property
     def longevity(self) -> DataFrame:

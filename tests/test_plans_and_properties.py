@@ -106,3 +106,15 @@ def test_repartitioning_changes_nothing(spark):
         assert a[:4] == b[:4]
         # only the summation order of the season statistics may differ
         assert (a[4] is None and b[4] is None) or a[4] == pytest.approx(b[4], rel=1e-12, abs=1e-12)
+
+
+def test_panel_shuffles_only_the_columns_that_it_keeps(lazy_run):
+    plan = _plan(lazy_run.panel)
+    for column in ("pts_pg", "tov_pg", "points", "offensive_rebounds"):
+        assert column not in plan, column
+
+
+def test_scores_carry_only_their_own_metrics(lazy_run):
+    assert set(lazy_run.enriched.columns) - set(lazy_run.rated.columns) == {"per", "usg_pct", "vorp"}
+    assert (sorted(map(str, lazy_run.rated.collect()))
+            == sorted(map(str, lazy_run.enriched.select(*lazy_run.rated.columns).collect())))
