@@ -87,10 +87,17 @@ def longevity_scores(careers: DataFrame) -> DataFrame:
     return z.select("player_id", "prime_season_count", "longevity_z")
 
 
-def season_scores_mart(rows: DataFrame, longevity: DataFrame) -> DataFrame:
-    """Every player-season with its season scores and its career's longevity score."""
+def season_scores_mart(rows: DataFrame, longevity: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Every player-season with its season scores and its career's longevity score.
+
+    ``rows`` are season rows with canonical ids. They may be season scores without them if
+    ``ids`` is given: then ids get their career's score first, and the many seasons are joined only once.
+    """
     lz = longevity.select(F.col("player_id").alias("canonical_player_id"), "longevity_z")
-    return rows.join(lz, on="canonical_player_id", how="left").select(*MART_COLUMNS)
+    if ids is None:
+        return rows.join(lz, on="canonical_player_id", how="left").select(*MART_COLUMNS)
+    rated = ids.join(lz, on="canonical_player_id", how="left")
+    return rows.join(rated, on="player_id", how="left").select(*MART_COLUMNS)
 
 
 def career_profiles(careers: DataFrame, longevity: DataFrame) -> DataFrame:

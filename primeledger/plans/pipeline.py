@@ -220,7 +220,7 @@ class Run:
 
     @cached_property
     def mart(self) -> DataFrame:
-        return C.season_scores_mart(self.season_rows, self.longevity)
+        return C.season_scores_mart(self.season_scores, self.longevity, self.ids)
 
     @cached_property
     def profiles(self) -> DataFrame:

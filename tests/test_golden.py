@@ -117,3 +117,16 @@ def test_scaling_weights_changes_nothing(frames):
     b = [r["player_id"] for r in T.leaderboard(frames["profiles"], (70, 60, 40, 30)).collect()]
     assert a == b
     assert T.leaderboard(frames["profiles"], (0, 0, 0, 0)).count() == 0
+
+
+def test_mart_from_ids_equals_mart_from_season_rows(spark):
+    """An old id with two links keeps a row for each, with that career's longevity score."""
+    ids = spark.createDataFrame([("a", "1"), ("a", "2"), ("b", "b")], "player_id string, canonical_player_id string")
+    scores = spark.createDataFrame([("a", "A", "1995-96", 1.5, 0.5, 0.1), ("b", "B", "1995-96", None, None, None)],
+                                   "player_id string, player_name string, season string, peak_z double, "
+                                   "winning_z double, era_score double")
+    longevity = spark.createDataFrame([("1", 3, 1.0), ("2", 1, -1.0)],
+                                      "player_id string, prime_season_count long, longevity_z double")
+    got = C.season_scores_mart(scores, longevity, ids).collect()
+    assert sorted(map(str, got)) == sorted(map(str, C.season_scores_mart(scores.join(ids, "player_id"), longevity).collect()))
+    assert {(r["player_id"], r["longevity_z"]) for r in got} == {("a", 1.0), ("a", -1.0), ("b", None)}
