@@ -16,27 +16,29 @@ from primeledger.sources.schemas import ADVANCED_METRICS, NATURAL_KEYS
 PULL_COLS = ("pull_id", "pulled_at")
 
 
-def latest_rows(log: DataFrame, key: tuple[str, ...], near: tuple[str, ...] = ()) -> DataFrame:
+def latest_rows(log: DataFrame, key: tuple[str, ...], near: tuple[str, ...] = (), sliced: bool = False) -> DataFrame:
     """Distinct rows of the pull that landed last per key; equal times go to the larger pull id.
 
     Key columns may be null; nulls compare equal to each other here. Rows are dealt to
     tasks by ``near``, some columns of the key, for a later step that groups by these.
+    With ``sliced``, each task gets a slice of the rows in the order of ``near``.
     """
     rest = [(F.col(c) + F.lit(0.0)).alias(c) if t == "double" else c  # -0.0 becomes 0.0, so that equal rows collapse
             for c, t in log.dtypes if c not in key]
-    pulls = log.repartition(*(near or key)).groupBy(*key).agg(
+    dealt = log.repartitionByRange(*near) if sliced else log.repartition(*(near or key))
+    pulls = dealt.groupBy(*key).agg(
         F.max(F.struct("pulled_at", "pull_id")).alias("_last"), F.collect_set(F.struct(*rest)).alias("_rows"))
     won = F.filter("_rows", lambda r: r["pull_id"].eqNullSafe(F.col("_last")["pull_id"]))
     return pulls.select(*key, F.inline(won)).select(*log.columns)
 
 
 def current_rows(log: DataFrame, key: tuple[str, ...], keep_pull_cols: bool = False,
-                 near: tuple[str, ...] = ()) -> DataFrame:
+                 near: tuple[str, ...] = (), sliced: bool = False) -> DataFrame:
     """Rows of each key's winning pull, exact repeats collapsed.
 
     Key columns may be null; nulls compare equal to each other here.
     """
-    kept = latest_rows(log, key, near)
+    kept = latest_rows(log, key, near, sliced)
     if keep_pull_cols:
         return kept
     return kept.drop(*PULL_COLS)
@@ -59,9 +61,10 @@ def land_old_standings(log: DataFrame) -> DataFrame:
                       safe_ratio("wins", F.col("wins") + F.col("losses")).alias("win_pct"))
 
 
-def current_stints(log: DataFrame) -> DataFrame:
+def current_stints(log: DataFrame, by_season: bool = False) -> DataFrame:
     """Current source-B team stints with a known player."""
-    cur = current_rows(log, NATURAL_KEYS["old_stints"], near=("slug", "season"))
+    near = ("season", "slug") if by_season else ("slug", "season")
+    cur = current_rows(log, NATURAL_KEYS["old_stints"], near=near, sliced=by_season)
     return cur.where(F.col("slug").isNotNull() & F.col("name").isNotNull())
 
 
@@ -99,9 +102,12 @@ def roll_up_stints(stints: DataFrame) -> DataFrame:
     return agg.select("slug", "name", "season", "team", "games_played", *rates)
 
 
-def land_old_totals(log: DataFrame) -> DataFrame:
-    """Current source-B stints rolled up to one season line per player."""
-    return roll_up_stints(current_stints(log))
+def land_old_totals(log: DataFrame, by_season: bool = False) -> DataFrame:
+    """Current source-B stints rolled up to one season line per player.
+
+    With ``by_season``, a season's lines lie in few tasks, ready to be stored by season.
+    """
+    return roll_up_stints(current_stints(log, by_season))
 
 
 def primary_teams(log: DataFrame) -> DataFrame:
@@ -129,19 +135,22 @@ def flatten_positions(col: str = "positions") -> Column:
     return F.when(F.size(c) > 0, F.array_join(c, ","))
 
 
-def land_advanced(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season")) -> DataFrame:
+def land_advanced(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season"),
+                  by_season: bool = False) -> DataFrame:
     """Current source-B advanced lines, one per (name, season), the combined row preferred.
 
     Among equal candidates the smallest slug and then the smallest team win.
     One of two namesakes in a season is dropped; pass
-    ``dedupe_key=("slug", "season")`` to keep both.
+    ``dedupe_key=("slug", "season")`` to keep both. With ``by_season``, a season's lines
+    lie in few tasks, ready to be stored by season.
     """
     out_cols = ["slug", "name", "season", "team", "positions", "age", "games_played",
                 "minutes_played", *ADVANCED_METRICS]
-    return preferred_lines(log.withColumn("positions", flatten_positions()), dedupe_key).select(*out_cols)
+    return preferred_lines(log.withColumn("positions", flatten_positions()), dedupe_key, by_season).select(*out_cols)
 
 
-def preferred_lines(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season")) -> DataFrame:
+def preferred_lines(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "season"),
+                    by_season: bool = False) -> DataFrame:
     """The current line that :func:`land_advanced` prefers per ``dedupe_key``, with whatever other columns ``log`` has.
 
     A player's lines of a season meet in one task, which passes on only the preferred one.
@@ -150,4 +159,7 @@ def preferred_lines(log: DataFrame, dedupe_key: tuple[str, ...] = ("name", "seas
     ranked = ["slug", "team"]
     rest = [c for c in cur.columns if c not in (*dedupe_key, *ranked, "is_combined_totals")]
     line = F.struct((~F.col("is_combined_totals")).alias("_single"), *[c for c in ranked if c not in dedupe_key], *rest)
+    if by_season:
+        own = cur.groupBy(*dict.fromkeys(("slug", "season", *dedupe_key))).agg(F.min(line).alias("_line"))
+        cur, line = own.repartitionByRange(*sorted(dedupe_key, key=lambda c: c != "season")), F.col("_line")
     return cur.groupBy(*dedupe_key).agg(F.min(line).alias("r")).select(*dedupe_key, "r.*").drop("_single")

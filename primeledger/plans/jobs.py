@@ -49,10 +49,10 @@ SEASON_PARTITIONED = ("old_totals", "old_standings", "advanced")
 
 # --- landing ---------------------------------------------------------------
 
-def _land(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+def _land(spark: SparkSession, root: str, name: str, df: DataFrame, dealt: bool = False) -> DataFrame:
     store = Storage(spark, root)
     parts = ["season"] if name in SEASON_PARTITIONED else None
-    n = replace_table(df, store.landed(name), partition_by=parts)
+    n = replace_table(df, store.landed(name), partition_by=parts, dealt=dealt)
     log.info("landed %s: %d rows", name, n)
     return store.read_landed(name)
 
@@ -69,7 +69,8 @@ def land_modern_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def land_old_totals(spark: SparkSession, root: str) -> DataFrame:
     """Roll current source-B stints up to one season line per player."""
-    return _land(spark, root, "old_totals", Run(spark, root).old_totals)
+    rows = L.land_old_totals(Run(spark, root).inputs.old_stints, by_season=True)
+    return _land(spark, root, "old_totals", rows, dealt=True)
 
 
 def land_old_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +80,8 @@ def land_old_standings(spark: SparkSession, root: str) -> DataFrame:
 
 def land_advanced(spark: SparkSession, root: str) -> DataFrame:
     """Upsert source-B advanced lines, one per name and season, the combined row preferred."""
-    return _land(spark, root, "advanced", Run(spark, root).advanced)
+    rows = L.land_advanced(Run(spark, root).inputs.advanced_stats, by_season=True)
+    return _land(spark, root, "advanced", rows, dealt=True)
 
 
 def restore_old_era(spark: SparkSession, root: str, seasons: list[str] | None = None) -> DataFrame:

@@ -69,13 +69,14 @@ def keep(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None, dealt: bool = False) -> int:
     """Replace the Parquet table at ``path`` whole and return its row count.
 
     With ``partition_by``, rows of a partition are gathered in few tasks, so few files
-    are written; Spark splits a partition that is large.
+    are written; Spark splits a partition that is large. ``dealt`` says that earlier steps
+    gathered them already.
     """
-    if partition_by:
+    if partition_by and not dealt:
         df = df.hint("rebalance", *map(F.col, partition_by))
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:

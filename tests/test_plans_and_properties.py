@@ -10,11 +10,12 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from primeledger.operators import landing as L
 from primeledger.operators import mixes as M
 from primeledger.operators import scoring as S
 from primeledger.operators.stats import zscore_over, zscore_within
 from primeledger.plans.pipeline import Run
-from tests.support import data_dir
+from tests.support import data_dir, diff_results
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -47,6 +48,17 @@ def test_landing_shuffles_each_log_once(lazy_run):
         assert len(re.findall(r"[+:]- Exchange\b", _plan(getattr(lazy_run, relation)))) == 1, relation
 
 
+def test_rows_to_store_by_season_are_dealt_while_landing(spark, lazy_run):
+    """No further shuffle gathers a season's lines, and they are the same lines."""
+    i = lazy_run.inputs
+    for land, log, shuffles in ((L.land_old_totals, i.old_stints, 1), (L.land_advanced, i.advanced_stats, 2)):
+        rows = land(log, by_season=True)
+        assert len(re.findall(r"[+:]- Exchange\b", _plan(rows))) == shuffles
+        assert not diff_results(rows.toPandas(), land(log).toPandas())
+        files = rows.select("season", F.spark_partition_id()).distinct().collect()
+        assert len(files) < len({season for season, _ in files}) + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_leaderboard_by_mix_has_no_cross_product(spark):
     run = Run(spark, data_dir("sf0.001"))
     mixes = M.distinct_mixes(M.parsed_mixes(run.inputs.shared_mixes))
