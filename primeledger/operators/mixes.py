@@ -100,7 +100,7 @@ def distinct_mixes(parsed: DataFrame) -> DataFrame:
 def leaderboard_by_mix(profiles: DataFrame, mixes: DataFrame, k: int = 100) -> DataFrame:
     """Each distinct mix's top ``k`` careers with their composite and the number of mixes sharing it."""
     scored = contenders(profiles, mixes, list(WEIGHT_COLS), k)
-    order = Window.partitionBy(*WEIGHT_COLS).orderBy(*rank_order())
+    order = Window.partitionBy("cell", "share", *WEIGHT_COLS).orderBy(*rank_order())
     top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return top.select(*WEIGHT_COLS, "mixes", "rank", "player_id", "composite")
 

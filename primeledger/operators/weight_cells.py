@@ -26,6 +26,8 @@ from primeledger.sources.writers import keep
 GRIDS = (2, 16)
 #: The bar is read from counts of careers by composite, in steps of this size.
 STEP = 1 / 64
+#: Mixes of a crowded cell are dealt to several tasks, about so many to each.
+SHARE = 1000
 #: Composites that differ by less may differ by rounding alone.
 ROUNDING = 1e-9
 
@@ -88,13 +90,16 @@ def _contenders(pairs: DataFrame, grid: int, k: int) -> DataFrame:
             .groupBy("cell").agg((F.max("step") * STEP).alias("bar")))
     some = F.col("_h0") + F.col("_h1") + F.col("_h2") + F.col("_h3") > 0
     fits = F.col("bar").isNull() | (_excess(F.col("bar") - ROUNDING, F.greatest) >= 0)
-    return spread.where(some).join(bars, "cell", "left").where(fits).select("cell", "player_id", *SCORES, "bar")
+    # a grid has at most 4 * 16 ** 3 cells, so bars are few and the many pairs stay where they are
+    return spread.where(some).join(F.broadcast(bars), "cell", "left").where(fits).select("cell", "player_id", *SCORES, "bar")
 
 
 def contenders(careers: DataFrame, mixes: DataFrame, weights: list[str], k: int) -> DataFrame:
     """Every mix with every career that can be in its top ``k``, and the composite.
 
     ``mixes`` is one row per distinct mix. Mixes without a positive weight have no rows.
+    All rows of a mix are in one task, by ``cell`` and ``share``, so a window over these
+    and the weights needs no shuffle.
     """
     columns = [F.col(w) for w in weights]
     placed = mixes.where(F.greatest(*columns) > 0)
@@ -112,6 +117,9 @@ def contenders(careers: DataFrame, mixes: DataFrame, weights: list[str], k: int)
         stay = keep(_contenders(pairs, fine, k))
 
     named = placed.withColumnRenamed(f"_cell{GRIDS[-1]}", "cell").drop(*[f"_cell{g}" for g in GRIDS])
-    scored = named.join(stay, "cell").withColumn("composite", composite(columns))
+    shares = F.broadcast(named.groupBy("cell").agg(F.ceil(F.count("*") / SHARE).cast("int").alias("_shares")))
+    named = named.join(shares, "cell").withColumn("share", F.pmod(F.hash(*columns), "_shares")).drop("_shares")
+    stay = stay.join(shares, "cell").withColumn("share", F.explode(F.sequence(F.lit(0), F.col("_shares") - 1)))
+    scored = named.join(stay.drop("_shares").hint("merge"), ["cell", "share"]).withColumn("composite", composite(columns))
     reaches = F.col("bar").isNull() | (F.col("composite") >= F.col("bar") - ROUNDING)
-    return scored.where(F.col("composite").isNotNull() & reaches).drop("cell", "bar")
+    return scored.where(F.col("composite").isNotNull() & reaches).drop("bar")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from primeledger.operators import landing as L
 from primeledger.operators import mixes as M
 from primeledger.operators import scoring as S
+from primeledger.operators import weight_cells
 from primeledger.operators.stats import zscore_over, zscore_within
 from primeledger.plans.pipeline import Run
 from tests.support import data_dir, diff_results
@@ -59,6 +60,19 @@ def test_rows_to_store_by_season_are_dealt_while_landing(spark, lazy_run):
         assert len(files) < len({season for season, _ in files}) + int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_ranking_mixes_moves_no_pair_of_mix_and_career(spark):
+    """The few bars of cells go to the pairs, and ranks are numbered where the pairs were made."""
+    profiles = spark.range(300).selectExpr("cast(id as string) player_id", "id / 7 peak_z", "(id * 37) % 100 / 9 winning_z",
+                                           "(id * 11) % 70 / 8 era_score", "(id * 5) % 40 / 6 longevity_z")
+    mixes = spark.createDataFrame([(35.0, 30.0, 20.0, 15.0, 1), (80.0, 10.0, 5.0, 40.0, 2)],
+                                  "w_peak double, w_win double, w_era double, w_long double, mixes long")
+    plan = _plan(M.leaderboard_by_mix(profiles, mixes, 5))
+    above_join = plan[:plan.index("SortMergeJoin")]
+    assert "Window" in above_join and "Exchange" not in above_join
+    pairs = profiles.withColumn("cell", F.array(*[F.lit(1)] * 4))
+    assert "SortMergeJoin" not in _plan(weight_cells._contenders(pairs.hint("merge"), 2, 5))
+
+
 def test_leaderboard_by_mix_has_no_cross_product(spark):
     run = Run(spark, data_dir("sf0.001"))
     mixes = M.distinct_mixes(M.parsed_mixes(run.inputs.shared_mixes))
