@@ -137,9 +137,9 @@ def stream_mix_leaderboards(spark: SparkSession, root: str, k: int = 100) -> Dat
     Each batch appends its parsed mixes under its batch id. A weight vector's
     ranking depends only on the career profiles, so a batch ranks only the
     vectors not yet ranked under the current profiles (named by a digest of
-    them) and stores those rankings under its batch id; the published
-    leaderboards are the stored rankings joined to the current count of mixes
-    per vector. A replayed batch ignores its own earlier output, so it rewrites
+    them) and stores those rankings under its batch id, with the count of mixes
+    per vector. The published leaderboards are these rankings and the earlier ones,
+    which are joined to the current counts. A replayed batch ignores its own earlier output, so it rewrites
     the same rows.
     """
     ensure_checkpoint_dir(spark)
@@ -154,22 +154,26 @@ def stream_mix_leaderboards(spark: SparkSession, root: str, k: int = 100) -> Dat
     def seen(spark_: SparkSession) -> DataFrame:
         return spark_.read.schema(_PARSED).parquet(mixes_path).select(*_PARSED.fieldNames()).dropDuplicates(["mix_id"])
 
+    counted: list[int] = []  # batches whose stored counts are current: no mix arrived after them
+
     def publish(spark_: SparkSession) -> DataFrame:
-        counts = M.distinct_mixes(seen(spark_))
-        ranked = spark_.read.schema(_RANKED).parquet(ranked_path).select(*_RANKED.fieldNames())
-        return ranked.join(counts, on=vector, how="inner").select(*vector, "mixes", "rank", "player_id", "composite")
+        ranked = spark_.read.schema(_RANKED).parquet(ranked_path)
+        current = F.col("batch_id").isin(counted)
+        earlier = ranked.where(~current).drop("mixes").join(M.distinct_mixes(seen(spark_)), on=vector, how="inner")
+        return ranked.where(current).select(*_RANKED.fieldNames()).unionByName(earlier.select(*_RANKED.fieldNames()))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
         M.parsed_mixes(batch).write.mode("overwrite").parquet(f"{mixes_path}/batch_id={batch_id}")
-        wanted = M.distinct_mixes(seen(spark_)).select(*vector)
+        wanted = M.distinct_mixes(seen(spark_))
         if _exists(spark_, ranked_path):
             done = (spark_.read.parquet(ranked_path).where(F.col("batch_id") != batch_id)
                     .select(*vector).distinct())
             wanted = wanted.join(done, on=vector, how="left_anti")
-        fresh = M.leaderboard_by_mix(profiles, wanted.withColumn("mixes", F.lit(0).cast("long")), k)
+        fresh = M.leaderboard_by_mix(profiles, wanted, k)
         fresh.select(*_RANKED.fieldNames()).write.mode("overwrite").parquet(f"{ranked_path}/batch_id={batch_id}")
-        publish(spark_).checkpoint().write.mode("overwrite").parquet(boards_path)
+        counted[:] = [batch_id]
+        publish(spark_).write.mode("overwrite").parquet(boards_path)
 
     q = (read_log_stream(spark, root, "shared_mixes").writeStream.foreachBatch(handle)
          .option("checkpointLocation", store.path("streams", "checkpoints", "shared_mixes"))
@@ -183,6 +187,7 @@ def stream_mix_leaderboards(spark: SparkSession, root: str, k: int = 100) -> Dat
         if not missing.isEmpty():
             (M.leaderboard_by_mix(profiles, missing, k).select(*_RANKED.fieldNames())
              .write.mode("overwrite").parquet(f"{ranked_path}/batch_id=-1"))
+            counted.append(-1)
     if not _exists(spark, ranked_path):
         return M.leaderboard_by_mix(profiles, M.distinct_mixes(M.parsed_mixes(
             spark.createDataFrame([], SCHEMAS["shared_mixes"]))), k)
@@ -190,7 +195,7 @@ def stream_mix_leaderboards(spark: SparkSession, root: str, k: int = 100) -> Dat
 
 
 _RANKED = T.StructType([T.StructField(c, T.DoubleType()) for c in M.WEIGHT_COLS] +
-                       [T.StructField("rank", T.IntegerType()), T.StructField("player_id", T.StringType()),
+                       [T.StructField("mixes", T.LongType()), T.StructField("rank", T.IntegerType()), T.StructField("player_id", T.StringType()),
                         T.StructField("composite", T.DoubleType())])
 
 
